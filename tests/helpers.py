@@ -61,7 +61,9 @@ def spark_rows(df, columns=None) -> Counter:
 
 
 def sql_rows(base: str, sql: str, columns: list[str]) -> Counter:
-    return rows(duck(base).execute(sql).fetchdf(), columns)
+    result = duck(base).execute(sql)
+    table = result.to_arrow_table() if hasattr(result, "to_arrow_table") else result.fetch_arrow_table()
+    return rows(table.to_pandas(), columns)
 
 
 def assert_same(df, base: str, sql: str, columns=None, allow_empty: bool = False):

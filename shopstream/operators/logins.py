@@ -105,7 +105,8 @@ def login_fail_bursts(logins: DataFrame, within: str = "2 seconds", min_fails: i
     to it, any other event inside it cancels it; the first row at or after its end (or
     the end of the data) closes it, alerting when it holds at least ``min_fails``.
 
-    Consecutive failures less than ``within`` apart form a *chain*; periods never
+    Consecutive failures less than ``within`` apart form a *chain*, named by its
+    first failure's ``(time, seq)``; periods never
     cross chain edges, since a gap of ``within`` always closes a period. A chain whose
     span is under ``within`` is a single period and is resolved with aggregates. Only
     longer chains need the greedy left-to-right split, done per chain in pandas, so
@@ -119,18 +120,19 @@ def login_fail_bursts(logins: DataFrame, within: str = "2 seconds", min_fails: i
         "_start", F.col("prev").isNull() | ~F.col("prev.fail")
         | (F.col("_us") >= F.col("prev._us") + F.lit(w_us)))
     fails = carry_last(fails, ["user_id"], ["ts", "seq"], time_bucket("ts"),
-                       F.when(F.col("_start"), F.col("_us")), "_chain")
+                       F.when(F.col("_start"), F.struct("_us", "seq")), "_chain")
     sort_key = F.struct("_us", "seq")
     chains = (fails.groupBy("user_id", "_chain")
               .agg(F.count(F.lit(1)).alias("fails"), F.max("_us").alias("_last"),
                    F.max_by("next", sort_key).alias("_close")))
-    short = chains.where(F.col("_last") - F.col("_chain") < F.lit(w_us))
+    start_us = F.col("_chain._us")
+    short = chains.where(F.col("_last") - start_us < F.lit(w_us))
     cancelled = (F.col("_close").isNotNull() & ~F.col("_close.fail")
-                 & (F.col("_close._us") < F.col("_chain") + F.lit(w_us)))
+                 & (F.col("_close._us") < start_us + F.lit(w_us)))
     simple = (short.where((F.col("fails") >= min_fails) & ~F.coalesce(cancelled, F.lit(False)))
-              .select("user_id", F.timestamp_micros("_chain").alias("first_fail_ts"),
+              .select("user_id", F.timestamp_micros(start_us).alias("first_fail_ts"),
                       F.timestamp_micros("_last").alias("last_fail_ts"), F.col("fails").cast("long")))
-    long_chains = chains.where(F.col("_last") - F.col("_chain") >= F.lit(w_us)).select(
+    long_chains = chains.where(F.col("_last") - start_us >= F.lit(w_us)).select(
         "user_id", "_chain", F.col("_close._us").alias("_close_us"),
         F.coalesce(F.col("_close.fail"), F.lit(False)).alias("_close_fail"))
     long_rows = (fails.join(long_chains, ["user_id", "_chain"])

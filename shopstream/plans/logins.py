@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import logins
+from shopstream.sources import broker
 from shopstream.sources.ingest import ingest_logins
 from shopstream.sources.tables import read_table
 
@@ -31,3 +32,13 @@ def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
 
 def login_alerts_per_user_day(spark: SparkSession, base: str) -> DataFrame:
     return logins.alerts_per_user_day(login_rows(spark, base))
+
+
+def publish_alerts_to_topic(spark: SparkSession, base: str, servers: str | None = None,
+                            topic: str = "login-fail-alerts") -> DataFrame:
+    """Login-failure alerts as unkeyed JSON text messages; published to ``topic`` when
+    ``servers`` names a broker. Returns the messages."""
+    messages = broker.as_messages(login_fail_alerts(spark, base))
+    if servers:
+        broker.write_kafka(messages, servers, topic)
+    return messages

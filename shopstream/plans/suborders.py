@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import gmv
-from shopstream.sources import sinks
+from shopstream.sources import broker, sinks
 from shopstream.sources.ingest import parse_sub_orders
 from shopstream.sources.tables import read_table
 
@@ -38,3 +38,10 @@ def run_site_daily_gmv(spark: SparkSession, base: str, out: str) -> None:
     sinks.write_results(parsed.where(F.col("rejected").isNotNull()).select("msg_offset", "rejected"),
                         f"{out}/rejected")
     sinks.write_results(gmv.site_daily_gmv(parsed.where(F.col("rejected").isNull())), f"{out}/totals")
+
+
+def consume_sub_order_topic(spark: SparkSession, base: str,
+                            starting_offsets: dict[int, int] | str = "earliest") -> DataFrame:
+    """The sub-order topic's messages from chosen starting offsets (default: all),
+    as ``msg_partition, msg_offset, msg_time, payload`` ready for parsing."""
+    return broker.topic_messages(read_table(spark, base, "sub_order_msgs"), starting_offsets)

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for rendering, adaptive query
 # execution (runtime broadcast of small sides, skew-join splitting, partition
-# coalescing), Arrow for the few pandas steps, and no web UI.
+# coalescing), Arrow for the few pandas steps, RocksDB streaming state (spills
+# to local disk, needed by the stateful processors), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -60,3 +63,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+ROCKSDB_PROVIDER = DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Switch new streaming queries of this session to the RocksDB state store.
+
+    The stateful processors keep several state variables per key, which the
+    default in-memory provider cannot hold. A provider other than the default
+    one that is already configured is left alone.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)

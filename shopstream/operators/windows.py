@@ -36,14 +36,13 @@ def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
             F.timestamp_micros(start + F.lit(size_us)).alias("window_end")]
 
 
-def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
-                 slide_us: int, size_us: int, count_name: str = "count") -> DataFrame:
-    """Count rows per key and window, where each row names its own window range.
+def range_deltas(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int) -> DataFrame:
+    """The additive form of per-row window ranges: ``*keys, b, k, d``.
 
     ``df[lo]`` .. ``df[hi]`` (inclusive window start indices, ``hi - lo < m``)
     are the windows a row counts in; a row with ``lo > hi`` counts nowhere.
-    Returns ``window_start, window_end, *keys, count_name`` for every window
-    holding at least one row.
+    Deltas of several inputs may be unioned and summed before
+    :func:`counts_from_deltas`, which is how a stream adds micro-batches.
     """
     keys = list(keys)
     lo_c, hi_c = F.col(lo), F.col(hi)
@@ -54,22 +53,45 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
         F.when(b_lo != b_hi, ev(b_hi.alias("b"), (b_hi * m).alias("k"), F.lit(1).alias("d"))),
         F.when(hi_c + 1 < (b_hi + 1) * m, ev(b_hi.alias("b"), (hi_c + 1).alias("k"), F.lit(-1).alias("d"))),
     )
-    deltas = (df.where(lo_c <= hi_c)
-              .select(*keys, F.explode(events).alias("e"))
-              .where(F.col("e").isNotNull())
-              .select(*keys, "e.b", "e.k", "e.d")
-              .groupBy(*keys, "b", "k").agg(F.sum("d").alias("d"))
-              .where(F.col("d") != 0))
+    return (df.where(lo_c <= hi_c)
+            .select(*keys, F.explode(events).alias("e"))
+            .where(F.col("e").isNotNull())
+            .select(*keys, "e.b", "e.k", "e.d")
+            .groupBy(*keys, "b", "k").agg(F.sum("d").alias("d"))
+            .where(F.col("d") != 0))
+
+
+def counts_from_deltas(deltas: DataFrame, keys: Sequence[str], m: int, slide_us: int, size_us: int,
+                       count_name: str = "count") -> DataFrame:
+    """Window counts from (possibly unsummed) deltas: a running sum inside each
+    ``(key, block)``, runs of equal counts expanded to one row per window.
+    Returns ``window_start, window_end, *keys, count_name`` plus the window
+    index ``_k`` for every window holding at least one row."""
+    keys = list(keys)
+    summed = deltas.groupBy(*keys, "b", "k").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
     w = Window.partitionBy(*keys, "b").orderBy("k")
-    runs = deltas.select(
+    runs = summed.select(
         *keys, "b", "k",
         F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
         F.lead("k").over(w).alias("next_k"))
     last_k = F.coalesce(F.col("next_k"), (F.col("b") + 1) * m) - 1
     out = (runs.where(F.col("n") > 0)
-           .select(*keys, F.col("n"), F.explode(F.sequence(F.col("k"), last_k)).alias("k")))
-    return out.select(*_window_bounds(F.col("k"), slide_us, size_us), *keys,
-                      F.col("n").cast("long").alias(count_name))
+           .select(*keys, F.col("n"), F.explode(F.sequence(F.col("k"), last_k)).alias("_k")))
+    return out.select(*_window_bounds(F.col("_k"), slide_us, size_us), *keys,
+                      F.col("n").cast("long").alias(count_name), "_k")
+
+
+def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
+                 slide_us: int, size_us: int, count_name: str = "count") -> DataFrame:
+    """Count rows per key and window, where each row names its own window range.
+
+    ``df[lo]`` .. ``df[hi]`` (inclusive window start indices, ``hi - lo < m``)
+    are the windows a row counts in; a row with ``lo > hi`` counts nowhere.
+    Returns ``window_start, window_end, *keys, count_name`` for every window
+    holding at least one row.
+    """
+    deltas = range_deltas(df, keys, lo, hi, m)
+    return counts_from_deltas(deltas, keys, m, slide_us, size_us, count_name).drop("_k")
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str,

@@ -17,6 +17,7 @@ from shopstream.session import use_rocksdb_state
 from shopstream.sources.ingest import ingest_logins, ingest_orders
 from shopstream.streaming import sinks, stateful
 from shopstream.streaming.runner import start
+from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_batch, write_batch_output
 
 ASCENDING_DELAY = "1 millisecond"
 LOGIN_DISORDER = "5 seconds"
@@ -109,16 +110,19 @@ def _capped(raw: DataFrame, max_clicks: int) -> DataFrame:
 def ad_geo_statistics(raw: DataFrame, out: str, checkpoint: str, max_clicks: int = MAX_CLICKS,
                       until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Capped clicks counted per province in 1-hour windows sliding by 5 seconds
-    (``out/counts``); one blacklist warning per user, ad and day (``out/blacklist``)."""
-    counts = (_capped(raw, max_clicks).where(F.col("kind") == "click")
-              .withColumn("province", trim_blanks("province"))
-              .groupBy(F.window("ts", "1 hour", "5 seconds"), "province")
-              .agg(F.count(F.lit(1)).alias("clicks")))
-    warnings = (_capped(raw, max_clicks).where(F.col("kind") == "warning")
-                .select("user_id", "ad_id", "day", "seq", "ts", "message"))
-    return {
-        "ad_geo_statistics": start(_parquet(sinks.flatten_window(counts), f"{out}/counts"),
-                                   "ad_geo_statistics", f"{checkpoint}/counts", until_caught_up),
-        "click_blacklist": start(_parquet(warnings, f"{out}/blacklist"), "click_blacklist",
-                                 f"{checkpoint}/blacklist", until_caught_up),
-    }
+    (``out/counts``, each window once it is final) and one blacklist warning per
+    user, ad and day (``out/blacklist``), from one pass of the cap."""
+    spec = SlidingCount(["province"], "1 hour", "5 seconds", ASCENDING_DELAY, "clicks")
+    capped = (_capped(raw, max_clicks).withColumn("province", trim_blanks("province"))
+              .withColumn(COUNTED, F.col("kind") == F.lit("click")))
+
+    def closed(counts: DataFrame, batch_id: int) -> None:
+        write_batch_output(counts, f"{out}/counts", batch_id)
+
+    def blacklist(batch: DataFrame, batch_id: int) -> None:
+        warnings = (batch.where(F.col("kind") == F.lit("warning"))
+                    .select("user_id", "ad_id", "day", "seq", "ts", "message"))
+        write_batch_output(warnings, f"{out}/blacklist", batch_id)
+    write = sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_closed=closed, side_output=blacklist)
+    return {"ad_geo_statistics": start(capped.writeStream.foreachBatch(write), "ad_geo_statistics",
+                                       f"{checkpoint}/counts", until_caught_up)}

@@ -5,11 +5,14 @@ output folder and a checkpoint folder, starts its queries and returns them by
 name. Event time is assigned right after parsing and the watermark is set
 there, before any filter, so every row of the feed advances it.
 
-* Window counts and rankings emit each window once, complete, when the
-  watermark passes its end (append mode). A ranking is computed per
-  micro-batch over the windows that just closed, with the batch ``top_n``.
-* Continuously revised counts (update mode) are upserted into window-count
-  tables after every micro-batch.
+* Tumbling window counts emit each window once, complete, when the
+  watermark passes its end (append mode).
+* Sliding window counts and rankings go through
+  :mod:`shopstream.streaming.sliding`, which follows the same watermark
+  rules without copying every row into each of its windows; a ranking is
+  computed per micro-batch over the windows that just became final.
+* Continuously revised counts are upserted into window-count tables after
+  every micro-batch.
 * Exact distinct counts chain two aggregations (per window and user, then
   per window), so no state row ever holds a window's set of users.
 """
@@ -30,6 +33,7 @@ from shopstream.operators.windows import top_n
 from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_sub_orders
 from shopstream.sources.sinks import read_window_counts, upsert_window_counts
 from shopstream.streaming import sinks
+from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_batch, write_batch_output
 from shopstream.streaming.runner import start
 
 ASCENDING_DELAY = "1 millisecond"   # ascending timestamps: watermark = max time - 1 ms
@@ -62,14 +66,17 @@ def hourly_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_caug
 
 
 def hot_items(raw: DataFrame, out: str, checkpoint: str, n: int = 3, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    counts = (views_stream(raw).groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id")
-              .agg(F.count(F.lit(1)).alias("views")))
+    """Top ``n`` items of every 1-hour window sliding by 5 minutes, appended to
+    ``out/ranking`` once the window is final."""
+    spec = SlidingCount(["item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views")
+    rows = behavior_stream(raw).select("ts", "item_id", F.coalesce(F.col("behavior") == F.lit(traffic.PAGE_VIEW), F.lit(False)).alias(COUNTED))
 
-    def rank(closed: DataFrame) -> DataFrame:
-        return (top_n(closed, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
-                .select("window_start", "window_end", "rank", "item_id", "views"))
-    return {"hot_items": start(sinks.append_by_batch(sinks.flatten_window(counts), f"{out}/ranking", rank),
-                               "hot_items", f"{checkpoint}/ranking", until_caught_up)}
+    def ranked(closed: DataFrame, batch_id: int) -> None:
+        top = (top_n(closed, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+               .select("window_start", "window_end", "rank", "item_id", "views"))
+        write_batch_output(top, f"{out}/ranking", batch_id)
+    writer = rows.writeStream.foreachBatch(sliding_count_batch(spec, f"{checkpoint}/ranking-windows", on_closed=ranked))
+    return {"hot_items": start(writer, "hot_items", f"{checkpoint}/ranking", until_caught_up)}
 
 
 def log_stream(raw: DataFrame) -> DataFrame:
@@ -78,32 +85,35 @@ def log_stream(raw: DataFrame) -> DataFrame:
 
 
 def hot_urls(raw: DataFrame, out: str, checkpoint: str, n: int = 5, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    """Rankings to ``out/ranking``; unparseable lines to ``out/rejected``."""
-    parsed = log_stream(raw)
-    requests = parsed.where(F.col("rejected").isNull()).withWatermark("ts", LOG_DELAY)
-    counts = (requests.groupBy(F.window("ts", "10 minutes", "5 seconds"), "url")
-              .agg(F.count(F.lit(1)).alias("views")))
-
-    def rank(closed: DataFrame) -> DataFrame:
-        return (top_n(closed, ["window_end"], [F.desc("views"), F.asc("url")], n)
-                .select("window_start", "window_end", "rank", "url", "views"))
-    rejected = parsed.where(F.col("rejected").isNotNull()).select("line_no", "rejected")
-    return {
-        "hot_urls": start(sinks.append_by_batch(sinks.flatten_window(counts), f"{out}/ranking", rank),
-                          "hot_urls", f"{checkpoint}/ranking", until_caught_up),
-        "hot_urls_rejected": start(_parquet(rejected, f"{out}/rejected"), "hot_urls_rejected",
-                                   f"{checkpoint}/rejected", until_caught_up),
-    }
+    """Top ``n`` URLs of every 10-minute window sliding by 5 seconds, appended to
+    ``out/ranking`` once final (1 s disorder plus 60 s allowed lateness);
+    unparseable lines to ``out/rejected``."""
+    spec = SlidingCount(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views")
+    parsed = log_stream(raw).withColumn(COUNTED, F.col("rejected").isNull())
+
+    def ranked(closed: DataFrame, batch_id: int) -> None:
+        top = (top_n(closed, ["window_end"], [F.desc("views"), F.asc("url")], n)
+               .select("window_start", "window_end", "rank", "url", "views"))
+        write_batch_output(top, f"{out}/ranking", batch_id)
+    def rejected(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch.where(F.col("rejected").isNotNull()).select("line_no", "rejected"),
+                           f"{out}/rejected", batch_id)
+    write = sliding_count_batch(spec, f"{checkpoint}/ranking-windows", on_closed=ranked, side_output=rejected)
+    return {"hot_urls": start(parsed.writeStream.foreachBatch(write), "hot_urls", f"{checkpoint}/ranking",
+                              until_caught_up)}
 
 
 def url_view_counts(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Latest count per window and URL, upserted into ``out/counts`` after every micro-batch."""
-    requests = log_stream(raw).where(F.col("rejected").isNull()).withWatermark("ts", LOG_DELAY)
-    counts = (requests.groupBy(F.window("ts", "10 minutes", "5 seconds"), "url")
-              .agg(F.count(F.lit(1)).alias("views")))
-    return {"url_view_counts": start(
-        sinks.upsert_by_batch(sinks.flatten_window(counts), f"{out}/counts", ["window_end", "url"]),
-        "url_view_counts", f"{checkpoint}/counts", until_caught_up)}
+    spec = SlidingCount(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views")
+    parsed = log_stream(raw).withColumn(COUNTED, F.col("rejected").isNull())
+
+    def revised(counts: DataFrame, batch_id: int) -> None:
+        upsert_window_counts(counts.sparkSession, counts.select("window_start", "window_end", "url", "views"),
+                             f"{out}/counts", ["window_end", "url"], version=batch_id)
+    writer = parsed.writeStream.foreachBatch(
+        sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_revised=revised))
+    return {"url_view_counts": start(writer, "url_view_counts", f"{checkpoint}/counts", until_caught_up)}
 
 
 def unique_visitors_bitmap(raw: DataFrame, out: str, checkpoint: str, bits: int = DEFAULT_BITS,
@@ -144,26 +154,34 @@ def running_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_cau
 
 
 def marketing_stream(raw: DataFrame) -> DataFrame:
-    return (raw.select("user_id", "behavior", "channel", ts_from_millis("event_ms").alias("ts"))
-            .withWatermark("ts", ASCENDING_DELAY))
+    """Promotion events with event time; every row moves the clock, uninstalls are not counted."""
+    rows = raw.select("user_id", "behavior", "channel", ts_from_millis("event_ms").alias("ts"))
+    return rows.withColumn(COUNTED, ~F.col("behavior").eqNullSafe(F.lit(marketing.EXCLUDED_BEHAVIOR)))
+
+
+def _marketing_counts(raw: DataFrame, keys: list[str], out: str, checkpoint: str, name: str,
+                      label, until_caught_up: bool) -> dict[str, StreamingQuery]:
+    spec = SlidingCount(keys, "1 hour", "10 seconds", ASCENDING_DELAY, "events")
+
+    def closed(counts: DataFrame, batch_id: int) -> None:
+        write_batch_output(label(counts), f"{out}/counts", batch_id)
+    writer = marketing_stream(raw).writeStream.foreachBatch(
+        sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_closed=closed))
+    return {name: start(writer, name, f"{checkpoint}/counts", until_caught_up)}
 
 
 def marketing_by_channel(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    counts = (marketing.without_uninstalls(marketing_stream(raw))
-              .groupBy(F.window("ts", "1 hour", "10 seconds"), "channel", "behavior")
-              .agg(F.count(F.lit(1)).alias("events")))
-    return {"marketing_by_channel": start(_parquet(sinks.flatten_window(counts), f"{out}/counts"),
-                                          "marketing_by_channel", f"{checkpoint}/counts", until_caught_up)}
+    """Events per channel and behavior, without uninstalls, in 1-hour windows sliding by 10 seconds."""
+    return _marketing_counts(raw, ["channel", "behavior"], out, checkpoint, "marketing_by_channel",
+                             lambda c: c, until_caught_up)
 
 
 def marketing_total(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    counts = (marketing.without_uninstalls(marketing_stream(raw))
-              .groupBy(F.window("ts", "1 hour", "10 seconds")).agg(F.count(F.lit(1)).alias("events")))
-    labelled = sinks.flatten_window(counts).select(
-        "window_start", "window_end", F.lit(marketing.TOTAL_CHANNEL).alias("channel"),
-        F.lit(marketing.TOTAL_BEHAVIOR).alias("behavior"), "events")
-    return {"marketing_total": start(_parquet(labelled, f"{out}/counts"), "marketing_total",
-                                     f"{checkpoint}/counts", until_caught_up)}
+    """All events but uninstalls per 1-hour window sliding by 10 seconds, under fixed labels."""
+    def label(counts: DataFrame) -> DataFrame:
+        return counts.select("window_start", "window_end", F.lit(marketing.TOTAL_CHANNEL).alias("channel"),
+                             F.lit(marketing.TOTAL_BEHAVIOR).alias("behavior"), "events")
+    return _marketing_counts(raw, [], out, checkpoint, "marketing_total", label, until_caught_up)
 
 
 def ingest_access_log(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:

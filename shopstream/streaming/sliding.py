@@ -1,0 +1,190 @@
+"""Sliding-window counts over streams, without copying rows into every window.
+
+Spark's streaming ``window(ts, size, slide)`` copies each row into all
+``size / slide`` windows before aggregating (720 copies for 1 hour / 5
+seconds) and keeps one state row per window and key. The sink here keeps,
+instead, the additive window-range deltas of
+:func:`shopstream.operators.windows.range_deltas` in a table under the job's
+state folder: at most three rows per input row before summing, and at most
+three rows per key and block of ``size / slide`` consecutive windows after it.
+
+Event time follows Spark's watermark rules exactly:
+
+* the watermark of micro-batch ``n`` is the largest event time seen in
+  batches before ``n`` minus ``delay`` (no watermark before the first row);
+* a row of batch ``n`` counts only in its windows that end after that
+  watermark -- the others were reported already -- and is reported as
+  dropped when none is left;
+* a window is final once the watermark after the batch passes its end, and
+  ``on_closed`` receives every window that became final in the batch.
+
+Every table is written under a name derived from the batch id and replaced
+when the batch is replayed, so a restarted query neither loses nor repeats
+rows. The clock table (``state/clock``) carries one row per batch: the
+largest event time so far, the rows counted and the rows dropped as late.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shopstream.functions.timecols import duration_us, floordiv, micros
+from shopstream.operators.windows import counts_from_deltas, range_deltas
+
+COUNTED = "_counted"   # boolean input column: False rows only move the event-time clock
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _floor(x: int, n: int) -> int:
+    return x // n   # Python's // floors for negative numbers too
+
+
+@dataclass(frozen=True)
+class SlidingCount:
+    """Counts per ``keys`` in windows of ``size`` starting every ``slide``, with
+    rows more than ``delay`` behind the stream's event-time maximum late."""
+
+    keys: Sequence[str]
+    size: str
+    slide: str
+    delay: str
+    count_name: str = "count"
+
+    @property
+    def size_us(self) -> int:
+        return duration_us(self.size)
+
+    @property
+    def slide_us(self) -> int:
+        return duration_us(self.slide)
+
+    @property
+    def m(self) -> int:
+        if self.size_us % self.slide_us:
+            raise ValueError("window size must be a multiple of the slide")
+        return self.size_us // self.slide_us
+
+    def first_open(self, watermark_us: int | None) -> int | None:
+        """Index of the first window ending after ``watermark_us``."""
+        if watermark_us is None:
+            return None
+        return _floor(watermark_us - self.size_us, self.slide_us) + 1
+
+
+def _previous_clock(spark: SparkSession, state: str, batch_id: int) -> int | None:
+    path = f"{state}/clock"
+    if not _exists(spark, path):
+        return None
+    row = (spark.read.parquet(path).where(F.col("batch") < batch_id)
+           .agg(F.max("max_us")).first())
+    return row[0] if row else None
+
+
+def _write_clock(spark: SparkSession, state: str, batch_id: int, max_us: int | None,
+                 input_rows: int, dropped_rows: int) -> None:
+    row = [(max_us, input_rows, dropped_rows)]
+    (spark.createDataFrame(row, "max_us long, input_rows long, dropped_rows long")
+     .coalesce(1).write.mode("overwrite").parquet(f"{state}/clock/batch={batch_id}"))
+
+
+def read_clock(spark: SparkSession, state: str) -> DataFrame:
+    """``batch, max_us, input_rows, dropped_rows`` per micro-batch of a sliding-count sink."""
+    return spark.read.parquet(f"{state}/clock").select("batch", "max_us", "input_rows", "dropped_rows")
+
+
+def _counts(spark: SparkSession, spec: SlidingCount, state: str, schema: StructType, batch_id: int,
+            k_from: int | None, k_to: int | None) -> DataFrame:
+    """Counts of windows ``k_from .. k_to`` (either end open when None) from all deltas
+    written up to and including ``batch_id``."""
+    deltas = (spark.read.schema(schema).option("basePath", f"{state}/deltas").parquet(f"{state}/deltas")
+              .where(F.col("batch") <= batch_id))
+    if k_from is not None:
+        deltas = deltas.where(F.col("b") >= _floor(k_from, spec.m))
+    if k_to is not None:
+        deltas = deltas.where(F.col("b") <= _floor(k_to, spec.m))
+    counts = counts_from_deltas(deltas.select(*spec.keys, "b", "k", "d"), spec.keys, spec.m,
+                                spec.slide_us, spec.size_us, spec.count_name)
+    if k_from is not None:
+        counts = counts.where(F.col("_k") >= k_from)
+    if k_to is not None:
+        counts = counts.where(F.col("_k") <= k_to)
+    return counts.drop("_k")
+
+
+def sliding_count_batch(spec: SlidingCount, state: str,
+                        on_closed: Callable[[DataFrame, int], None] | None = None,
+                        on_revised: Callable[[DataFrame, int], None] | None = None,
+                        side_output: Callable[[DataFrame, int], None] | None = None
+                        ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function folding each micro-batch into the counts.
+
+    The micro-batch has an event-time column ``ts``, the ``keys`` and a
+    boolean :data:`COUNTED`. ``on_closed(counts, batch_id)`` gets the windows
+    that became final; ``on_revised(counts, batch_id)`` gets the current
+    counts of every still-open window the batch changed; ``side_output(batch,
+    batch_id)`` writes whatever else the job keeps from the batch. The batch is
+    computed once and cached for all of them. Each callback must replace, not
+    append to, what an earlier attempt of the same batch wrote.
+    """
+    keys = list(spec.keys)
+    m, delay_us = spec.m, duration_us(spec.delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if side_output is not None:
+                side_output(batch, batch_id)
+            prev_max = _previous_clock(spark, state, batch_id)
+            k_open = spec.first_open(None if prev_max is None else prev_max - delay_us)
+
+            p = floordiv(micros("ts"), spec.slide_us)
+            lo = p - (m - 1)
+            if k_open is not None:
+                lo = F.greatest(lo, F.lit(k_open))
+            ranged = batch.where(F.col(COUNTED)).select(*keys, lo.alias("_lo"), p.alias("_hi"))
+            deltas = range_deltas(ranged, keys, "_lo", "_hi", m)
+            # sorted by block, so row-group statistics skip the blocks a read does not need
+            deltas.sortWithinPartitions("b").write.mode("overwrite").parquet(f"{state}/deltas/batch={batch_id}")
+            schema = StructType(deltas.schema.fields + [StructField("batch", LongType())])
+
+            counted = F.col(COUNTED) & (lo <= p)
+            stats = batch.agg(
+                F.max(micros("ts")).alias("max_us"),
+                F.count(F.when(F.col(COUNTED), 1)).alias("input_rows"),
+                F.count(F.when(F.col(COUNTED) & (lo > p), 1)).alias("dropped_rows"),
+                F.min(F.when(counted, lo)).alias("lo"),
+                F.max(F.when(counted, p)).alias("hi"),
+            ).first()
+            seen = [v for v in (prev_max, stats["max_us"]) if v is not None]
+            cur_max = max(seen) if seen else None
+            _write_clock(spark, state, batch_id, cur_max, stats["input_rows"], stats["dropped_rows"])
+            if cur_max is None:
+                return
+
+            # windows ending at or before the new watermark are final
+            k_final = _floor(cur_max - delay_us - spec.size_us, spec.slide_us)
+            if on_closed is not None and (k_open is None or k_open <= k_final):
+                on_closed(_counts(spark, spec, state, schema, batch_id, k_open, k_final), batch_id)
+            if on_revised is not None and stats["lo"] is not None:
+                on_revised(_counts(spark, spec, state, schema, batch_id, stats["lo"], stats["hi"]), batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
+def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace ``path/batch=<id>`` with ``df``."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:012d}"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -416,20 +417,19 @@ class DailyClickCap(StatefulProcessor):
         self.count = handle.getValueState("count", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(["ts", "seq"])
-        n = self.count.get()[0] if self.count.exists() else 0
-        if n == 0 and not list(self.handle.listTimers()):
+        pdf = _concat(rows).sort_values(["ts", "seq"], kind="stable", ignore_index=True)
+        current = self.count.get()
+        n = current[0] if current is not None else 0
+        if current is None:   # a new key: the counter and its end-of-day timer start together
             day = pd.Timestamp(pdf["day"].iloc[0])
             self.handle.registerTimer(int((day + pd.Timedelta(days=1)).value // 1_000_000))
-        out = []
-        for rec in pdf.to_dict("records"):
-            n += 1
-            if n <= self.max_clicks:
-                out.append({**{c: rec.get(c) for c in CAP_COLUMNS}, "kind": "click", "message": None})
-            elif n == self.max_clicks + 1:
-                out.append({**{c: rec.get(c) for c in CAP_COLUMNS}, "kind": "warning", "message": self.message})
-        self.count.update((n,))
-        yield from _frame(out, CAP_COLUMNS)
+        position = n + 1 + np.arange(len(pdf))
+        passed = pdf[position <= self.max_clicks].assign(kind="click", message=None)
+        warned = pdf[position == self.max_clicks + 1].assign(kind="warning", message=self.message)
+        self.count.update((n + len(pdf),))
+        out = pd.concat([passed, warned], ignore_index=True)
+        if len(out):
+            yield out[CAP_COLUMNS]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.count.clear()

@@ -25,14 +25,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.hashing import DEFAULT_BITS, bitmap_offset
 from shopstream.functions.text import trim_blanks
-from shopstream.functions.timecols import HOUR_US, day_of, floordiv, micros, ts_from_millis, ts_from_seconds
+from shopstream.functions.timecols import HOUR_US, duration_us, day_of, floordiv, micros, ts_from_millis, ts_from_seconds
 from shopstream.operators import marketing, traffic
 from shopstream.operators.gmv import BUSINESS_UTC_OFFSET_HOURS
 from shopstream.operators.payments import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
 from shopstream.operators.windows import top_n
+from shopstream.session import use_rocksdb_state
 from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_sub_orders
 from shopstream.sources.sinks import read_window_counts, upsert_window_counts
-from shopstream.streaming import sinks
+from shopstream.streaming import sinks, stateful
 from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_batch, write_batch_output
 from shopstream.streaming.runner import start
 
@@ -277,18 +278,21 @@ def match_payments(raw_orders: DataFrame, raw_receipts: DataFrame, out: str, che
 def reconcile_payments(raw_orders: DataFrame, raw_receipts: DataFrame, out: str, checkpoint: str,
                        tolerance: str = "5 seconds", delay: str = "10 seconds",
                        until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    """Two-stream reconciliation: the first row to arrive per ``tx_id`` and side is kept
-    (``dropDuplicatesWithinWatermark``), then a full outer interval join; a row still
-    unmatched once both watermarks pass its time plus the tolerance is emitted as
-    unmatched. Outcomes go to ``out/outcomes/batch=<id>/status=<value>``."""
-    p = (pays_stream(raw_orders, delay).dropDuplicatesWithinWatermark(["tx_id"])
-         .select(F.col("tx_id").alias("p_tx"), "order_id", "pay_ts"))
-    r = receipts_stream(raw_receipts, delay).dropDuplicatesWithinWatermark(["tx_id"]).drop("seq")
-    joined = p.join(r, (F.col("p_tx") == F.col("tx_id")) & _within(tolerance), "full_outer")
-    status = (F.when(F.col("p_tx").isNotNull() & F.col("tx_id").isNotNull(), F.lit(MATCHED))
-              .when(F.col("p_tx").isNotNull(), F.lit(UNMATCHED_PAY)).otherwise(F.lit(UNMATCHED_RECEIPT)))
-    outcomes = joined.select(F.coalesce("p_tx", "tx_id").alias("tx_id"), "order_id", "pay_ts", "pay_channel",
-                             "receipt_ts", status.alias("status"))
+    """Two-stream reconciliation keyed by ``tx_id`` (:class:`.stateful.Reconcile`): pays and
+    receipts, each with its own watermark, meet in one stateful operator, which runs on the
+    slower of the two watermarks. Outcomes go to ``out/outcomes/batch=<id>/status=<value>``:
+    one output each for matched pairs, unmatched pays and unmatched receipts."""
+    use_rocksdb_state(raw_orders.sparkSession)
+    pays = pays_stream(raw_orders, delay).select(
+        "tx_id", F.lit(stateful.PAY_SIDE).alias("side"), "seq", F.col("pay_ts").alias("ts"), "order_id",
+        F.lit(None).cast("string").alias("pay_channel"))
+    receipts = receipts_stream(raw_receipts, delay).select(
+        "tx_id", F.lit(stateful.RECEIPT_SIDE).alias("side"), "seq", F.col("receipt_ts").alias("ts"),
+        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+    tol = duration_us(tolerance)
+    outcomes = pays.unionByName(receipts).groupBy("tx_id").transformWithStateInPandas(
+        stateful.Reconcile(tol, duration_us(delay) + tol, MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT),
+        stateful.RECONCILE_SCHEMA, "append", "EventTime")
     return {"reconcile_payments": start(sinks.routed_by_batch(outcomes, f"{out}/outcomes", "status"),
                                         "reconcile_payments", f"{checkpoint}/outcomes", until_caught_up)}
 

@@ -437,3 +437,102 @@ class DailyClickCap(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# ---------------------------------------------------------------------------
+# Payment reconciliation
+
+
+RECONCILE_COLUMNS = ["tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status"]
+RECONCILE_SCHEMA = ("tx_id string, order_id long, pay_ts timestamp, pay_channel string, "
+                    "receipt_ts timestamp, status string")
+RECONCILE_INPUT = ["tx_id", "side", "seq", "ts", "order_id", "pay_channel"]
+PAY_SIDE, RECEIPT_SIDE = "pay", "receipt"
+
+
+class Reconcile(StatefulProcessor):
+    """One-to-one reconciliation of pays and receipts per transaction id.
+
+    Input rows carry ``side`` (``pay`` or ``receipt``). Per side the first row
+    to arrive is kept -- within a micro-batch the earliest by time, then
+    ``seq`` -- and later rows of that side are ignored. Once both sides are
+    kept the outcome is final: ``matched`` when they are at most ``tolerance``
+    apart either way, else one unmatched row per side. A side still alone when
+    the watermark passes its time plus ``tolerance`` is reported unmatched. A
+    reported side is remembered for ``retain`` more, so its repeats stay
+    ignored, and then freed.
+    """
+
+    def __init__(self, tolerance_us: int, retain_us: int, matched: str, unmatched_pay: str,
+                 unmatched_receipt: str):
+        self.tolerance_us, self.retain_us = tolerance_us, retain_us
+        self.labels = {"matched": matched, PAY_SIDE: unmatched_pay, RECEIPT_SIDE: unmatched_receipt}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.sides = {
+            PAY_SIDE: handle.getValueState("pay", "us long, seq long, order_id long, reported boolean"),
+            RECEIPT_SIDE: handle.getValueState("receipt", "us long, seq long, pay_channel string, reported boolean"),
+        }
+
+    def _row(self, key, pay, receipt, status) -> dict:
+        return {"tx_id": key[0], "order_id": None if pay is None else pay[2],
+                "pay_ts": None if pay is None else _ts(pay[0]),
+                "pay_channel": None if receipt is None else receipt[2],
+                "receipt_ts": None if receipt is None else _ts(receipt[0]), "status": status}
+
+    def _unmatched(self, key, side: str, kept) -> dict:
+        return self._row(key, kept if side == PAY_SIDE else None, kept if side == RECEIPT_SIDE else None,
+                         self.labels[side])
+
+    def _report(self, side: str, kept) -> tuple:
+        self.handle.registerTimer(-(-(kept[0] + self.tolerance_us + self.retain_us) // US))
+        return (kept[0], kept[1], kept[2], True)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _concat(rows).sort_values(["ts", "seq"], kind="stable")
+        kept = {s: self.sides[s].get() for s in self.sides}
+        for side, payload in ((PAY_SIDE, "order_id"), (RECEIPT_SIDE, "pay_channel")):
+            arrived = pdf[pdf["side"] == side]
+            if kept[side] is None and len(arrived):
+                first = arrived.iloc[0]
+                value = first[payload]
+                value = None if pd.isna(value) else (int(value) if side == PAY_SIDE else str(value))
+                kept[side] = (_us(first["ts"]), int(first["seq"]), value, False)
+                self.handle.registerTimer(-(-(kept[side][0] + self.tolerance_us) // US))
+        pay, receipt = kept[PAY_SIDE], kept[RECEIPT_SIDE]
+        out = []
+        if pay is not None and receipt is not None and not pay[3] and not receipt[3]:
+            if abs(pay[0] - receipt[0]) <= self.tolerance_us:
+                out.append(self._row(key, pay, receipt, self.labels["matched"]))
+            else:
+                out += [self._unmatched(key, PAY_SIDE, pay), self._unmatched(key, RECEIPT_SIDE, receipt)]
+            pay, receipt = self._report(PAY_SIDE, pay), self._report(RECEIPT_SIDE, receipt)
+        elif pay is not None and receipt is not None:
+            # one side was already reported unmatched: the newcomer cannot pair with it
+            for side in (PAY_SIDE, RECEIPT_SIDE):
+                if not kept[side][3]:
+                    out.append(self._unmatched(key, side, kept[side]))
+                    kept[side] = self._report(side, kept[side])
+            pay, receipt = kept[PAY_SIDE], kept[RECEIPT_SIDE]
+        for side, value in ((PAY_SIDE, pay), (RECEIPT_SIDE, receipt)):
+            if value is not None:
+                self.sides[side].update(value)
+        yield from _frame(out, RECONCILE_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now_us = expiredTimerInfo.getExpiryTimeInMs() * US
+        out = []
+        for side, state in self.sides.items():
+            kept = state.get()
+            if kept is None:
+                continue
+            if not kept[3] and kept[0] + self.tolerance_us <= now_us:
+                out.append(self._unmatched(key, side, kept))
+                state.update(self._report(side, kept))
+            elif kept[3] and kept[0] + self.tolerance_us + self.retain_us <= now_us:
+                state.clear()
+        yield from _frame(out, RECONCILE_COLUMNS)
+
+    def close(self) -> None:
+        pass

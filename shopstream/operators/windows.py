@@ -45,6 +45,8 @@ def range_deltas(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int) -
     :func:`counts_from_deltas`, which is how a stream adds micro-batches.
     """
     keys = list(keys)
+    if set(keys) & {"b", "k", "d"}:
+        raise ValueError("key columns may not be named b, k or d: those name the deltas")
     lo_c, hi_c = F.col(lo), F.col(hi)
     b_lo, b_hi = floordiv(lo_c, m), floordiv(hi_c, m)
     ev = F.struct

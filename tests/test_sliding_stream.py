@@ -1,0 +1,68 @@
+"""The sliding-window stream sink against a brute-force reading of the watermark rules.
+
+Small micro-batches are built here, with rows that are late for some of their
+windows, rows late for all of them, rows without event time and rows that only
+move the clock.
+"""
+
+import glob
+import os
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from shopstream.streaming.sliding import COUNTED, SlidingCount, read_clock, sliding_count_batch, write_batch_output
+
+SIZE, SLIDE, DELAY = 10, 5, 2   # seconds
+
+# (event second, key, counted) per micro-batch
+BATCHES = [
+    [(0, "a", True), (1, "a", True), (7, "b", True), (None, "a", True), (4, "a", False)],
+    [(12, "a", True), (3, "a", True), (3, "a", True), (9, "b", True)],      # 3: late for one window
+    [(1, "b", True), (14, "b", False), (13, "a", True)],                    # 1: late for all
+    [(40, "z", False)],                                                      # moves the clock only
+]
+
+
+def brute_force():
+    counts, dropped, seen = Counter(), 0, []
+    for batch in BATCHES:
+        watermark = max(seen) - DELAY if seen else None
+        for t, key, counted in batch:
+            if t is None or not counted:
+                continue
+            ends = [s + SIZE for s in range(t - t % SLIDE - SIZE + SLIDE, t + 1, SLIDE)]
+            open_ends = [e for e in ends if watermark is None or e > watermark]
+            dropped += not open_ends
+            for e in open_ends:
+                counts[(e - SIZE, e, key)] += 1
+        seen += [t for t, _, _ in batch if t is not None]
+    final = max(seen) - DELAY
+    return {w: c for w, c in counts.items() if w[1] <= final}, dropped
+
+
+def test_stream_counts_follow_the_watermark_rules(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    for i, batch in enumerate(BATCHES):
+        path = os.path.join(feed, f"part={i}")
+        spark.createDataFrame(batch, "t long, key string, c boolean").coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*.parquet")):
+            os.utime(f, (1_000_000 + i, 1_000_000 + i))   # arrival order
+    stream = (spark.readStream.schema("t long, key string, c boolean").option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(feed)
+              .select(F.timestamp_seconds("t").alias("ts"), "key", F.col("c").alias(COUNTED)))
+    spec = SlidingCount(["key"], f"{SIZE} seconds", f"{SLIDE} seconds", f"{DELAY} seconds", "n")
+    out, state = os.path.join(scratch, "out"), os.path.join(scratch, "state")
+    write = sliding_count_batch(spec, state, on_closed=lambda df, b: write_batch_output(df, out, b))
+    query = (stream.writeStream.foreachBatch(write).trigger(availableNow=True)
+             .option("checkpointLocation", os.path.join(scratch, "checkpoint")).start())
+    query.awaitTermination()
+
+    got = spark.read.option("basePath", out).parquet(out).select(
+        F.unix_seconds("window_start"), F.unix_seconds("window_end"), "key", "n").collect()
+    want, dropped = brute_force()
+    assert dropped > 0   # the batches include a row late for all its windows
+    assert Counter({(a, b, k): n for a, b, k, n in got}) == Counter(want)
+    assert len(got) == len(want)   # each window reported once
+    clock = read_clock(spark, state).agg(F.sum("dropped_rows"), F.count(F.lit(1))).first()
+    assert clock[0] == dropped and clock[1] == len(BATCHES)

@@ -2,9 +2,9 @@
 
 Both sides are cut into words; each window of ``n`` words keeps the smallest
 hash of its runs of ``SEED_WORDS`` words. Documents and benchmark are joined
-on those fingerprints, and each hit is extended to all windows of ``n`` words
-around it, which are compared word by word. Every shared span of ``n`` words
-or more is found, and nothing else.
+on those fingerprints. Each hit is extended from its run to the whole window and
+compared word by word, and neighbouring windows merge into longer spans. Every
+shared span of ``n`` words or more is found, and nothing else.
 
 Only column expressions are used. The benchmark side of the joins is small in
 practice and Spark broadcasts it once it has measured that; otherwise both
@@ -75,32 +75,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str =
     key = ["_id", "_th"]
 
     rows = shifted(_hashed(corpus, _words(F.col("_text")), key), "h", n, key)
-    found = fingerprints(rows, n, min(SEED_WORDS, n), key).select(*key, F.lit(n).alias("len"), "p", "gram")
+    found = fingerprints(rows, n, min(SEED_WORDS, n), key).select(*key, F.lit(n).alias("len"), "i", "gram")
     if short:  # lengths below n, so at most n - 1 of them
         acc, each = F.lit(0).cast("bigint"), []
         for j in range(max(short)):
             acc = F.xxhash64(acc, F.col(f"h{j}"))
             if j + 1 in short:
                 each.append(F.when(F.col(f"h{j}").isNotNull(),
-                                   F.struct(F.lit(j + 1).alias("len"), F.col("i").alias("p"), acc.alias("gram"))))
+                                   F.struct(F.lit(j + 1).alias("len"), F.col("i"), acc.alias("gram"))))
         whole = rows.select(*key, F.explode(F.array(*each)).alias("s")).where("s is not null")
-        found = found.unionByName(whole.select(*key, "s.len", "s.p", "s.gram"))
+        found = found.unionByName(whole.select(*key, "s.len", "s.i", "s.gram"))
     hits = (found.join(_seeds(windows, n), ["len", "gram"], "left_semi")
-            .groupBy(*key).agg(F.collect_set(F.struct("len", "p")).alias("hits")))
+            .groupBy(*key).agg(F.collect_set(F.struct("i", "len")).alias("hits")))
 
-    around = n - min(SEED_WORDS, n)
     words = join_key(corpus, hits, "inner").select(*key, "hits", _words(F.col("_text")).alias("words"))
-    places = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.transform(
-        F.sequence(F.greatest(x["p"] - F.when(x["len"] == n, around).otherwise(0), F.lit(0)), x["p"]),
-        lambda s: F.struct(s.alias("s"), x["len"].alias("len"))))))
-    text_at = F.transform(places, lambda x: F.struct(
-        x["s"].alias("s"), x["len"].alias("len"),
-        F.concat_ws(" ", F.slice(F.col("words"), x["s"] + 1, x["len"])).alias("window")))
+    text_at = F.transform("hits", lambda x: F.struct(
+        x["i"].alias("i"), x["len"].alias("len"),
+        F.concat_ws(" ", F.slice(F.col("words"), x["i"] + 1, x["len"])).alias("window")))
     occurring = (words.select(*key, F.explode(text_at).alias("o")).select(*key, "o.*")
                  .join(windows, ["window", "len"]))
-    per_doc = occurring.groupBy(*key).agg(F.collect_set(F.struct("s", "len")).alias("at"),
+    per_doc = occurring.groupBy(*key).agg(F.collect_set(F.struct("i", "len")).alias("at"),
                                           F.collect_set("items").alias("sets"))
-    positions = F.flatten(F.transform("at", lambda x: F.sequence(x["s"], x["s"] + x["len"] - 1)))
+    positions = F.flatten(F.transform("at", lambda x: F.sequence(x["i"], x["i"] + x["len"] - 1)))
     per_doc = per_doc.select(*key, F.size(F.array_distinct(positions)).cast("bigint").alias("n_hit"),
                              F.array_sort(F.array_distinct(F.flatten("sets"))).alias("items"))
     counts = corpus.select(*key, F.coalesce(F.regexp_count("_text", F.lit(WORD)), F.lit(0))

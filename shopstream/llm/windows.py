@@ -7,8 +7,6 @@ compiles, instead of array functions per element.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,38 +14,24 @@ from pyspark.sql import functions as F
 def shifted(df: DataFrame, hashes: str, n: int, keep: list[str]) -> DataFrame:
     """One row per position ``i`` of array ``hashes``: ``i`` and the hashes ``h0 .. h{n-1}`` from there.
 
-    ``before`` is the hash ahead of ``i``. Values beyond either end are NULL.
+    Values beyond the end are NULL.
     """
     h = F.col(hashes)
-    none = F.array(F.lit(None).cast("bigint"))
-    shifts = [F.concat(none, h).alias("before")]
-    shifts += [F.slice(h, F.lit(j + 1), F.greatest(F.size(h) - j, F.lit(0))).alias(f"h{j}") for j in range(n)]
+    shifts = [F.slice(h, F.lit(j + 1), F.greatest(F.size(h) - j, F.lit(0))).alias(f"h{j}") for j in range(n)]
     rows = df.where(F.size(h) > 0).select(*keep, F.posexplode(F.arrays_zip(*shifts)).alias("i", "z"))
-    return rows.select(*keep, "i", *[F.col(f"z.{c}").alias(c) for c in ["before", *[f"h{j}" for j in range(n)]]])
+    return rows.select(*keep, "i", *[F.col(f"z.h{j}").alias(f"h{j}") for j in range(n)])
 
 
 def fingerprints(rows: DataFrame, n: int, k: int, keep: list[str]) -> DataFrame:
-    """The winnowed fingerprints ``(p, gram)`` of rows made by :func:`shifted`.
+    """``(i, gram)``: the fingerprint that each window of ``n`` items selects, from rows of :func:`shifted`.
 
-    Every window of ``n`` items selects the smallest hash among its
-    ``n - k + 1`` runs of ``k`` items, the last one on ties. So two sequences
-    that share ``n`` consecutive items share at least one fingerprint, at
-    the same place within the shared part. A run selected by several
-    neighbouring windows comes out once. ``p`` is the position of the run.
+    It is the smallest hash among the window's ``n - k + 1`` runs of ``k``
+    items. So two sequences that share ``n`` consecutive items share a
+    fingerprint at the same place within the shared part.
     """
-    item = lambda j: F.col("before") if j < 0 else F.col(f"h{j}")
-    gram = lambda j: item(j) if k == 1 else F.xxhash64(*[item(j + x) for x in range(k)])
-    w = n - k + 1
+    grams = [F.xxhash64(*[F.col(f"h{j + x}") for x in range(k)]) for j in range(n - k + 1)]
     full = rows.where(F.col(f"h{n - 1}").isNotNull())
-    full = full.select(*keep, "i", *[gram(j).alias(f"g{j}") for j in range(w)], gram(-1).alias("left"))
-    smallest = F.least(*[F.col(f"g{j}") for j in range(w)]) if w > 1 else F.col("g0")
-    at = reduce(lambda rest, j: F.when(F.col(f"g{j}") == F.col("gram"), j).otherwise(rest), range(w), F.lit(0))
-    others = F.least(*[F.col(f"g{j}") for j in range(w - 1)]) if w > 2 else F.col("g0")
-    if w > 1:
-        new = ((F.col("i") == 0) | (F.col("left") < others)
-               | (F.col(f"g{w - 1}") <= F.least(others, F.col("left"))))
-        full = full.where(new)
-    return full.withColumn("gram", smallest).select(*keep, (F.col("i") + at).alias("p"), "gram")
+    return full.select(*keep, "i", (F.least(*grams) if len(grams) > 1 else grams[0]).alias("gram"))
 
 
 def covered(starts: Column, length: Column | int) -> Column:

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.tables import join_key, keyed, packed
-from shopstream.llm.windows import fingerprints, shifted
+from shopstream.llm.windows import count_words, fingerprints, shifted
 
 SEED_WORDS = 5
 # Words are runs of a-z, 0-9 and all non-ASCII characters, after lower-casing A-Z only.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ANY_CASE_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
@@ -53,10 +53,10 @@ def benchmark_windows(benchmark: DataFrame, n: int, item_col: str, text_col: str
 def _seeds(windows: DataFrame, n: int) -> DataFrame:
     """Distinct fingerprints ``(len, gram)`` of the benchmark's windows; short windows are hashed whole."""
     rows = _hashed(windows, F.split("window", " "), ["len"])
-    full = shifted(rows.where(F.col("len") == n), "h", n, ["len"])
+    full = fingerprints(rows.where(F.col("len") == n), "h", n, min(SEED_WORDS, n), ["len"])
     short = rows.where(F.col("len") < n)
     whole = F.aggregate("h", F.lit(0).cast("bigint"), lambda acc, x: F.xxhash64(acc, x))
-    return (fingerprints(full, n, min(SEED_WORDS, n), ["len"]).select("len", "gram")
+    return (full.where("i = 0").select("len", "gram")
             .unionByName(short.select("len", whole.alias("gram"))).distinct())
 
 
@@ -74,8 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str =
     short = sorted(r[0] for r in windows.where(F.col("len") < n).select("len").distinct().collect())
     key = ["_id", "_th"]
 
-    rows = shifted(_hashed(corpus, _words(F.col("_text")), key), "h", n, key)
-    found = fingerprints(rows, n, min(SEED_WORDS, n), key).select(*key, F.lit(n).alias("len"), "i", "gram")
+    hashed = _hashed(corpus, _words(F.col("_text")), key)
+    found = fingerprints(hashed, "h", n, min(SEED_WORDS, n), key).select(*key, F.lit(n).alias("len"), "i", "gram")
     if short:  # lengths below n, so at most n - 1 of them
         acc, each = F.lit(0).cast("bigint"), []
         for j in range(max(short)):
@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str =
             if j + 1 in short:
                 each.append(F.when(F.col(f"h{j}").isNotNull(),
                                    F.struct(F.lit(j + 1).alias("len"), F.col("i"), acc.alias("gram"))))
-        whole = rows.select(*key, F.explode(F.array(*each)).alias("s")).where("s is not null")
+        whole = shifted(hashed, "h", n, key).select(*key, F.explode(F.array(*each)).alias("s")).where("s is not null")
         found = found.unionByName(whole.select(*key, "s.len", "s.i", "s.gram"))
     hits = (found.join(_seeds(windows, n), ["len", "gram"], "left_semi")
             .groupBy(*key).agg(F.collect_set(F.struct("i", "len")).alias("hits")))
@@ -99,8 +99,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str =
     positions = F.flatten(F.transform("at", lambda x: F.sequence(x["i"], x["i"] + x["len"] - 1)))
     per_doc = per_doc.select(*key, F.size(F.array_distinct(positions)).cast("bigint").alias("n_hit"),
                              F.array_sort(F.array_distinct(F.flatten("sets"))).alias("items"))
-    counts = corpus.select(*key, F.coalesce(F.regexp_count("_text", F.lit(WORD)), F.lit(0))
-                           .cast("bigint").alias("n_words"))
+    counts = corpus.select(*key, count_words(F.col("_text"), ANY_CASE_GAPS).alias("n_words"))
     none = F.array().cast("array<string>")
     return join_key(counts, per_doc).select(
         *key, "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),

@@ -13,16 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.tables import join_key, packed, stored
+from shopstream.llm.windows import count_words
 
-WORD = r"[^\x20\x09-\x0D]+"
+GAPS = r"[\x20\x09-\x0D]+"
 BUCKETS = 4096
 
 
-def words_in(text: Column) -> Column:
-    """Number of words between ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
-
-
 def fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to ``sources(source, source_size, weight)``.
 
@@ -55,7 +51,7 @@ def mix(docs: DataFrame, weights: Column, total_share: float = 1.5, max_epochs:
     """
     draw = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     sized = stored(docs.select(F.col(id_col).alias("_id"), F.xxhash64(F.col(text_col)).alias("_th"),
-                               F.col(source_col).alias("_source"), words_in(F.col(text_col)).alias("size"),
+                               F.col(source_col).alias("_source"), count_words(F.col(text_col), GAPS).alias("size"),
                                draw.alias("draw")), "mix-sizes")
     bucket = F.pmod(F.shiftright("draw", 40), F.lit(BUCKETS))
     sized = sized.withColumns({"bucket": bucket, "null_source": F.col("_source").isNull(),

@@ -28,6 +28,10 @@ LEAST_GAIN = 0.02
 SLOTS_LOG2 = 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 CACHED_PIECES = 400_000
+# Byte-level vocabularies write each byte as one visible character: printable bytes as
+# themselves, all others in order from code point 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 BLOCK_SCHEMA = ("part int, ahead bigint, doc array<bigint>, n_tokens array<int>, symbols_at array<int>, "
                 "left binary, right binary, lengths binary, symbols binary")
 
@@ -40,6 +44,7 @@ class PieceEncoder:
     ids as encoding the text, and most pieces repeat.
     """
 
+    MARKS = ".,;:!?*#%&$"  # a mark after a letter always starts a token
     SPACES = re.compile(r" \s")
     BREAKS = re.compile(r"(?<=\S)(?= )")
 
@@ -59,19 +64,41 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self._pieces(t) for t in texts]
-        needed = set().union(*(pieces[1:] for pieces in cut)) if cut else set()
-        new = list(needed.difference(self.known))
-        ids = dict(zip(new, self._encode([" " + piece for piece in new])))
-        firsts = self._encode([pieces[0] for pieces in cut])
-        if len(self.known) + len(ids) <= CACHED_PIECES:
-            self.known.update(ids)
-            ids = self.known
-        else:
-            ids = {piece: ids.get(piece) or self.known[piece] for piece in needed}
-        return [first + b"".join(map(ids.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        firsts = self._plain([pieces[0] for pieces in cut])  # a text's first piece has no space before it
+        coded, open_ = [], {}
+        for i, (first, pieces) in enumerate(zip(firsts, cut)):
+            ids = [first, *map(self.known.get, pieces[1:])]
+            try:
+                coded.append(b"".join(ids))
+            except TypeError:  # some pieces are new
+                coded.append(b"")
+                open_[i] = ids
+        new = {piece for i, ids in open_.items() for piece, known in zip(cut[i], ids) if known is None}
+        found = self._encode(list(new))
+        for i, ids in open_.items():
+            coded[i] = b"".join([found[piece] if known is None else known for piece, known in zip(cut[i], ids)])
+        if len(self.known) + len(found) <= CACHED_PIECES:
+            self.known.update(found)
+        return coded
+
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces with a space before each; words are encoded once, whatever marks follow them."""
+        words = {p: p.rstrip(self.MARKS) for p in pieces}
+        words = {p: word if word.isalpha() else p for p, word in words.items()}
+        head_ids = {word: self.known.get(word) for word in words.values()}
+        new = [word for word, known in head_ids.items() if known is None]
+        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        head_ids.update(zip(others, self._plain([" " + word for word in others])))
+        tokenize = self.tokenizer.model.tokenize
+        for word in letters:  # a space and letters are one unit, which the model takes without any cutting
+            tokens = tokenize(f" {word}".encode().decode("latin-1").translate(BYTE_CHARS))
+            head_ids[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+        tails = list({p[len(word):] for p, word in words.items()})
+        tail_ids = dict(zip(tails, self._plain(tails)))
+        return {p: head_ids[word] + tail_ids[p[len(word):]] for p, word in words.items()}
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 

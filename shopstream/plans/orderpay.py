@@ -11,7 +11,6 @@ from shopstream.sources import sinks
 from shopstream.sources.ingest import ingest_orders, ingest_receipts
 from shopstream.sources.tables import read_table
 
-ORDER_STATUS_COLUMNS = ["order_id", "create_ts", "pay_ts", "status"]
 
 
 def order_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -47,8 +46,9 @@ def write_order_outcomes(spark: SparkSession, base: str, target: str | None = No
 
     Writing again to the same ``target`` replaces its content."""
     target = target or sinks.new_table_dir(spark, "order_outcomes")
-    sinks.write_by_status(order_status(spark, base), target)
-    return sinks.read_by_status(spark, target, ORDER_STATUS_COLUMNS)
+    outcomes = order_status(spark, base)
+    sinks.write_by_status(outcomes, target)
+    return sinks.read_by_status(spark, target, outcomes)
 
 
 def order_payment_outcome(spark: SparkSession, base: str) -> DataFrame:

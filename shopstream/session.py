@@ -26,12 +26,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "shopstream", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the package defaults applied.
+
+    Master and shuffle partitions come from the deployment unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -45,8 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
     (or set with ``SparkContext.setCheckpointDir``), read from the session.
-    Only when neither is set -- a local session, as in tests -- a fresh
-    private folder is created and registered as the checkpoint folder.
+    Only when neither is set and the session is local, as in tests, a fresh
+    private folder is created and registered as the checkpoint folder. A
+    cluster without a shared folder is an error, because its executors would
+    not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
     return sc.getCheckpointDir()
 

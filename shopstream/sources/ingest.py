@@ -133,30 +133,42 @@ SUB_ORDER_FIELDS = [
 ]
 # Keys that must be present as JSON integers for a message to be accepted.
 SUB_ORDER_REQUIRED = ["orderId", "subOrderId", "siteId", "price", "quantity", "timestamp"]
+MAX_MILLIS = (2 ** 63 - 1) // 1000  # what fits a timestamp of microseconds
 SUB_ORDER_JSON_SCHEMA = ", ".join(f"`{k}` {t}" for k, _, t in SUB_ORDER_FIELDS)
 
 
 def parse_sub_orders(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Parse JSON sub-order messages into typed rows with a ``rejected`` column.
 
-    The payload must be one JSON object; integer fields read as JSON strings,
-    floats or null are NULL (the JSON reader's partial results). A message is
+    The payload must be exactly one JSON object; integer fields read as JSON strings,
+    floats or null are NULL (the JSON reader's partial results), and so are text
+    fields that are not JSON strings. A ``timestamp`` beyond the range of
+    timestamps gives a NULL ``ts``. A message is
     accepted when all of :data:`SUB_ORDER_REQUIRED` are integers; otherwise
     every parsed column is NULL and ``rejected`` holds the payload. ``ts`` is
     the ``timestamp`` key in epoch milliseconds. Other columns of ``msgs``
     (offset, partition) are kept in front.
     """
-    parsed = F.from_json(F.col(payload_col), SUB_ORDER_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = F.lit(True)
+    parsed = F.from_json(F.col(payload_col), SUB_ORDER_JSON_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    payload = F.col(payload_col)
+    # text after the object makes the enclosing list invalid or longer
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    ok = alone & payload.rlike(r"^\s*\{")
     for key in SUB_ORDER_REQUIRED:
         ok = ok & F.col("_j").getField(key).isNotNull()
     ok = F.coalesce(ok, F.lit(False))
     keep = [c for c in msgs.columns if c != payload_col]
-    cols = [F.when(ok, F.col("_j").getField(k)).alias(name)
-            for k, name, _ in SUB_ORDER_FIELDS if k != "timestamp"]
-    return (msgs.withColumn("_j", parsed)
+
+    def typed(key: str, kind: str) -> Column:
+        is_text = F.schema_of_variant(F.variant_get("_v", f"$.{key}", "variant")) == "STRING"
+        return F.col("_j").getField(key) if kind != "STRING" else F.when(is_text, F.col("_j").getField(key))
+
+    cols = [F.when(ok, typed(k, kind)).alias(name) for k, name, kind in SUB_ORDER_FIELDS if k != "timestamp"]
+    millis = F.col("_j").getField("timestamp")
+    in_range = millis.between(-MAX_MILLIS, MAX_MILLIS)
+    return (msgs.withColumns({"_j": parsed, "_v": F.try_parse_json(payload)})
             .select(*keep, *cols,
-                    F.when(ok, ts_from_millis(F.col("_j").getField("timestamp"))).alias("ts"),
+                    F.when(ok & in_range, ts_from_millis(millis)).alias("ts"),
                     F.when(~ok, F.col(payload_col)).alias("rejected")))
 
 

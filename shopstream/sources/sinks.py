@@ -47,9 +47,9 @@ def write_by_status(df: DataFrame, path: str, by: str = "status") -> None:
     df.write.mode("overwrite").partitionBy(by).parquet(path)
 
 
-def read_by_status(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a folder written by :func:`write_by_status` back, columns in ``columns`` order."""
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+def read_by_status(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a folder written by :func:`write_by_status` from ``like`` back, with its schema; it may be empty."""
+    return spark.read.schema(like.schema).option("basePath", path).parquet(path)
 
 
 def write_curated_and_quarantine(df: DataFrame, out: str, bad: Column) -> None:

@@ -21,6 +21,7 @@ from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_ba
 
 ASCENDING_DELAY = "1 millisecond"
 LOGIN_DISORDER = "5 seconds"
+AD_WINDOW = "1 hour"
 
 
 def _parquet(df: DataFrame, path: str):
@@ -37,8 +38,8 @@ def _logins(raw: DataFrame) -> DataFrame:
 def login_fail_alerts(raw: DataFrame, out: str, checkpoint: str, within: str = "2 seconds",
                       until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Arrival-order alerts; each user's last row is state, so the rule spans micro-batches."""
-    alerts = (_logins(raw).groupBy("user_id").transformWithStateInPandas(
-        stateful.ArrivalFailAlerts(duration_us(within)), stateful.ALERT_SCHEMA, "append", "None"))
+    alerts = stateful.per_key(_logins(raw), ["user_id"], stateful.ArrivalFailAlerts(duration_us(within)),
+                              stateful.ALERT_SCHEMA, time_mode="None")
     return {"login_fail_alerts": start(_parquet(alerts, f"{out}/alerts"), "login_fail_alerts",
                                        f"{checkpoint}/alerts", until_caught_up)}
 
@@ -47,8 +48,8 @@ def login_fail_pattern(raw: DataFrame, out: str, checkpoint: str, within: str =
                        disorder: str = LOGIN_DISORDER, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Event-time fail -> fail pairs; rows are matched once the watermark passes them."""
     rows = _logins(raw).withWatermark("ts", disorder)
-    matches = rows.groupBy("user_id").transformWithStateInPandas(
-        stateful.EventFailPattern(duration_us(within)), stateful.ALERT_SCHEMA, "append", "EventTime")
+    matches = stateful.per_key(rows, ["user_id"], stateful.EventFailPattern(duration_us(within)),
+                               stateful.ALERT_SCHEMA, drop_late=True)
     return {"login_fail_pattern": start(_parquet(matches, f"{out}/matches"), "login_fail_pattern",
                                         f"{checkpoint}/matches", until_caught_up)}
 
@@ -57,8 +58,8 @@ def login_fail_bursts(raw: DataFrame, out: str, checkpoint: str, within: str = "
                       disorder: str = LOGIN_DISORDER, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Failure bursts with an event-time timer at the end of each open period."""
     rows = _logins(raw).withWatermark("ts", disorder)
-    bursts = rows.groupBy("user_id").transformWithStateInPandas(
-        stateful.FailBursts(duration_us(within), min_fails), stateful.BURST_SCHEMA, "append", "EventTime")
+    bursts = stateful.per_key(rows, ["user_id"], stateful.FailBursts(duration_us(within), min_fails),
+                               stateful.BURST_SCHEMA, drop_late=True)
     return {"login_fail_bursts": start(_parquet(bursts, f"{out}/bursts"), "login_fail_bursts",
                                        f"{checkpoint}/bursts", until_caught_up)}
 
@@ -74,8 +75,8 @@ def order_pay_pattern(raw: DataFrame, out: str, checkpoint: str, within: str = "
                       until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Create-then-pay matching; paid results and timeouts to separate outputs
     (``out/results/batch=<id>/status=<value>``)."""
-    results = _create_pay(raw).groupBy("order_id").transformWithStateInPandas(
-        stateful.CreateThenPay(duration_us(within)), stateful.PATTERN_SCHEMA, "append", "EventTime")
+    results = stateful.per_key(_create_pay(raw), ["order_id"], stateful.CreateThenPay(duration_us(within)),
+                               stateful.PATTERN_SCHEMA, drop_late=True)
     return {"order_pay_pattern": start(sinks.routed_by_batch(results, f"{out}/results", "status"),
                                        "order_pay_pattern", f"{checkpoint}/results", until_caught_up)}
 
@@ -83,17 +84,18 @@ def order_pay_pattern(raw: DataFrame, out: str, checkpoint: str, within: str = "
 def order_status(raw: DataFrame, out: str, checkpoint: str, timeout: str = "15 minutes", grace: str = "24 hours",
                  until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Four-way order outcome, one output per status."""
-    outcomes = _create_pay(raw).groupBy("order_id").transformWithStateInPandas(
-        stateful.OrderOutcome(duration_us(timeout), duration_us(grace)), stateful.STATUS_SCHEMA,
-        "append", "EventTime")
+    outcomes = stateful.per_key(_create_pay(raw), ["order_id"], stateful.OrderOutcome(
+        duration_us(timeout), duration_us(grace)), stateful.STATUS_SCHEMA)
     return {"order_status": start(sinks.routed_by_batch(outcomes, f"{out}/outcomes", "status"),
                                   "order_status", f"{checkpoint}/outcomes", until_caught_up)}
 
 
 def order_deadline_verdicts(raw: DataFrame, out: str, checkpoint: str, timeout: str = "15 minutes",
-                            until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    verdicts = _create_pay(raw).groupBy("order_id").transformWithStateInPandas(
-        stateful.DeadlineVerdict(duration_us(timeout)), stateful.VERDICT_SCHEMA, "append", "EventTime")
+                            retain: str = "24 hours", until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """One verdict per created order at its deadline; it is remembered for ``retain``, so that
+    repeated events do not bring a second one."""
+    verdicts = stateful.per_key(_create_pay(raw), ["order_id"], stateful.DeadlineVerdict(
+        duration_us(timeout), duration_us(retain)), stateful.VERDICT_SCHEMA)
     return {"order_deadline_verdicts": start(_parquet(verdicts, f"{out}/verdicts"), "order_deadline_verdicts",
                                              f"{checkpoint}/verdicts", until_caught_up)}
 
@@ -102,9 +104,8 @@ def _capped(raw: DataFrame, max_clicks: int) -> DataFrame:
     use_rocksdb_state(raw.sparkSession)
     clicks = (raw.select("seq", "user_id", "ad_id", "province", "city", ts_from_seconds("event_time").alias("ts"))
               .withWatermark("ts", ASCENDING_DELAY).withColumn("day", day_of("ts")))
-    return clicks.groupBy("user_id", "ad_id", "day").transformWithStateInPandas(
-        stateful.DailyClickCap(max_clicks, BLACKLIST_MESSAGE.format(n=max_clicks)), stateful.CAP_SCHEMA,
-        "append", "EventTime", eventTimeColumnName="ts")
+    cap = stateful.DailyClickCap(max_clicks, BLACKLIST_MESSAGE.format(n=max_clicks), duration_us(AD_WINDOW))
+    return stateful.per_key(clicks, ["user_id", "ad_id", "day"], cap, stateful.CAP_SCHEMA)
 
 
 def ad_geo_statistics(raw: DataFrame, out: str, checkpoint: str, max_clicks: int = MAX_CLICKS,
@@ -112,7 +113,7 @@ def ad_geo_statistics(raw: DataFrame, out: str, checkpoint: str, max_clicks: int
     """Capped clicks counted per province in 1-hour windows sliding by 5 seconds
     (``out/counts``, each window once it is final) and one blacklist warning per
     user, ad and day (``out/blacklist``), from one pass of the cap."""
-    spec = SlidingCount(["province"], "1 hour", "5 seconds", ASCENDING_DELAY, "clicks")
+    spec = SlidingCount(["province"], AD_WINDOW, "5 seconds", ASCENDING_DELAY, "clicks")
     capped = (_capped(raw, max_clicks).withColumn("province", trim_blanks("province"))
               .withColumn(COUNTED, F.col("kind") == F.lit("click")))
 

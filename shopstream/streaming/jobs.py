@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.hashing import DEFAULT_BITS, bitmap_offset
 from shopstream.functions.text import trim_blanks
-from shopstream.functions.timecols import HOUR_US, duration_us, day_of, floordiv, micros, ts_from_millis, ts_from_seconds
+from shopstream.functions.timecols import duration_us, day_of, ts_from_millis, ts_from_seconds
 from shopstream.operators import marketing, traffic
 from shopstream.operators.gmv import BUSINESS_UTC_OFFSET_HOURS
 from shopstream.operators.payments import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
@@ -146,9 +146,8 @@ def unique_visitors_bitmap(raw: DataFrame, out: str, checkpoint: str, bits: int
 def running_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Live visitors so far per UTC hour: first visits per (hour, user), counted per hour
     and upserted into ``out/hours`` after every micro-batch."""
-    firsts = (views_stream(raw).withColumn("hour", floordiv(micros("ts"), HOUR_US))
-              .dropDuplicatesWithinWatermark(["hour", "user_id"]))
-    counts = firsts.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("visitors"))
+    firsts = views_stream(raw).withColumn("window", F.window("ts", "1 hour")).dropDuplicates(["window", "user_id"])
+    counts = firsts.groupBy("window").agg(F.count(F.lit(1)).alias("visitors"))
     return {"running_unique_visitors": start(
         sinks.upsert_by_batch(sinks.flatten_window(counts), f"{out}/hours", ["window_start"]),
         "running_unique_visitors", f"{checkpoint}/hours", until_caught_up)}
@@ -290,9 +289,10 @@ def reconcile_payments(raw_orders: DataFrame, raw_receipts: DataFrame, out: str,
         "tx_id", F.lit(stateful.RECEIPT_SIDE).alias("side"), "seq", F.col("receipt_ts").alias("ts"),
         F.lit(None).cast("long").alias("order_id"), "pay_channel")
     tol = duration_us(tolerance)
-    outcomes = pays.unionByName(receipts).groupBy("tx_id").transformWithStateInPandas(
+    outcomes = stateful.per_key(
+        pays.unionByName(receipts), ["tx_id"],
         stateful.Reconcile(tol, duration_us(delay) + tol, MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT),
-        stateful.RECONCILE_SCHEMA, "append", "EventTime")
+        stateful.RECONCILE_SCHEMA, drop_late=True)
     return {"reconcile_payments": start(sinks.routed_by_batch(outcomes, f"{out}/outcomes", "status"),
                                         "reconcile_payments", f"{checkpoint}/outcomes", until_caught_up)}
 

@@ -19,18 +19,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-US = 1000  # microseconds per millisecond
-_NS_PER_US = 1000
+from shopstream.functions.timecols import micros, ts_from_micros
 
+US = 1000  # microseconds per millisecond
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // _NS_PER_US)
 
+def per_key(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str,
+            time_mode: str = "EventTime", drop_late: bool = False) -> DataFrame:
+    """Run ``processor`` over ``rows`` grouped by ``keys``; event time is column ``ts``.
 
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(int(us) * _NS_PER_US)
+    Processors see and return times as epoch microseconds, in column ``us`` and
+    in the timestamp columns of ``schema``, so results do not depend on the
+    session's time zone. Spark drops rows behind the watermark only where the
+    operator's input has an event-time column; it stays in only with ``drop_late``.
+    """
+    rows = rows.withColumn("us", micros("ts"))
+    fields = [c.strip().rsplit(" ", 1) for c in schema.split(",")]
+    numbers = ", ".join(f"{name} {'long' if kind == 'timestamp' else kind}" for name, kind in fields)
+    out = (rows if drop_late else rows.drop("ts")).groupBy(*keys).transformWithStateInPandas(
+        processor, numbers, "append", time_mode)
+    return out.withColumns({name: ts_from_micros(F.col(name)) for name, kind in fields if kind == "timestamp"})
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -40,7 +52,7 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 def _frame(records: list[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
     if records:
-        yield pd.DataFrame.from_records(records, columns=columns)
+        yield pd.DataFrame(records, columns=columns, dtype=object)
 
 
 # ---------------------------------------------------------------------------
@@ -66,12 +78,11 @@ class ArrivalFailAlerts(StatefulProcessor):
         pdf = _concat(rows).sort_values("seq")
         prev = self.last.get() if self.last.exists() else None
         out = []
-        for fail, seq, ts in zip(pdf["fail"], pdf["seq"], pdf["ts"]):
-            us = _us(ts)
+        for fail, seq, us in zip(pdf["fail"], pdf["seq"], pdf["us"]):
             if prev is not None and fail and prev[0] and us < prev[2] + self.within_us:
-                out.append({"user_id": key[0], "first_fail_seq": prev[1], "first_fail_ts": _ts(prev[2]),
-                            "last_fail_seq": int(seq), "last_fail_ts": ts})
-            prev = (bool(fail), int(seq), us)
+                out.append({"user_id": key[0], "first_fail_seq": prev[1], "first_fail_ts": prev[2],
+                            "last_fail_seq": int(seq), "last_fail_ts": int(us)})
+            prev = (bool(fail), int(seq), int(us))
         self.last.update(prev)
         yield from _frame(out, ALERT_COLUMNS)
 
@@ -141,8 +152,8 @@ class OrderedRelease(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _concat(rows)
-        new = [(_us(r[0]), int(r[1]), *r[2:]) for r in
-               pdf[["ts", "seq", *self.fields]].itertuples(index=False, name=None)]
+        new = [(int(r[0]), int(r[1]), *r[2:]) for r in
+               pdf[["us", "seq", *self.fields]].itertuples(index=False, name=None)]
         yield from self._release(key, timerValues.getCurrentWatermarkInMs(), new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -171,8 +182,8 @@ class EventFailPattern(OrderedRelease):
         out = []
         for row in released:
             if prev is not None and prev[2] and row[2] and row[0] - prev[0] < self.within_us:
-                out.append({"user_id": key[0], "first_fail_seq": prev[1], "first_fail_ts": _ts(prev[0]),
-                            "last_fail_seq": row[1], "last_fail_ts": _ts(row[0])})
+                out.append({"user_id": key[0], "first_fail_seq": prev[1], "first_fail_ts": prev[0],
+                            "last_fail_seq": row[1], "last_fail_ts": row[0]})
             prev = row
         self.last.update(prev)
         return out
@@ -199,7 +210,7 @@ class FailBursts(OrderedRelease):
 
     def _alert(self, key, p) -> list[dict]:
         if p[2] >= self.min_fails:
-            return [{"user_id": key[0], "first_fail_ts": _ts(p[0]), "last_fail_ts": _ts(p[1]), "fails": p[2]}]
+            return [{"user_id": key[0], "first_fail_ts": p[0], "last_fail_ts": p[1], "fails": p[2]}]
         return []
 
     def on_rows(self, key, released, watermark_us):
@@ -253,8 +264,8 @@ class CreateThenPay(OrderedRelease):
         self.waiting = handle.getListState("waiting", "us long, seq long")
 
     def _row(self, key, create, pay_us, status):
-        return {"order_id": key[0], "create_seq": create[1], "create_ts": _ts(create[0]),
-                "pay_ts": None if pay_us is None else _ts(pay_us), "status": status}
+        return {"order_id": key[0], "create_seq": create[1], "create_ts": create[0],
+                "pay_ts": None if pay_us is None else pay_us, "status": status}
 
     def on_rows(self, key, released, watermark_us):
         waiting = list(self.waiting.get()) if self.waiting.exists() else []
@@ -299,27 +310,43 @@ STATUS_SCHEMA = "order_id long, create_ts timestamp, pay_ts timestamp, status st
 
 
 class _FirstCreatePay(StatefulProcessor):
-    """Keeps the earliest create and pay time seen per order. Input:
-    ``order_id, ts, is_pay``."""
+    """Keeps the earliest create and pay time seen per order, and whether its result
+    was emitted. An order that was emitted is remembered for ``retain`` more, so that
+    repeated events do not emit it again. Input: ``order_id, us, is_pay``."""
+
+    def __init__(self, retain_us: int):
+        self.retain_us = retain_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.firsts = handle.getValueState("firsts", "create_us long, pay_us long")
+        self.firsts = handle.getValueState("firsts", "create_us long, pay_us long, done boolean")
 
-    def _update(self, pdf: pd.DataFrame) -> tuple[int | None, int | None]:
-        c, p = self.firsts.get() if self.firsts.exists() else (None, None)
-        for ts, is_pay in zip(pdf["ts"], pdf["is_pay"]):
-            us = _us(ts)
+    def _get(self) -> tuple[int | None, int | None, bool]:
+        return self.firsts.get() if self.firsts.exists() else (None, None, False)
+
+    def _update(self, rows: Iterator[pd.DataFrame]) -> tuple[int | None, int | None, bool]:
+        create, pay, done = self._get()
+        if done:
+            return create, pay, done
+        pdf = _concat(rows)
+        for us, is_pay in zip(pdf["us"].astype(int), pdf["is_pay"]):
             if is_pay:
-                p = us if p is None else min(p, us)
+                pay = us if pay is None else min(pay, us)
             else:
-                c = us if c is None else min(c, us)
-        return c, p
+                create = us if create is None else min(create, us)
+        create, pay = (None if t is None else int(t) for t in (create, pay))
+        self.firsts.update((create, pay, False))
+        return create, pay, False
 
-    def _clear(self) -> None:
-        self.firsts.clear()
+    def _timer(self, us: int) -> None:
+        """Replace the order's timer."""
         for t in list(self.handle.listTimers()):
             self.handle.deleteTimer(t)
+        self.handle.registerTimer(us // US)
+
+    def _emitted(self, create: int | None, pay: int | None, now_us: int) -> None:
+        self.firsts.update((create, pay, True))
+        self._timer(now_us + self.retain_us)
 
     def close(self) -> None:
         pass
@@ -327,37 +354,38 @@ class _FirstCreatePay(StatefulProcessor):
 
 class OrderOutcome(_FirstCreatePay):
     """Emit once both a create and a pay were seen, or when the watermark passes the
-    order's first event plus ``grace``; then free the order's state."""
+    order's first event plus ``grace``."""
 
     def __init__(self, timeout_us: int, grace_us: int):
+        super().__init__(grace_us)
         self.timeout_us, self.grace_us = timeout_us, grace_us
 
-    def _status(self, key, c, p) -> dict:
-        if c is None:
+    def _status(self, key, create, pay) -> dict:
+        if create is None:
             status = "pay_without_create"
-        elif p is None:
+        elif pay is None:
             status = "timeout"
         else:
-            status = "paid" if p < c + self.timeout_us else "paid_late"
-        return {"order_id": key[0], "create_ts": None if c is None else _ts(c),
-                "pay_ts": None if p is None else _ts(p), "status": status}
+            status = "paid" if pay < create + self.timeout_us else "paid_late"
+        return {"order_id": key[0], "create_ts": create, "pay_ts": pay, "status": status}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        c, p = self._update(_concat(rows))
-        if c is not None and p is not None:
-            self._clear()
-            yield from _frame([self._status(key, c, p)], STATUS_COLUMNS)
+        create, pay, done = self._update(rows)
+        if done:
             return
-        first_seen = not list(self.handle.listTimers())
-        self.firsts.update((c, p))
-        if first_seen:
-            self.handle.registerTimer((min(x for x in (c, p) if x is not None) + self.grace_us) // US)
+        if create is not None and pay is not None:
+            self._emitted(create, pay, max(create, pay, timerValues.getCurrentWatermarkInMs() * US))
+            yield from _frame([self._status(key, create, pay)], STATUS_COLUMNS)
+        elif not list(self.handle.listTimers()):
+            self._timer((pay if create is None else create) + self.grace_us)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.firsts.exists():
-            c, p = self.firsts.get()
-            self._clear()
-            yield from _frame([self._status(key, c, p)], STATUS_COLUMNS)
+        create, pay, done = self._get()
+        if done:
+            self.firsts.clear()
+        elif create is not None or pay is not None:
+            self._emitted(create, pay, timerValues.getCurrentWatermarkInMs() * US)
+            yield from _frame([self._status(key, create, pay)], STATUS_COLUMNS)
 
 
 VERDICT_COLUMNS = ["order_id", "deadline", "status"]
@@ -368,30 +396,26 @@ class DeadlineVerdict(_FirstCreatePay):
     """A timer at the earliest create plus ``timeout`` emits ``paid`` (earliest pay before
     the deadline) or ``timeout``. A pay seen before any create only waits."""
 
-    def __init__(self, timeout_us: int):
+    def __init__(self, timeout_us: int, retain_us: int):
+        super().__init__(retain_us)
         self.timeout_us = timeout_us
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        c, p = self._update(_concat(rows))
-        self.firsts.update((c, p))
-        if c is not None:
-            deadline_ms = (c + self.timeout_us) // US
-            timers = list(self.handle.listTimers())
-            if timers != [deadline_ms]:
-                for t in timers:
-                    self.handle.deleteTimer(t)
-                self.handle.registerTimer(deadline_ms)
+        create, _, done = self._update(rows)
+        if not done and create is not None:
+            self._timer(create + self.timeout_us)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.firsts.exists():
-            c, p = self.firsts.get()
-            self._clear()
-            if c is not None:
-                deadline = c + self.timeout_us
-                paid = p is not None and p < deadline
-                yield from _frame([{"order_id": key[0], "deadline": _ts(deadline),
-                                    "status": "paid" if paid else "timeout"}], VERDICT_COLUMNS)
+        create, pay, done = self._get()
+        if done:
+            self.firsts.clear()
+        elif create is not None:
+            self._emitted(create, pay, timerValues.getCurrentWatermarkInMs() * US)
+            deadline = create + self.timeout_us
+            paid = pay is not None and pay < deadline
+            yield from _frame([{"order_id": key[0], "deadline": deadline,
+                                "status": "paid" if paid else "timeout"}], VERDICT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -406,28 +430,29 @@ CAP_SCHEMA = ("kind string, seq long, user_id long, ad_id long, province string,
 class DailyClickCap(StatefulProcessor):
     """Per user, ad and UTC day: pass the first ``max_clicks`` clicks (micro-batch, then
     event time, then ``seq`` order) and emit one warning on the next. The counter is
-    freed by a timer when the watermark passes the end of the day. Input: click rows
-    with ``day``; output rows are ``kind = 'click'`` or ``'warning'``."""
+    freed by a timer when the watermark passes the end of the day plus ``retain``, the
+    time for which late clicks may still count. Input: click rows with ``day``; output
+    rows are ``kind = 'click'`` or ``'warning'``."""
 
-    def __init__(self, max_clicks: int, message: str):
-        self.max_clicks, self.message = max_clicks, message
+    def __init__(self, max_clicks: int, message: str, retain_us: int):
+        self.max_clicks, self.message, self.retain_us = max_clicks, message, retain_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.count = handle.getValueState("count", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(["ts", "seq"], kind="stable", ignore_index=True)
+        pdf = _concat(rows).sort_values(["us", "seq"], kind="stable", ignore_index=True)
         current = self.count.get()
         n = current[0] if current is not None else 0
         if current is None:   # a new key: the counter and its end-of-day timer start together
             day = pd.Timestamp(pdf["day"].iloc[0])
-            self.handle.registerTimer(int((day + pd.Timedelta(days=1)).value // 1_000_000))
+            self.handle.registerTimer(int((day + pd.Timedelta(days=1)).value // 1_000_000) + self.retain_us // US)
         position = n + 1 + np.arange(len(pdf))
         passed = pdf[position <= self.max_clicks].assign(kind="click", message=None)
         warned = pdf[position == self.max_clicks + 1].assign(kind="warning", message=self.message)
         self.count.update((n + len(pdf),))
-        out = pd.concat([passed, warned], ignore_index=True)
+        out = pd.concat([passed, warned], ignore_index=True).rename(columns={"us": "ts"})
         if len(out):
             yield out[CAP_COLUMNS]
 
@@ -477,9 +502,9 @@ class Reconcile(StatefulProcessor):
 
     def _row(self, key, pay, receipt, status) -> dict:
         return {"tx_id": key[0], "order_id": None if pay is None else pay[2],
-                "pay_ts": None if pay is None else _ts(pay[0]),
+                "pay_ts": None if pay is None else pay[0],
                 "pay_channel": None if receipt is None else receipt[2],
-                "receipt_ts": None if receipt is None else _ts(receipt[0]), "status": status}
+                "receipt_ts": None if receipt is None else receipt[0], "status": status}
 
     def _unmatched(self, key, side: str, kept) -> dict:
         return self._row(key, kept if side == PAY_SIDE else None, kept if side == RECEIPT_SIDE else None,
@@ -490,7 +515,7 @@ class Reconcile(StatefulProcessor):
         return (kept[0], kept[1], kept[2], True)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(["ts", "seq"], kind="stable")
+        pdf = _concat(rows).sort_values(["us", "seq"], kind="stable")
         kept = {s: self.sides[s].get() for s in self.sides}
         for side, payload in ((PAY_SIDE, "order_id"), (RECEIPT_SIDE, "pay_channel")):
             arrived = pdf[pdf["side"] == side]
@@ -498,7 +523,7 @@ class Reconcile(StatefulProcessor):
                 first = arrived.iloc[0]
                 value = first[payload]
                 value = None if pd.isna(value) else (int(value) if side == PAY_SIDE else str(value))
-                kept[side] = (_us(first["ts"]), int(first["seq"]), value, False)
+                kept[side] = (int(first["us"]), int(first["seq"]), value, False)
                 self.handle.registerTimer(-(-(kept[side][0] + self.tolerance_us) // US))
         pay, receipt = kept[PAY_SIDE], kept[RECEIPT_SIDE]
         out = []

@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import join_key, keyed, packed
+from shopstream.llm.tables import join_key, keyed, let, packed
 from shopstream.llm.windows import count_words, fingerprints, shifted
 
 SEED_WORDS = 5
@@ -45,7 +45,8 @@ def benchmark_windows(benchmark: DataFrame, n: int, item_col: str, text_col: str
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words.alias("words"))
     items = items.where(F.size("words") > 0).withColumn("len", F.least(F.size("words"), F.lit(n)))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("len") + 1)
-    windows = F.transform(starts, lambda s: F.concat_ws(" ", F.slice(F.col("words"), s, F.col("len"))))
+    windows = let(F.col("words"), lambda words: F.transform(
+        starts, lambda s: F.concat_ws(" ", F.slice(words, s, F.col("len")))))
     return (items.select("item", "len", F.explode(F.array_distinct(windows)).alias("window"))
             .groupBy("window", "len").agg(F.collect_set("item").alias("items")))
 
@@ -88,11 +89,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str =
     hits = (found.join(_seeds(windows, n), ["len", "gram"], "left_semi")
             .groupBy(*key).agg(F.collect_set(F.struct("i", "len")).alias("hits")))
 
-    words = join_key(corpus, hits, "inner").select(*key, "hits", _words(F.col("_text")).alias("words"))
-    text_at = F.transform("hits", lambda x: F.struct(
+    text_at = let(_words(F.col("_text")), lambda words: F.transform("hits", lambda x: F.struct(
         x["i"].alias("i"), x["len"].alias("len"),
-        F.concat_ws(" ", F.slice(F.col("words"), x["i"] + 1, x["len"])).alias("window")))
-    occurring = (words.select(*key, F.explode(text_at).alias("o")).select(*key, "o.*")
+        F.concat_ws(" ", F.slice(words, x["i"] + 1, x["len"])).alias("window"))))
+    occurring = (join_key(corpus, hits, "inner").select(*key, F.explode(text_at).alias("o")).select(*key, "o.*")
                  .join(windows, ["window", "len"]))
     per_doc = occurring.groupBy(*key).agg(F.collect_set(F.struct("i", "len")).alias("at"),
                                           F.collect_set("items").alias("sets"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import join_key, keyed, stored
+from shopstream.llm.tables import join_key, keyed, let, stored
 from shopstream.llm.windows import covered, shifted
 
 
@@ -47,8 +47,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_i
     gone = gone.select(*key, covered(F.col("starts"), min_lines).alias("gone"))
 
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.concat_ws("\n", F.transform(left, lambda i: F.get("lines", i)))
-    return join_key(corpus, gone).withColumn("lines", lines).select(
-        *key, F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
+    text = let(lines, lambda all_: F.concat_ws("\n", F.transform(left, lambda i: F.get(all_, i))))
+    return join_key(corpus, gone).select(
+        *key, F.coalesce(F.size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed"),
         F.when(F.col("gone").isNull(), F.col("_text")).otherwise(text).alias("text"))

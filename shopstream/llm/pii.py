@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import join_key, keyed, stored
+from shopstream.llm.tables import join_key, keyed, let, stored
 
 KINDS = ("email", "ip", "card", "phone")
 # The patterns start only where a run of their first class starts or where the last match
@@ -43,29 +43,33 @@ CONTEXT_CHARS = 48
 
 def _running(lengths: Column) -> Column:
     """Sums of all earlier elements, for each element; in blocks, so that long arrays stay fast."""
-    size = F.size(lengths)
-    block = F.ceil(F.sqrt(size.cast("double"))).cast("int")
-    total = lambda start, n: F.aggregate(F.slice(lengths, start + 1, n), F.lit(0), lambda a, x: a + x)
-    blocks = F.transform(F.sequence(F.lit(0), block), lambda b: total(b * block, block))
-    ahead = F.transform(F.sequence(F.lit(0), block), lambda b: F.aggregate(
-        F.slice(blocks, F.lit(1), b), F.lit(0), lambda a, x: a + x))
-    return F.transform(lengths, lambda _, i: F.get(ahead, F.floor(i / block).cast("int"))
-                       + total(F.floor(i / block).cast("int") * block, F.pmod(i, block)))
+    add = lambda a, x: a + x
+    total = lambda numbers, start, n: F.aggregate(F.slice(numbers, start + 1, n), F.lit(0), add)
+    size = F.greatest(F.ceil(F.sqrt(F.size(lengths).cast("double"))), F.lit(1)).cast("int")
+    return let(size, lambda block: let(
+        F.transform(F.sequence(F.lit(0), block), lambda b: total(lengths, b * block, block)), lambda sums: let(
+            F.transform(F.sequence(F.lit(0), block), lambda b: total(sums, F.lit(0), b)), lambda ahead: F.transform(
+                lengths, lambda _, i: F.get(ahead, F.floor(i / block).cast("int"))
+                + total(lengths, i - F.pmod(i, block), F.pmod(i, block))))))
 
 
 def _matches(df: DataFrame, pattern: str, keep: list[str]) -> DataFrame:
     """One row per match of ``pattern`` in ``_text``: ``start, end, value, left, right``; positions in code points."""
-    parts = df.where(F.col("_text").rlike(pattern)).select(
-        *keep, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)).alias("values"),
-        F.split("_text", pattern, -1).alias("gaps"))
-    parts = parts.withColumn("lengths", F.zip_with("gaps", "values", lambda g, v: F.coalesce(
-        F.length(g) + F.length(v), F.lit(0))))
-    parts = parts.withColumn("before", _running(F.col("lengths")))
-    found = F.transform("values", lambda v, i: F.struct(
-        (F.get("before", i) + F.length(F.get("gaps", i))).alias("start"), v.alias("value"),
-        F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("l"),
-        F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)).alias("r")))
-    rows = parts.select(*keep, F.explode(found).alias("m")).select(*keep, "m.*")
+    values = F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))
+
+    def place(parts: Column) -> Column:
+        values, gaps = parts["values"], parts["gaps"]
+        n = F.size(values)
+        lengths = F.zip_with(F.slice(gaps, F.lit(1), n), values, lambda g, v: F.length(g) + F.length(v))
+        before = let(lengths, _running)
+        rows = F.arrays_zip(values, F.slice(gaps, F.lit(1), n), F.slice(gaps, F.lit(2), n), before)
+        return F.transform(rows, lambda r: F.struct(
+            (r["3"] + F.length(r["1"])).alias("start"), r["values"].alias("value"),
+            F.right(r["1"], F.lit(CONTEXT_CHARS)).alias("l"), F.left(r["2"], F.lit(CONTEXT_CHARS)).alias("r")))
+
+    parts = F.struct(values.alias("values"), F.split("_text", pattern, -1).alias("gaps"))
+    rows = (df.where(F.col("_text").rlike(pattern)).select(*keep, F.explode(let(parts, place)).alias("m"))
+            .select(*keep, "m.*"))
     return rows.select(*keep, "start", (F.col("start") + F.length("value")).alias("end"), "value",
                        F.lower(F.regexp_extract("l", r"(\S+)\s*$", 1)).alias("left"),
                        F.lower(F.regexp_extract("r", r"^\s*(\S+)", 1)).alias("right"))

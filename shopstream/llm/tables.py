@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.session import new_run_dir
@@ -46,3 +48,12 @@ def join_key(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     on = left["_id"].eqNullSafe(right["_rid"]) & (left["_th"] == right["_rth"])
     joined = left.join(right, on, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop("_rid", "_rth")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row.
+
+    A column used inside a lambda function may be computed again for every
+    element; the parameter of a lambda function never is.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))

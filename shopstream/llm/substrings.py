@@ -2,9 +2,10 @@
 
 Words are hashed, and every window of ``min_words`` words selects its smallest
 run of ``SEED_WORDS`` words as anchor. Anchors that occur in several documents
-are seeds. Around each seed the match is extended both ways: all windows that
-contain it are compared through their hashes with the earliest document that
-has the same words. Neighbouring matches merge into maximal repeats.
+are seeds. Around each seed the match is extended both ways over its stretch:
+the neighbouring windows that selected it. Stretches are compared as a whole
+first, so that copies cost one row per stretch; single windows are compared
+once for each distinct stretch. Neighbouring matches merge into maximal repeats.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of each ``n`` consecutive word hashes."""
+    """A 64-bit hash of each ``n`` consecutive hashes; along the first axis if there are two."""
     size = len(hashes) - n + 1
-    out = np.zeros(size, np.uint64)
+    out = np.zeros((size, *hashes.shape[1:]), np.uint64)
     for j in range(n):
         out = (out ^ (out >> np.uint64(29))) * ODD + hashes[j:j + size]
     return out ^ (out >> np.uint64(32))
@@ -37,16 +38,21 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def anchors(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors that the windows of a text select."""
-    if len(words) < min_words:
+def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of a text, from its word hashes: where the selected anchor is, and its hash."""
+    if len(hashes) < min_words:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    seeds = _runs(_word_hashes(words), min(SEED_WORDS, min_words))
+    seeds = _runs(hashes, min(SEED_WORDS, min_words))
     view = sliding_window_view(seeds, min_words - min(SEED_WORDS, min_words) + 1)
-    at = np.unique(view.argmin(axis=1) + np.arange(len(view)))
+    at = view.argmin(axis=1) + np.arange(len(view))
     return at, seeds[at]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
+
+
 def _spread(starts: np.ndarray, n: int, size: int) -> np.ndarray:
     """Mask of ``size`` positions inside the runs of ``n`` that begin at ``starts``."""
     edges = np.zeros(size + 1, np.int64)
@@ -60,10 +66,11 @@ def _anchor_rows(min_words: int):
         for batch in batches:
             ids, found, places = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                at, seeds = anchors((text or b"").split(), min_words)
-                ids.append(np.full(len(at), doc, np.int64))
-                found.append(seeds)
-                places.append(at)
+                at, seeds = anchors(_word_hashes((text or b"").split()), min_words)
+                first = _changes(at)
+                ids.append(np.full(len(first), doc, np.int64))
+                found.append(seeds[first])
+                places.append(at[first])
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids)),
@@ -71,24 +78,35 @@ def _anchor_rows(min_words: int):
     return run
 
 
-def _window_rows(min_words: int):
-    """Hashes of all windows around a document's seeds."""
+def _stretch_rows(min_words: int):
+    """The stretches of a document's seeds: a hash of all their words, and one of each window."""
     def run(batches):
-        reach = min_words - min(SEED_WORDS, min_words)
         for batch in batches:
-            ids, found, places = [], [], []
-            for doc, text, at in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or b"").split()
-                first = np.maximum(np.array(at) - reach, 0)
-                mask = _spread(first, reach + 1, len(words))[:len(words) - min_words + 1]
-                starts = np.flatnonzero(mask)
-                ids.append(np.full(len(starts), doc, np.int64))
-                found.append(_runs(_word_hashes(words), min_words)[starts])
-                places.append(starts)
+            ids, found, places, sizes, windows = [], [], [], [], []
+            for doc, text, seeds in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = _word_hashes((text or b"").split())
+                at, _ = anchors(hashes, min_words)
+                if not len(at):
+                    continue
+                each, first = _runs(hashes, min_words), _changes(at)
+                size = np.diff(np.append(first, len(at)))
+                seeded = np.isin(at[first], seeds)
+                windows.append(each[np.repeat(seeded, size)])
+                first, size = first[seeded], size[seeded]
+                # the first and the last window overlap, so together they hold all words
+                ends = np.stack([each[first], each[first + size - 1], size.astype(np.uint64)])
+                ids.append(np.full(len(first), doc, np.int64))
+                found.append(_runs(ends, len(ends))[0])
+                places.append(first)
+                sizes.append(size)
             if ids:
+                n = np.concatenate(sizes)
+                edges = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids)),
-                     pa.array(np.concatenate(places).astype(np.int32))], ["window", "doc", "at"])
+                     pa.array(np.concatenate(places).astype(np.int32)), pa.array(n.astype(np.int32)),
+                     pa.ListArray.from_arrays(edges, pa.array(np.concatenate(windows).view(np.int64)))],
+                    ["stretch", "doc", "at", "n", "windows"])
     return run
 
 
@@ -127,12 +145,30 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, id_col: str = "
     named = corpus.where("_id is not null")
     seen = stored(named.mapInArrow(_anchor_rows(min_words), "seed bigint, doc bigint, at int"), "passage-anchors")
     shared = seen.groupBy("seed").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("seed")
-    seeds = seen.join(shared, "seed", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("at"))
+    seeds = stored(seen.join(shared, "seed", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("at")),
+                   "passage-seeds")
     around = named.join(seeds, F.col("_id") == F.col("doc")).select("_id", "t", "at")
-    windows = stored(around.mapInArrow(_window_rows(min_words), "window bigint, doc bigint, at int"),
-                     "passage-windows")
-    first = (windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-             .where("first < last").select("window", "first"))
-    gone = windows.join(first, "window").where("doc > first").groupBy("doc").agg(F.collect_set("at").alias("gone"))
+    stretches = stored(around.mapInArrow(_stretch_rows(min_words),
+                                         "stretch bigint, doc bigint, at int, n int, windows array<bigint>"),
+                       "passage-stretches")
+    distinct = stored(stretches.groupBy("stretch").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("windows").alias("windows")),
+        "passage-distinct")
+
+    # In later documents than its first one a stretch goes as a whole. In its first
+    # document those of its windows go that an earlier document has in another stretch.
+    windows = distinct.select("stretch", "first", F.posexplode("windows").alias("k", "window"))
+    earliest = (windows.groupBy("window").agg(F.min("first").alias("a"), F.max("first").alias("b"))
+                .where("a < b").select("window", "a"))
+    partly = (windows.join(earliest, "window").where("first > a")
+              .groupBy("stretch").agg(F.collect_set("k").alias("ks")))
+    repeated = (distinct.select("stretch", "first", "last").join(partly, "stretch", "left")
+                .where("first < last or ks is not null").select("stretch", "first", "ks"))
+    offsets = F.when(F.col("doc") > F.col("first"), F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.col("ks"))
+    gone = (stretches.select("stretch", "doc", "at", "n").join(repeated, "stretch")
+            .select("doc", "at", offsets.alias("ks")).where("ks is not null")
+            .select("doc", F.transform("ks", lambda k: F.col("at") + k).alias("starts"))
+            .groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("gone")))
+    gone = stored(gone, "passage-repeats")
     rows = corpus.join(gone, F.col("_id") == F.col("doc"), "left").select("_id", "t", "gone")
     return rows.mapInArrow(_clean(min_words), "_id bigint, n_words bigint, n_removed bigint, text string, sha256 string")

@@ -19,16 +19,19 @@ def raw_clicks(spark: SparkSession, base: str) -> DataFrame:
     return raw.select("seq", "user_id", "ad_id", "province", "city", ts_from_seconds("event_time").alias("ts"))
 
 
-def ingest_ad_clicks_table(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_ad_clicks(read_table(spark, base, "ad_click_log"))
+def ingest_ad_clicks_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Typed rows with a ``valid`` flag, written to a curated and a quarantine table."""
+    return sinks.published_ingest(ingest_ad_clicks(read_table(spark, base, "ad_click_log")), ~sinks.col("valid"), "ingest_ad_clicks_table", target)
 
 
-def capped_ad_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return clicks.cap_clicks(raw_clicks(spark, base))
+def capped_ad_clicks(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Clicks that pass the daily cap, written to a curated table."""
+    return sinks.published(clicks.cap_clicks(raw_clicks(spark, base)), "capped_ad_clicks", target)
 
 
-def click_blacklist(spark: SparkSession, base: str) -> DataFrame:
-    return clicks.click_blacklist(raw_clicks(spark, base))
+def click_blacklist(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One warning per capped user, ad and day, written to a blacklist table."""
+    return sinks.published(clicks.click_blacklist(raw_clicks(spark, base)), "click_blacklist", target)
 
 
 def ad_geo_statistics(spark: SparkSession, base: str) -> DataFrame:

@@ -19,9 +19,9 @@ def views(spark: SparkSession, base: str) -> DataFrame:
     return traffic.page_view_rows(behavior(spark, base))
 
 
-def ingest_behavior_table(spark: SparkSession, base: str) -> DataFrame:
-    """Typed clickstream with a ``valid`` flag, one row per input row."""
-    return behavior(spark, base)
+def ingest_behavior_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Typed rows with a ``valid`` flag, written to a curated and a quarantine table."""
+    return sinks.published_ingest(behavior(spark, base), ~sinks.col("valid"), "ingest_behavior_table", target)
 
 
 def item_view_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -44,12 +44,14 @@ def hot_items_by_category(spark: SparkSession, base: str) -> DataFrame:
     return traffic.hot_items_by_category(views(spark, base), n=3)
 
 
-def hourly_page_views(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.page_views(views(spark, base))
+def hourly_page_views(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Page views per hour, written to a results table."""
+    return sinks.published(traffic.page_views(views(spark, base)), "hourly_page_views", target)
 
 
-def hourly_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.unique_visitors(views(spark, base))
+def hourly_unique_visitors(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Distinct visitors per hour, written to a results table."""
+    return sinks.published(traffic.unique_visitors(views(spark, base)), "hourly_unique_visitors", target)
 
 
 def hourly_unique_visitors_bitmap(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.functions.timecols import ts_from_millis
 from shopstream.operators import marketing
+from shopstream.sources import sinks
 from shopstream.sources.tables import read_table
 
 
@@ -14,9 +15,11 @@ def marketing_rows(spark: SparkSession, base: str) -> DataFrame:
     return raw.select("user_id", "behavior", "channel", ts_from_millis("event_ms").alias("ts"))
 
 
-def marketing_by_channel(spark: SparkSession, base: str) -> DataFrame:
-    return marketing.marketing_by_channel(marketing_rows(spark, base))
+def marketing_by_channel(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Windowed counts per channel and behavior, written to a results table."""
+    return sinks.published(marketing.marketing_by_channel(marketing_rows(spark, base)), "marketing_by_channel", target)
 
 
-def marketing_total(spark: SparkSession, base: str) -> DataFrame:
-    return marketing.marketing_total(marketing_rows(spark, base))
+def marketing_total(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Windowed counts across channels, written to a results table."""
+    return sinks.published(marketing.marketing_total(marketing_rows(spark, base)), "marketing_total", target)

@@ -21,16 +21,19 @@ def receipt_rows(spark: SparkSession, base: str) -> DataFrame:
     return ingest_receipts(read_table(spark, base, "receipt_log"))
 
 
-def ingest_orders_table(spark: SparkSession, base: str) -> DataFrame:
-    return order_rows(spark, base)
+def ingest_orders_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Typed rows with a ``valid`` flag, written to a curated and a quarantine table."""
+    return sinks.published_ingest(order_rows(spark, base), ~sinks.col("valid"), "ingest_orders_table", target)
 
 
-def ingest_receipts_table(spark: SparkSession, base: str) -> DataFrame:
-    return receipt_rows(spark, base)
+def ingest_receipts_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Typed rows with a ``valid`` flag, written to a curated and a quarantine table."""
+    return sinks.published_ingest(receipt_rows(spark, base), ~sinks.col("valid"), "ingest_receipts_table", target)
 
 
-def order_pay_pattern(spark: SparkSession, base: str) -> DataFrame:
-    return orders.order_pay_pattern(order_rows(spark, base))
+def order_pay_pattern(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Paid creates and timeouts, written to separate outputs."""
+    return sinks.published(orders.order_pay_pattern(order_rows(spark, base)), "order_pay_pattern", target, by="status")
 
 
 def order_status(spark: SparkSession, base: str) -> DataFrame:
@@ -56,8 +59,9 @@ def order_payment_outcome(spark: SparkSession, base: str) -> DataFrame:
     return payments.payment_outcome(o, receipt_rows(spark, base), orders.order_status(o))
 
 
-def match_payments(spark: SparkSession, base: str) -> DataFrame:
-    return payments.match_payments(order_rows(spark, base), receipt_rows(spark, base))
+def match_payments(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Pairs of payments and receipts, written to a results table."""
+    return sinks.published(payments.match_payments(order_rows(spark, base), receipt_rows(spark, base)), "match_payments", target)
 
 
 def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:

@@ -11,13 +11,19 @@ from shopstream.sources.ingest import parse_sub_orders
 from shopstream.sources.tables import read_table
 
 
-def ingest_sub_orders(spark: SparkSession, base: str) -> DataFrame:
+def parsed_sub_orders(spark: SparkSession, base: str) -> DataFrame:
     """Typed sub-orders, one row per message, failed payloads kept in ``rejected``."""
     return parse_sub_orders(read_table(spark, base, "sub_order_msgs").drop("msg_time"))
 
 
+def ingest_sub_orders(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Parsed messages, written to a curated table, and failed payloads to a quarantine table."""
+    return sinks.published_ingest(parsed_sub_orders(spark, base), sinks.col("rejected").isNotNull(),
+                                  "ingest_sub_orders", target)
+
+
 def accepted(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_sub_orders(spark, base).where(F.col("rejected").isNull())
+    return parsed_sub_orders(spark, base).where(F.col("rejected").isNull())
 
 
 def site_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +40,7 @@ def city_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
 
 def run_site_daily_gmv(spark: SparkSession, base: str, out: str) -> None:
     """Rejected payloads to ``out/rejected``, daily site totals to ``out/totals``."""
-    parsed = ingest_sub_orders(spark, base)
+    parsed = parsed_sub_orders(spark, base)
     sinks.write_results(parsed.where(F.col("rejected").isNotNull()).select("msg_offset", "rejected"),
                         f"{out}/rejected")
     sinks.write_results(gmv.site_daily_gmv(parsed.where(F.col("rejected").isNull())), f"{out}/totals")

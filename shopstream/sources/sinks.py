@@ -1,6 +1,7 @@
 """Result sinks.
 
 * :func:`write_results` -- a results table (Parquet folder), replaced on rewrite.
+* :func:`published`, :func:`published_ingest` -- write a job's tables and return their rows.
 * :func:`write_by_status` -- main and side outputs as one folder partitioned
   by a label column, written in one pass; rewriting replaces, never appends.
 * :func:`write_curated_and_quarantine` -- good rows and bad rows of an ingest
@@ -42,6 +43,27 @@ def write_results(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def published(df: DataFrame, name: str, target: str | None = None, by: str | None = None) -> DataFrame:
+    """Write ``df`` as results table ``target`` and return the table's rows.
+
+    Without ``target`` the table gets a new folder under the shared one. With
+    ``by`` each value of that column is an output of its own, ``target/<by>=<value>/``.
+    Writing again replaces what is there. The result may be empty.
+    """
+    spark = df.sparkSession
+    target = target or new_table_dir(spark, name)
+    write_results(df, target, partition_by=[by] if by else None)
+    return spark.read.schema(df.schema).option("basePath", target).parquet(target).select(*df.columns)
+
+
+def published_ingest(df: DataFrame, bad: Column, name: str, target: str | None = None) -> DataFrame:
+    """Write an ingest job's rows to ``target/route=curated`` and ``target/route=quarantine``; return both."""
+    spark = df.sparkSession
+    target = target or new_table_dir(spark, name)
+    write_curated_and_quarantine(df, target, bad)
+    return spark.read.schema(df.schema).option("basePath", target).parquet(target).select(*df.columns)
+
+
 def write_by_status(df: DataFrame, path: str, by: str = "status") -> None:
     """One output per value of ``by`` (``path/<by>=<value>/``); replaces earlier content."""
     df.write.mode("overwrite").partitionBy(by).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import traffic
 from shopstream.sources import sinks
-from shopstream.sources.ingest import ingest_behavior
+from shopstream.sources.ingest import ingest_behavior, parse_behavior_lines
 from shopstream.sources.tables import read_table
 
 
@@ -24,6 +24,13 @@ def ingest_behavior_table(spark: SparkSession, base: str, target: str | None = N
     return sinks.published_ingest(behavior(spark, base), ~sinks.col("valid"), "ingest_behavior_table", target)
 
 
+def ingest_behavior_lines(spark: SparkSession, files: str, target: str | None = None,
+                          fail_fast: bool = False) -> DataFrame:
+    """Clickstream from text files: parsed rows to a curated table, malformed lines to a quarantine table."""
+    parsed = parse_behavior_lines(spark.read.text(files), fail_fast)
+    return sinks.published_ingest(parsed, sinks.col("rejected").isNotNull(), "ingest_behavior_lines", target)
+
+
 def item_view_counts(spark: SparkSession, base: str) -> DataFrame:
     """Page views per item, 1-hour windows sliding by 5 minutes."""
     return traffic.item_view_counts(views(spark, base))

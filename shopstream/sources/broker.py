@@ -25,18 +25,20 @@ def _connector_missing(err: Exception) -> bool:
     return "kafka" in text.lower() and ("DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source" in text)
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str | None = None,
                stream: bool = True) -> DataFrame:
     """Subscribe to ``topic``; returns ``msg_partition, msg_offset, msg_time, payload``.
 
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` or Spark's JSON form
-    ``{"topic": {"0": 42, ...}}`` for chosen offsets per partition.
+    ``{"topic": {"0": 42, ...}}`` for chosen offsets per partition. By default a
+    stream starts at the latest and a batch read, which cannot, at the earliest.
     """
+    starting_offsets = starting_offsets or ("latest" if stream else "earliest")
     reader = spark.readStream if stream else spark.read
     try:
         raw = (reader.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", servers)
                .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    except (AnalysisException, Exception) as err:
+    except AnalysisException as err:
         if _connector_missing(err):
             raise BrokerUnavailable("the spark-sql-kafka connector is not on the classpath") from err
         raise

@@ -37,6 +37,29 @@ def ingest_behavior(raw: DataFrame) -> DataFrame:
         _all_present("user_id", "item_id", "category_id", "behavior", "event_time").alias("valid"))
 
 
+MAX_EPOCH_SECONDS = 9_223_372_036_854  # what a timestamp of microseconds can hold
+
+
+def parse_behavior_lines(lines: DataFrame, fail_fast: bool = False) -> DataFrame:
+    """Comma-separated clickstream lines (column ``value``): ``user_id, item_id, category_id, behavior, ts, rejected``.
+
+    A line needs whole numbers that fit their columns in fields 0, 1, 2 and 4;
+    fields past those are ignored. Other lines are kept in ``rejected``, or end
+    the job with ``fail_fast``.
+    """
+    field = lambda i: trim_blanks(F.get(F.split("value", ",", -1), F.lit(i)))
+    number = lambda i, kind: F.when(field(i).rlike("^[+-]?[0-9]+$"), field(i).try_cast(kind))
+    rows = lines.select("value", number(0, "bigint").alias("user_id"), number(1, "bigint").alias("item_id"),
+                        number(2, "int").alias("category_id"), field(3).alias("behavior"),
+                        number(4, "bigint").alias("seconds"))
+    in_time = F.col("seconds").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    good = F.coalesce(_all_present("user_id", "item_id", "category_id") & in_time, F.lit(False))
+    bad_line = F.raise_error(F.concat(F.lit("malformed line: "), "value")).cast("string") if fail_fast else F.col("value")
+    parsed = [F.when(good, F.col(c)).alias(c) for c in ("user_id", "item_id", "category_id", "behavior")]
+    return rows.select(*parsed, ts_from_seconds(F.when(good, F.col("seconds"))).alias("ts"),
+                       F.when(~good, bad_line).alias("rejected"))
+
+
 def ingest_ad_clicks(raw: DataFrame) -> DataFrame:
     """Ad clicks: ``seq, user_id, ad_id, province, city, ts, valid`` (names trimmed)."""
     return raw.select(

@@ -27,8 +27,8 @@ def tokenizer_file() -> str:
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without runs of three or more lines that an earlier place already has."""
-    found = lines.drop_repeated_runs(read(spark, folder, "documents"), min_lines=3)
+    """Documents without runs of three lines or 50 words, or whole short texts, that an earlier place already has."""
+    found = lines.drop_repeated_runs(read(spark, folder, "documents"), min_lines=3, min_words=50)
     return found.select(F.col("_id").alias("doc_id"), "n_lines", "n_removed", "text")
 
 

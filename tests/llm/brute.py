@@ -77,16 +77,19 @@ def passages(docs: dict[int, str | None], n: int) -> dict:
     return found
 
 
-def line_runs(docs: dict[int, str | None], n: int) -> dict:
+def line_runs(docs: dict[int, str | None], n: int, n_words: int) -> dict:
     """``(n_lines, n_removed, rest)`` of each document."""
     first: dict[tuple, tuple] = {}
     cut = {d: docs[d].split("\n") if docs[d] is not None else [] for d in sorted(docs)}
+    windows = lambda lines: [(i, tuple(lines[i:i + m])) for m in range(1, n + 1) for i in range(len(lines) - m + 1)]
     for doc, lines in cut.items():
-        for i in range(len(lines) - n + 1):
-            first.setdefault(tuple(lines[i:i + n]), (doc, i))
+        for i, run in windows(lines):
+            first.setdefault(run, (doc, i))
     found = {}
     for doc, lines in cut.items():
-        gone = {i + j for i in range(len(lines) - n + 1) if first[tuple(lines[i:i + n])] != (doc, i) for j in range(n)}
+        gone = {i + j for i, run in windows(lines) if first[run] != (doc, i)
+                and (len(run) in (n, len(lines)) or len(SPACED.findall("\n".join(run))) >= n_words)
+                for j in range(len(run))}
         rest = None if docs[doc] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         found[doc] = (len(lines), len(gone), rest)
     return found

@@ -99,12 +99,19 @@ def test_repeated_passages(docs, odd, empty):
 
 def test_repeated_line_runs(docs, odd, empty):
     found = by_id(lines.drop_repeated_runs(docs), "n_lines", "n_removed", "text")
-    assert found == brute.line_runs(DOCS, 3)
+    assert found == brute.line_runs(DOCS, 3, 50)
     assert found[64][1] >= 3
     assert lines.drop_repeated_runs(odd).count() == 6
     assert lines.drop_repeated_runs(empty).count() == 0
 
 
+def test_repeated_runs_of_few_lines(spark):
+    long = "many words " * 25
+    texts = ["a\nb\nc\nd", "one line", "one line", "b\nc", "x\nb\nc\ny", f"{long}\ne", f"f\n{long}\ng", "c\nb"]
+    found = by_id(lines.drop_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")), "text")
+    assert [found[i][0] for i in range(8)] == [*texts[:2], "", "", texts[4], texts[5], "f\ng", texts[7]]
+
+
 def test_source_mix(docs, odd, empty):
     rows = [r.asDict() for r in mixing.mix(docs, F.col("rank") + 1, 1.5, 2.0).collect()]
     again = {r["_id"]: r["repeats"] for r in mixing.mix(docs.repartition(7), F.col("rank") + 1, 1.5, 2.0).collect()}

@@ -5,6 +5,7 @@ query visits leaves best bin first: a priority queue holds the open branches,
 ordered by the inner product of the query and the branch's centre. How many
 leaves a query visits is calibrated: some queries are answered by brute force,
 and the visits widen until the leaves hold the wanted share of true neighbours.
+A query whose leaves hold too few vectors for a whole answer visits more.
 """
 
 from __future__ import annotations
@@ -193,7 +194,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
         for batch in batches:
             out = []
             for query, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for leaf in shared.value.leaves(np.frombuffer(v, "<f8"))[:visits]:
+                held = 0
+                for n, leaf in enumerate(shared.value.leaves(np.frombuffer(v, "<f8"))):
+                    if n >= visits and held > k:  # one of them may be the query itself
+                        break
+                    held += sizes.get(leaf, 0)
                     out += [(query, v, leaf, m, query % query_chunks) for m in range(member_chunks.get(leaf, 0))]
             cols = list(zip(*out)) or [[]] * 5
             kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32())

@@ -48,3 +48,12 @@ def test_nearest(spark, n, copies):
         hits += len({i for _, i, _ in got} & set(best))
         total += len(best)
     assert hits >= 0.9 * total and set(found) <= set(range(0, n, 20))
+
+
+def test_small_leaves_give_whole_answers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 8)
+    rng = np.random.default_rng(1)
+    vectors = np.repeat(np.eye(40), 10, axis=0) + rng.normal(scale=1e-3, size=(400, 40))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("id") % 20 == 0, k=20, recall=0.1).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: 20 for i in range(0, 400, 20)}

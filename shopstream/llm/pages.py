@@ -25,37 +25,81 @@ BLOCKS = set("address article blockquote body caption center dd details div dl d
              "h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 REGIONS = set("article body div html main section td".split())
 MAIN = {"article", "main"}
-# Words of a class, id or role that mark menus, notices, adverts and reader comments.
+# Names in a class, id or role that mark menus, notices, adverts and reader comments.
 MARKS = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
             "commentlist complementary contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal "
             "navbar navigation nav newsletter notice notification pager pagination popup promo promoted promotion "
             "related replies respond search share sharing sidebar social sponsor sponsored subscribe subscription "
             "toolbar widget".split())
+COMMENTS = set("comment comments commentlist disqus replies respond".split())
+# Words that may join a mark in one name, as in "site-footer"; "has-sidebar" marks nothing.
+PARTS = set("area bar block body bottom box button buttons container form global inner item items left link links list "
+            "main page post posts primary right secondary section site slot text title top unit".split())
 WORDS = re.compile(r"[a-z]+")
 KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 KERNEL /= KERNEL.sum()
 
 
+@dataclass
+class _Mark:
+    """An element that is marked as no main text; it is kept after all if an article turns up in it."""
+
+    outer: _Mark | None
+    comments: bool
+    kept: bool = False
+
+
 @dataclass
 class _Line:
     region: int
     main: bool
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, _Mark | None]] = field(default_factory=list)
     tags: int = 1
 
+    def text(self) -> str:
+        return " ".join("".join(part for part, mark in self.parts if mark is None or mark.kept).split())
+
+
+def _marks(attrs) -> set[str]:
+    """The marks among the whole names in an element's class, id and role."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+    words = [set(WORDS.findall(name)) for name in names]
+    return set().union(*[w & MARKS for w in words if w <= MARKS | PARTS])
+
 
 class _Reader(HTMLParser):
     """Collects the lines of a page outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, region, in the main element
+        # tag, skipped, region, innermost main element around, innermost marked element around
+        self.open: list[tuple[str, bool, int, str, _Mark | None]] = []
         self.lines: list[_Line] = []
         self.regions = 0
         self.fresh = True
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+    def _state(self) -> tuple[bool, int, str, _Mark | None]:
+        return self.open[-1][1:] if self.open else (False, 0, "", None)
+
+    def _mark(self, tag: str, attrs, main: str, mark: _Mark | None) -> _Mark | None:
+        """The innermost marked element around the content of a new element.
+
+        An article, and what is around it, counts whatever its marks are. Only
+        reader comments and articles inside another article may be left out.
+        """
+        marks = _marks(attrs) if tag not in ("html", "body", "main") else set()
+        if tag == "article" and main != "article":
+            marks &= COMMENTS
+        if marks:
+            return _Mark(mark, not COMMENTS.isdisjoint(marks))
+        around, outer = [], mark
+        while outer and not outer.kept:
+            around.append(outer)
+            outer = outer.outer
+        if tag == "main" or tag == "article" and main != "article" and not any(m.comments for m in around):
+            for m in around:
+                m.kept = True
+        return mark
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -64,18 +108,18 @@ class _Reader(HTMLParser):
         elif self.lines:
             self.lines[-1].tags += 1
         if tag == "br" and not self.fresh:
-            self.lines[-1].parts.append(" ")
+            self.lines[-1].parts.append((" ", None))
         if tag in VOID:
             return
-        skipped, region, main = self._state()
-        marks = WORDS.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        skipped = (skipped or tag in SKIPPED or tag == "header" and not main
-                   or tag not in ("html", "body") and not MARKS.isdisjoint(marks))
+        skipped, region, main, mark = self._state()
+        skipped = skipped or tag in SKIPPED or tag == "header" and not main
+        if not skipped:
+            mark = self._mark(tag, attrs, main, mark)
         if tag in REGIONS:
             self.regions += 1
             # blocks inside the main element belong to one region
             region = region if main else self.regions
-        self.open.append((tag, skipped, region, main or tag in MAIN))
+        self.open.append((tag, skipped, region, tag if tag in MAIN else main, mark))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -97,15 +141,15 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        skipped, region, main = self._state()
+        skipped, region, main, mark = self._state()
         if skipped:
             return
         if self.fresh:
             if not data.strip():
                 return
-            self.lines.append(_Line(region, main))
+            self.lines.append(_Line(region, bool(main)))
             self.fresh = False
-        self.lines[-1].parts.append(data)
+        self.lines[-1].parts.append((data, mark))
 
 
 def main_text(html: str | None) -> str:
@@ -119,7 +163,7 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.parts).split()))]
+    lines = [(line, text) for line in reader.lines if (text := line.text())]
     if any(line.main for line, _ in lines):
         lines = [x for x in lines if x[0].main]
     if not lines:

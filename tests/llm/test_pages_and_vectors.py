@@ -24,6 +24,20 @@ def test_main_text(spark):
     assert {r["_id"]: r["text"] for r in found} == {**dict(enumerate(PAGES.values())), None: ""}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content has-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<article class='post category-social'><p>Text</p></article>", "Text"),
+    ("<article class='post social'><p>Text</p><div class='share-buttons'>Send</div></article>", "Text"),
+    ("<main><div class='layout sidebar'><h1>Head</h1><article><p>Text</p></article></div></main>", "Head\nText"),
+    ("<main><article><p>Text</p></article><div class='comments-area'><article><p>I disagree</p></article></div></main>",
+     "Text"),
+    ("<article><p>Text <span class='ad'>Buy</span> goes on</p><div class='related'><article>More</article></div></article>",
+     "Text goes on"),
+])
+def test_marks_never_hide_an_article(html, text):
+    assert pages.main_text(html) == text
+
+
 @pytest.mark.parametrize("n, copies", [(900, 0), (900, 300), (7, 0), (1, 0), (0, 0)])
 def test_nearest(spark, n, copies):
     rng = np.random.default_rng(n + copies)

@@ -2,8 +2,9 @@
 
 The standard library's streaming parser turns a page into lines of text, one
 per block element. Each line has a ratio of its characters to its tags. The
-ratios are smoothed with a Gaussian, clustered by a threshold, and the
-regions of the page that reach the upper cluster are its content.
+ratios are smoothed with a Gaussian and clustered by a threshold. The regions
+of the page that reach the upper cluster are its content, together with their
+neighbours in the same container, unless those are mostly links.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ COMMENTS = set("comment comments commentlist disqus replies respond".split())
 PARTS = set("area bar block body bottom box button buttons container form global inner item items left link links list "
             "main page post posts primary right secondary section site slot text title top unit".split())
 WORDS = re.compile(r"[a-z]+")
+LINK_DEPTH = 4  # elements between a link and its text, at most
 KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 KERNEL /= KERNEL.sum()
 
@@ -55,6 +57,7 @@ class _Line:
     main: bool
     parts: list[tuple[str, _Mark | None]] = field(default_factory=list)
     tags: int = 1
+    linked: int = 0  # characters in links
 
     def text(self) -> str:
         return " ".join("".join(part for part, mark in self.parts if mark is None or mark.kept).split())
@@ -75,7 +78,7 @@ class _Reader(HTMLParser):
         # tag, skipped, region, innermost main element around, innermost marked element around
         self.open: list[tuple[str, bool, int, str, _Mark | None]] = []
         self.lines: list[_Line] = []
-        self.regions = 0
+        self.around = [0]  # the region around each region; 0 is the page
         self.fresh = True
 
     def _state(self) -> tuple[bool, int, str, _Mark | None]:
@@ -116,9 +119,10 @@ class _Reader(HTMLParser):
         if not skipped:
             mark = self._mark(tag, attrs, main, mark)
         if tag in REGIONS:
-            self.regions += 1
             # blocks inside the main element belong to one region
-            region = region if main else self.regions
+            if not main:
+                self.around.append(region)
+                region = len(self.around) - 1
         self.open.append((tag, skipped, region, tag if tag in MAIN else main, mark))
 
     def handle_startendtag(self, tag, attrs):
@@ -150,6 +154,29 @@ class _Reader(HTMLParser):
             self.lines.append(_Line(region, bool(main)))
             self.fresh = False
         self.lines[-1].parts.append((data, mark))
+        if any(tag == "a" for tag, *_ in self.open[-LINK_DEPTH:]) and (mark is None or mark.kept):
+            self.lines[-1].linked += len(data.strip())
+
+
+def _with_neighbours(content: set[int], lines: list[tuple[_Line, str]], around: list[int]) -> set[int]:
+    """``content`` and the regions beside it in the smallest container that has text of other regions too."""
+    texts, linked = [0] * len(around), [0] * len(around)
+    for line, text in lines:
+        texts[line.region] += len(text)
+        linked[line.region] += line.linked
+    within = texts.copy()
+    for region in range(len(around) - 1, 0, -1):  # regions come after the one around them
+        within[around[region]] += within[region]
+    containers = set()
+    for region in content:
+        inner = region
+        while region and within[region] == within[inner]:
+            region = around[region]
+        containers.add(region)
+    inside = [0 in containers]
+    for region in range(1, len(around)):
+        inside.append(region in containers or inside[around[region]])
+    return content | {i for i, n in enumerate(texts) if inside[i] and 2 * linked[i] < n}
 
 
 def main_text(html: str | None) -> str:
@@ -157,8 +184,8 @@ def main_text(html: str | None) -> str:
 
     Inside a block all white space counts as one space. Menus, page headers,
     footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. A region is kept or dropped as a whole, so short
-    paragraphs of an article stay.
+    comments are left out. A region is kept or dropped as a whole, and stays if
+    its neighbours do, so short paragraphs and sections of an article stay.
     """
     reader = _Reader()
     reader.feed(html or "")
@@ -173,6 +200,7 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratios, edge, mode="edge"), KERNEL, mode="valid")
     threshold = min(smooth.std(), smooth.max())
     content = {line.region for (line, _), ratio in zip(lines, smooth) if ratio >= threshold}
+    content = _with_neighbours(content, lines, reader.around)
     return "\n".join(text for line, text in lines if line.region in content)
 
 

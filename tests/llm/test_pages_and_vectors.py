@@ -38,6 +38,14 @@ def test_marks_never_hide_an_article(html, text):
     assert pages.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", ["{}", "<body>{}</body>", "<body><div><a>Home</a> <a>News</a></div><div>{}</div></body>"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_short_sections_stay_with_long_ones(page, tag):
+    sections = [["x" * n for n in sizes] for sizes in ((800, 700, 900), (40, 30, 50, 45, 35))]
+    html = "".join(f"<{tag}>" + "".join(f"<p>{t}</p>" for t in s) + f"</{tag}>" for s in sections)
+    assert pages.main_text(page.format(html)) == "\n".join(t for s in sections for t in s)
+
+
 @pytest.mark.parametrize("n, copies", [(900, 0), (900, 300), (7, 0), (1, 0), (0, 0)])
 def test_nearest(spark, n, copies):
     rng = np.random.default_rng(n + copies)

@@ -2,9 +2,9 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These seeds vote for lexical patterns: the word to the left or to the right
-of an entity. Pattern and instance scores are refined over a few rounds on
-the pattern-instance graph, and identifiers that the fixed patterns miss are
-added where patterns of high confidence point at them.
+of an entity. Pattern and instance scores are refined on the pattern-instance
+graph until nothing new is found, and identifiers that the fixed patterns miss
+are added where patterns of high confidence point at them.
 """
 
 from __future__ import annotations
@@ -31,12 +31,16 @@ MARKS = {"email": "@", "phone": "+"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # A word with a digit or an @ in it may be an identifier; brackets, quotes and final stops are left out.
 CANDIDATE = r"(?<![^\s(\[<'\"])(?=[^\s0-9@]*+[0-9@])[^\s()\[\]<>'\",;]+(?<![.:!?])"
+# Neighbouring groups of digits may be one identifier, such as a national phone number.
+GROUPED = r"(?<![^\s\[<'\":=])\(?+[0-9]++(?:[\x20()./-]{1,3}+[0-9]++)++(?![^\s)\]>'\",;.:!?])"
+# A group of this many digits is an identifier by itself, and the numbers beside it are not part of it.
+LONG_GROUP = r"[0-9](?:[./-]*[0-9]){9}"
 # What an identifier of a kind may look like if only its context speaks for it.
 LOOSE = {
     "email": r"^[^@\s]+@[^@\s]+$",
     "ip": r"^(?:[0-9]+(?:\.[0-9]+)+|[0-9A-Fa-f]*:[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*)$",
     "card": r"^(?:[0-9][ -]?){12,19}$",
-    "phone": r"^\+?[0-9](?:[()./-]*[0-9]){5,14}$",
+    "phone": r"^\+?\(?[0-9](?:[\x20()./-]*[0-9]){5,14}$",
 }
 CONTEXT_CHARS = 48
 
@@ -95,39 +99,44 @@ def _valid(kind: str) -> Column:
     return F.lit(True)
 
 
-def _discover(mentions: DataFrame, rounds: int, support: int, confidence: float) -> DataFrame:
-    """Accepted ``(value, found)``: identifiers and their kinds, from a few rounds on the graph.
+def _discover(mentions: DataFrame, support: int, confidence: float) -> DataFrame:
+    """Accepted ``(value, k)``: identifiers and their kinds, from rounds on the graph until one adds nothing.
 
     A pattern's confidence for a kind is the share of its distinct instances
     that belong to it; patterns need ``support`` such instances. An instance
-    takes the kind of its best pattern if that reaches ``confidence``.
+    takes the kind of its best pattern if that reaches ``confidence``. Pieces of
+    grouped digits count as one instance with their ``whole``.
     """
     side = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("word")) for s in ("left", "right")]))
-    edges = mentions.select("value", "kind", side.alias("p")).select("value", "kind", "p.*").where("word != ''")
+    edges = mentions.select("value", "whole", "kind", side.alias("p")).select("value", "whole", "kind", "p.*").where("word != ''")
     edges = stored(edges.distinct(), "pii-graph")
     loose = reduce(lambda rest, k: F.when(F.col("k") == k, F.col("value").rlike(LOOSE[k])).otherwise(rest),
                    KINDS, F.lit(False))
     known = edges.where("kind is not null").select("value", F.col("kind").alias("k")).distinct()
-    for _ in range(rounds):
-        totals = edges.groupBy("side", "word").agg(F.count_distinct("value").alias("n"))
+    totals = stored(edges.groupBy("side", "word").agg(F.count_distinct("whole").alias("n"))
+                    .where(F.col("n") >= support), "pii-totals")
+    while True:
         votes = (edges.join(known, "value").groupBy("side", "word", "k")
-                 .agg(F.count_distinct("value").alias("hits")).where(F.col("hits") >= support))
+                 .agg(F.count_distinct("whole").alias("hits")).where(F.col("hits") >= support))
         patterns = (votes.join(totals, ["side", "word"]).withColumn("score", F.col("hits") / F.col("n"))
                     .where(F.col("score") >= confidence).select("side", "word", "k", "score"))
         new = (edges.where("kind is null").join(patterns, ["side", "word"]).where(loose)
                .groupBy("value").agg(F.max_by("k", F.struct("score", "k")).alias("k")))
-        known = stored(known.unionByName(new).distinct(), "pii-known")
+        new = stored(new.join(known, "value", "left_anti"), "pii-new")
+        if new.isEmpty():
+            break
+        known = stored(known.unionByName(new), "pii-known")
     return known.join(edges.where("kind is not null").select("value").distinct(), "value", "left_anti")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, confidence: float = 0.6,
+def find_personal_data(docs: DataFrame, support: int = 5, confidence: float = 0.6,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``(_id, _th, base, spans)``.
 
     Both are arrays of ``(start, rank, kind, end)`` in ascending order; ``start``
     and ``end`` count code points and ``rank`` is the kind's place in ``KINDS``.
     ``base`` has what the fixed patterns find and ``spans`` adds discovered
-    identifiers, which never overlap those. NULL and empty texts have none.
+    identifiers, which never overlap those or lie inside each other. NULL and empty texts have none.
     """
     corpus, key = keyed(docs, id_col, text_col), ["_id", "_th"]
     some = corpus.where(F.col("_text").rlike("[0-9@]"))
@@ -136,19 +145,28 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, confi
         marked = some.where(F.contains("_text", F.lit(MARKS[kind]))) if kind in MARKS else some
         found.append(_matches(marked, PATTERNS[kind], key).where(_valid(kind)).withColumn("kind", F.lit(kind)))
     found.append(_matches(some, CANDIDATE, key).withColumn("kind", F.lit(None).cast("string")))
+    grouped = _matches(some, GROUPED, key).where(~F.col("value").rlike(LONG_GROUP) & (
+        F.col("value").rlike(LOOSE["phone"]) | F.col("value").rlike(LOOSE["card"])))
+    found.append(grouped.withColumn("kind", F.lit(None).cast("string")))
     mentions = stored(reduce(DataFrame.unionByName, found).distinct(), "pii-mentions")
 
     # Candidates that touch a span of the fixed patterns are part of it, not new.
-    by_start = Window.partitionBy(*key).orderBy("start", "end")
+    by_start = Window.partitionBy(*key).orderBy("start", F.desc("end"))
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     base_end, base_start = (F.when(F.col("kind").isNotNull(), F.col(c)) for c in ("end", "start"))
-    apart = F.coalesce(F.max(base_end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)) <= F.col("start"),
-                       F.lit(True))
+    apart = F.coalesce(F.max(base_end).over(earlier) <= F.col("start"), F.lit(True))
     clear = F.coalesce(F.min(base_start).over(by_start.rowsBetween(1, Window.unboundedFollowing)) >= F.col("end"),
                        F.lit(True))
     mentions = mentions.withColumn("free", apart & clear).where(F.col("free") | F.col("kind").isNotNull())
+    group = F.when(F.col("kind").isNull(), F.struct("end", "start", "value"))
+    widest = F.max(group).over(earlier)
+    mentions = mentions.withColumn("whole", F.when(
+        F.col("kind").isNull() & (widest["end"] >= F.col("end")), widest["value"]).otherwise(F.col("value")))
     mentions = stored(mentions, "pii-instances")
-    accepted = _discover(mentions, rounds, support, confidence)
+    accepted = _discover(mentions, support, confidence)
     more = mentions.where("kind is null").drop("kind").join(accepted, "value").withColumnRenamed("k", "kind")
+    more = (more.withColumn("inside", F.coalesce(F.max("end").over(earlier) >= F.col("end"), F.lit(False)))
+            .where("not inside"))
     base = mentions.where("kind is not null")
     rank = reduce(lambda rest, k: F.when(F.col("kind") == k, KINDS.index(k)).otherwise(rest), KINDS, F.lit(9))
     span = F.struct("start", rank.alias("rank"), "kind", "end")

@@ -157,6 +157,25 @@ def test_context_discovers_identifiers(spark):
     assert all(len(found[i]) == 1 for i in range(10))
 
 
+def test_context_discovers_grouped_digits(spark):
+    # Made-up numbers; none of them belongs to anyone.
+    texts = [f"some words. Telephone: +49 30 12345{i:02d} and more" for i in range(10)]
+    numbers = ["(286) 555-5136", "286 555 5136", "030/9876543"]
+    texts += [f"see Telephone: {n} there" for n in numbers] + ["page 286 555 5137 of it", "Telephone: 030/9876543 12 times"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["_id"]: [texts[r["_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in pii.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(10, 15)] == [[numbers[0]], [numbers[1]], [numbers[2]], [], [numbers[2]]]
+
+
+def test_context_is_followed_to_the_end(spark):
+    # Made-up numbers. Each label is learnt from the numbers that the label before it gives away.
+    labels = ["home", "office", "mobile", "private", "desk"]
+    texts = [f"+49 30 12345{i:02d} home" for i in range(6)]
+    texts += [f"030/{step}0000{i:02d} {label}" for step in range(4) for label in labels[step:step + 2] for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(len(r["spans"]) == 1 for r in pii.find_personal_data(docs, confidence=0.5).collect())
+
+
 def test_languages(spark, empty):
     rng = random.Random(1)
     parts = {"aa": "ta ki lo mu", "bb": "schr ung ein äch", "cc": "ción ado qué lla"}

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import (decontaminate, language, lines, mixing, neighbours, pages, pii, simhash, substrings,
-                            tokens)
+from shopstream.llm import (decontaminate, language, lines, merkle, mixing, neighbours, pages, pii, resample, simhash,
+                            substrings, tokens)
 from shopstream.llm.tables import read
 
 END_ID = 2
@@ -103,3 +103,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 13 words or more that an earlier document has."""
     found = substrings.drop_repeated_passages(read(spark, folder, "documents"), min_words=13)
     return found.select(F.col("_id").alias("doc_id"), "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
+
+
+def like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of each document by the benchmark's words, and the rank of the tenth of them that is drawn."""
+    found = resample.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=10,
+                              min_words=20, seed=2024)
+    return found.select(F.col("_id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def audited_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's Merkle manifest, and whether copies of which half have lost their line ends still prove true."""
+    edited = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(edited, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = merkle.manifest(read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                            arity=3, found={"text": copy})
+    return (found.withColumn("folded_root", merkle.folded(F.col("found"), F.col("path")))
+            .select(F.col("_id").alias("doc_id"), "leaf", "subroot", "root",
+                    F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (decontaminate, language, lines, merkle, mixing, neighbours, pages, pii, resample, simhash,
-                            substrings, tokens)
+                            substrings, suffixes, tokens)
 from shopstream.llm.tables import read
 
 END_ID = 2
@@ -112,6 +112,13 @@ def like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("_id").alias("doc_id"), "n_features", "weight", "score", "rank")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without strings of 100 bytes or more that an earlier place has."""
+    found = suffixes.drop_repeated_strings(read(spark, folder, "documents"), min_bytes=100)
+    return found.select(F.col("_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                        F.col("sha256").alias("kept_sha256"))
+
+
 def audited_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus's Merkle manifest, and whether copies of which half have lost their line ends still prove true."""
     edited = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0

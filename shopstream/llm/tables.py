@@ -46,6 +46,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def temporary(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored`, for a table that is not read to the end; the second value deletes its files.
+
+    Delete it only after all that is computed from it has been stored.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    with _dropping_shuffles(spark):
+        df.write.parquet(path)
+
+    def delete() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), delete
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``(_id, _th, _text)``: the id, a hash of the text, and the text itself."""
     text = F.col(text_col)

@@ -15,7 +15,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from shopstream.llm.tables import stored
 
 BRANCHES = 8
-MAX_LEAVES = 512
-LEAF_ROWS = 256  # sampled vectors per leaf, at most, unless there are MAX_LEAVES
-CHUNK = 8192  # vectors, and queries, of one leaf in one task
+LEAF_ROWS = 256  # stored vectors per leaf, about, as long as LEAF_SAMPLE sampled ones are in it
+LEAF_SAMPLE = 8
+GROUPS = 16  # groups of neighbouring leaves that are searched together, at least
+CHUNK = 1 << 16  # vectors, and queries, of one group in one task
 
 
 @dataclass
@@ -61,15 +61,15 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres ** 2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
-def fit(sample: np.ndarray, seed: int = 5) -> Tree:
-    """Split the largest leaf by k-means until leaves are small or many."""
+def fit(sample: np.ndarray, leaf_sample: int, seed: int = 5) -> Tree:
+    """Split the largest leaf by k-means until none holds more than ``leaf_sample`` vectors of the sample."""
     rng = np.random.default_rng(seed)
     tree, members = Tree(np.zeros((1, sample.shape[1])), [[]]), {0: np.arange(len(sample))}
-    while len(members) < MAX_LEAVES:
+    while True:
         node = max(members, key=lambda n: len(members[n]))
         rows = sample[members[node]]
         distinct = np.unique(rows, axis=0)
-        if len(rows) <= LEAF_ROWS or len(distinct) < 2:
+        if len(rows) <= leaf_sample or len(distinct) < 2:
             break
         centres = distinct[rng.choice(len(distinct), min(BRANCHES, len(distinct)), replace=False)]
         for _ in range(12):
@@ -90,19 +90,41 @@ def _matrix(column) -> np.ndarray:
     return np.frombuffer(b"".join(values), "<f8").reshape(len(values), -1)
 
 
-def _top(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """For each query the rows of its ``k`` largest inner products, ties to smaller ids, and the products.
+def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+          leaves: np.ndarray | None = None, visits: list[np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """``(query, row, score)`` of each query's ``k`` largest inner products, ties to smaller ids.
 
-    A matrix product finds all candidates that may be among them; their products
-    are then summed in one fixed order, so that equal vectors score equally.
+    With ``visits`` a query is compared with the rows of those ``leaves`` only.
+    Leaf after leaf, a matrix product finds what reaches the ``k`` best scores
+    that one leaf has given so far. The products of the rest are then summed in
+    one fixed order, so that equal vectors score equally.
     """
-    rough = queries @ vectors.T
-    for query, scores in zip(queries, rough):
-        least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
-        near = np.flatnonzero(scores >= least - 1e-9 * max(1.0, abs(least))) if len(scores) > k else np.arange(len(ids))
-        exact = (vectors[near] * query).sum(axis=1)
-        order = np.lexsort((ids[near], -exact))[:k]
-        yield near[order], exact[order]
+    if visits is None:
+        leaves, visits = np.zeros(len(ids), np.int32), [np.zeros(1, np.int32)] * len(queries)
+    order = np.argsort(leaves, kind="stable")
+    asked = np.repeat(np.arange(len(queries)), [len(v) for v in visits])
+    wanted = np.concatenate(visits)
+    by_leaf = np.argsort(wanted, kind="stable")
+    least, near = np.full(len(queries), -np.inf), []
+    for leaf in np.unique(wanted):
+        rows = order[slice(*np.searchsorted(leaves, [leaf, leaf + 1], sorter=order))]
+        who = asked[by_leaf[slice(*np.searchsorted(wanted, [leaf, leaf + 1], sorter=by_leaf))]]
+        for at in range(0, len(who) if len(rows) else 0, 512):
+            some = who[at:at + 512]
+            scores = queries[some] @ vectors[rows].T
+            if len(rows) > k:
+                least[some] = np.maximum(least[some], np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k])
+            q, r = np.nonzero(scores >= (least[some] - 1e-9 * np.maximum(1, np.abs(least[some])))[:, None])
+            near.append((some[q], rows[r], scores[q, r]))
+    query, row, rough = (np.concatenate([n[i] for n in near] or [np.empty(0, t)])
+                         for i, t in enumerate((np.int64, np.int64, float)))
+    keep = rough >= least[query] - 1e-9 * np.maximum(1, np.abs(least[query]))
+    query, row = query[keep], row[keep]
+    score = (vectors[row] * queries[query]).sum(axis=1)
+    order = np.lexsort((ids[row], -score, query))
+    query, row, score = query[order], row[order], score[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[first], row[first], score[first]
 
 
 def _binary(docs: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -136,11 +158,9 @@ def _visits(rows: DataFrame, tree: Tree, queries: np.ndarray, k: int, recall: fl
     def run(batches):
         for batch in batches:
             ids, leaves = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            best = [(q, s, int(ids[r]), int(leaves[r])) for q, (found, scores) in enumerate(
-                _top(shared.value, _matrix(batch.column(1)), ids, k)) for r, s in zip(found, scores)]
-            cols = list(zip(*best)) or [[]] * 4
+            q, row, score = _best(shared.value, _matrix(batch.column(1)), ids, k)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(cols, (pa.int32(), pa.float64(), pa.int64(), pa.int32()))],
+                [pa.array(q.astype(np.int32)), pa.array(score), pa.array(ids[row]), pa.array(leaves[row])],
                 ["q", "score", "id", "leaf"])
 
     best = rows.select("id", "v", "leaf").mapInArrow(run, "q int, score double, id bigint, leaf int")
@@ -151,6 +171,17 @@ def _visits(rows: DataFrame, tree: Tree, queries: np.ndarray, k: int, recall: fl
     return needed[min(math.ceil(recall * len(needed)), len(needed) - 1)] if needed else 1
 
 
+def _groups(sizes: dict[int, int], rows: int) -> dict[int, int]:
+    """Put neighbouring leaves into groups of about ``rows`` vectors; larger leaves are alone."""
+    groups, held, group = {}, 0, 0
+    for leaf in sorted(sizes):
+        if held and held + sizes[leaf] > rows:
+            group, held = group + 1, 0
+        groups[leaf] = group
+        held += sizes[leaf]
+    return groups
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, sample_size: int = 20_000,
             calibration_queries: int = 128, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest other vectors found for each query.
@@ -169,7 +200,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     total = rows.count()
     if not total:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    tree = fit(_sample(rows, sample_size, total, "fit") if total > 1 else _matrix(rows.first()[1:]))
+    sample = _sample(rows, sample_size, total, "fit") if total > 1 else _matrix(rows.first()[1:])
+    tree = fit(sample, max(LEAF_SAMPLE, LEAF_ROWS * len(sample) // total))
     shared = spark.sparkContext.broadcast(tree)
 
     def place(batches):
@@ -186,42 +218,49 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     visits = _visits(members, tree, test, k, recall) if len(test) else len(tree.children)
 
     sizes = {r["leaf"]: r["count"] for r in members.groupBy("leaf").count().collect()}  # one per leaf of the tree
-    queries = first.count()
-    member_chunks = {leaf: math.ceil(n / CHUNK) for leaf, n in sizes.items()}
-    query_chunks = math.ceil(queries / CHUNK)
+    groups = _groups(sizes, min(CHUNK, -(-total // GROUPS)))
+    chunks = {g: -(-sum(sizes[leaf] for leaf, at in groups.items() if at == g) // CHUNK) for g in set(groups.values())}
 
     def visit(batches):
         for batch in batches:
             out = []
             for query, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held = 0
+                held, wanted = 0, {}
                 for n, leaf in enumerate(shared.value.leaves(np.frombuffer(v, "<f8"))):
                     if n >= visits and held > k:  # one of them may be the query itself
                         break
-                    held += sizes.get(leaf, 0)
-                    out += [(query, v, leaf, m, query % query_chunks) for m in range(member_chunks.get(leaf, 0))]
+                    if leaf in sizes:
+                        held += sizes[leaf]
+                        wanted.setdefault(groups[leaf], []).append(leaf)
+                out += [(query, v, g, m, leaves) for g, leaves in wanted.items() for m in range(chunks[g])]
             cols = list(zip(*out)) or [[]] * 5
-            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32())
+            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, kinds)],
-                                             ["query", "v", "leaf", "m", "q"])
-
-    def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
-        if stored_rows.empty or asked_rows.empty:
-            return pd.DataFrame({"query": [], "id": [], "score": []})
-        ids, vectors = stored_rows["id"].to_numpy(), _matrix(stored_rows["v"])
-        parts = []
-        for at in range(0, len(asked_rows), 512):
-            part = asked_rows.iloc[at:at + 512]
-            for query, (found, scores) in zip(part["query"], _top(_matrix(part["v"]), vectors, ids, k + 1)):
-                parts.append(pd.DataFrame({"query": query, "id": ids[found], "score": scores}))
-        return pd.concat(parts)
-
-    chunks = F.create_map(*[F.lit(x) for kv in member_chunks.items() for x in kv])
-    spread = (members.withColumn("m", F.pmod(F.xxhash64("id"), chunks[F.col("leaf")]).cast("int"))
-              .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_chunks - 1)))))
-    visiting = first.select("query", "v").mapInArrow(visit, "query bigint, v binary, leaf int, m int, q int")
-    found = (spread.groupBy("leaf", "m", "q").cogroup(visiting.groupBy("leaf", "m", "q"))
-             .applyInPandas(search, "query bigint, id bigint, score double"))
+                                             ["query", "v", "g", "m", "leaves"])
+
+    def search(rows_: pa.Table, asked_: pa.Table) -> pa.Table:
+        if not rows_.num_rows or not asked_.num_rows:
+            return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
+                             "score": pa.array([], pa.float64())})
+        ids = rows_.column("id").to_numpy()
+        visits_ = [np.array(leaves, np.int32) for leaves in asked_.column("leaves").to_pylist()]
+        query, row, score = _best(_matrix(asked_.column("v").to_pylist()), _matrix(rows_.column("v").to_pylist()), ids,
+                                  k + 1, rows_.column("leaf").to_numpy(), visits_)
+        return pa.table({"query": asked_.column("query").to_numpy()[query], "id": ids[row], "score": score})
+
+    visiting = stored(first.select("query", "v").mapInArrow(
+        visit, "query bigint, v binary, g int, m int, leaves array<int>"), "visits")
+    # Only as many copies of a group's vectors are made as its visitors fill tasks.
+    parts = visiting.where("m = 0").groupBy("g").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
+    parts = stored(parts, "visitors")
+    in_group = F.create_map(*[F.lit(x) for leaf, g in groups.items() for x in (leaf, g)])
+    in_chunk = F.create_map(*[F.lit(x) for g, n in chunks.items() for x in (g, n)])
+    spread = (members.withColumn("g", in_group[F.col("leaf")]).join(parts, "g")
+              .withColumn("m", F.pmod(F.xxhash64("id"), in_chunk[F.col("g")]).cast("int"))
+              .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    visiting = visiting.join(parts, "g").withColumn("q", F.pmod(F.xxhash64("query"), F.col("parts")).cast("int"))
+    found = (spread.groupBy("g", "m", "q").cogroup(visiting.groupBy("g", "m", "q"))
+             .applyInArrow(search, "query bigint, id bigint, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = found.withColumn("r", F.row_number().over(best)).where(F.col("r") <= k + 1).drop("r")
     answers = (asked.select(F.col("id").alias("query_id"), "v").join(first, "v").select("query_id", "query")

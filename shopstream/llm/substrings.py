@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import stored
+from shopstream.llm.tables import stored, temporary
 
 SEED_WORDS = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -143,10 +143,12 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13, id_col: str = "
     """
     corpus = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).cast("binary").alias("t"))
     named = corpus.where("_id is not null")
-    seen = stored(named.mapInArrow(_anchor_rows(min_words), "seed bigint, doc bigint, at int"), "passage-anchors")
+    seen, delete = temporary(named.mapInArrow(_anchor_rows(min_words), "seed bigint, doc bigint, at int"),
+                             "passage-anchors")
     shared = seen.groupBy("seed").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("seed")
     seeds = stored(seen.join(shared, "seed", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("at")),
                    "passage-seeds")
+    delete()
     around = named.join(seeds, F.col("_id") == F.col("doc")).select("_id", "t", "at")
     stretches = stored(around.mapInArrow(_stretch_rows(min_words),
                                          "stretch bigint, doc bigint, at int, n int, windows array<bigint>"),

@@ -10,6 +10,7 @@ document's end, so any document can be decoded alone.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ ROUNDS = 10
 MIN_PAIRS = 4
 LEAST_GAIN = 0.02
 SLOTS_LOG2 = 20
-ODD = np.uint64(0x9E3779B97F4A7C15)
+ODDS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 CACHED_PIECES = 400_000
 # Byte-level vocabularies write each byte as one visible character: printable bytes as
 # themselves, all others in order from code point 256.
@@ -36,6 +37,37 @@ BLOCK_SCHEMA = ("part int, ahead bigint, doc array<bigint>, n_tokens array<int>,
                 "left binary, right binary, lengths binary, symbols binary")
 
 
+class Pieces(dict):
+    """The ids of pieces that follow a space; a new piece is encoded when it is looked up."""
+
+    MARKS = ".,;:!?*#%&$"  # a mark after a letter always starts a token
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
+        self.tails = {"": b""}
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(self.MARKS)
+        if not word.isalpha():
+            ids = self.plain(" " + piece)
+        elif word == piece:  # a space and letters are one unit, which the model takes without any cutting
+            tokens = self.tokenize(f" {word}".encode().decode("latin-1").translate(BYTE_CHARS))
+            ids = array("I", [t.id for t in tokens]).tobytes()
+        else:
+            marks = piece[len(word):]
+            if marks not in self.tails:
+                self.tails[marks] = self.plain(marks)
+            ids = self[word] + self.tails[marks]
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
+        return ids
+
+    def plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
@@ -44,62 +76,22 @@ class PieceEncoder:
     ids as encoding the text, and most pieces repeat.
     """
 
-    MARKS = ".,;:!?*#%&$"  # a mark after a letter always starts a token
     SPACES = re.compile(r" \s")
     BREAKS = re.compile(r"(?<=\S)(?= )")
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.known = Pieces(Tokenizer.from_file(tokenizer_file))
 
-    def _pieces(self, text: str) -> list[str]:
-        """Parts of ``text``; all but the first start with the space that was split away."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
         if self.SPACES.search(text) or text[:1] == " ":
             first, *rest = self.BREAKS.split(text)
-            return [first, *(piece[1:] for piece in rest)]
-        return text.split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._pieces(t) for t in texts]
-        firsts = self._plain([pieces[0] for pieces in cut])  # a text's first piece has no space before it
-        coded, open_ = [], {}
-        for i, (first, pieces) in enumerate(zip(firsts, cut)):
-            ids = [first, *map(self.known.get, pieces[1:])]
-            try:
-                coded.append(b"".join(ids))
-            except TypeError:  # some pieces are new
-                coded.append(b"")
-                open_[i] = ids
-        new = {piece for i, ids in open_.items() for piece, known in zip(cut[i], ids) if known is None}
-        found = self._encode(list(new))
-        for i, ids in open_.items():
-            coded[i] = b"".join([found[piece] if known is None else known for piece, known in zip(cut[i], ids)])
-        if len(self.known) + len(found) <= CACHED_PIECES:
-            self.known.update(found)
-        return coded
-
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces with a space before each; words are encoded once, whatever marks follow them."""
-        words = {p: p.rstrip(self.MARKS) for p in pieces}
-        words = {p: word if word.isalpha() else p for p, word in words.items()}
-        head_ids = {word: self.known.get(word) for word in words.values()}
-        new = [word for word, known in head_ids.items() if known is None]
-        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
-        head_ids.update(zip(others, self._plain([" " + word for word in others])))
-        tokenize = self.tokenizer.model.tokenize
-        for word in letters:  # a space and letters are one unit, which the model takes without any cutting
-            tokens = tokenize(f" {word}".encode().decode("latin-1").translate(BYTE_CHARS))
-            head_ids[word] = np.array([t.id for t in tokens], "<u4").tobytes()
-        tails = list({p[len(word):] for p, word in words.items()})
-        tail_ids = dict(zip(tails, self._plain(tails)))
-        return {p: head_ids[word] + tail_ids[p[len(word):]] for p, word in words.items()}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+            rest = [piece[1:] for piece in rest]
+        else:
+            first, *rest = text.split(" ")
+        return self.known.plain(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
@@ -120,15 +112,15 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slots = ((pairs * ODD) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)
-        often = np.bincount(slots, minlength=1 << SLOTS_LOG2)[slots]  # at least the pair's count
+        slots = ((symbols[:-1] * ODDS[0] + symbols[1:]) * ODDS[1] >> np.uint32(32 - SLOTS_LOG2)).astype(np.int64)
+        often = np.bincount(slots, minlength=1 << SLOTS_LOG2).astype(np.int32)[slots]  # at least the pair's count
         often[last[:-1]] = 0
         take = often >= MIN_PAIRS
         take[1:] &= often[1:] > often[:-1]
         take[:-1] &= often[:-1] >= often[1:]
         at = np.flatnonzero(take)
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+        found, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         kept = counts >= MIN_PAIRS
         at, which = at[kept[which]], (np.cumsum(kept) - 1)[which[kept[which]]]
         if len(at) < max(LEAST_GAIN * len(symbols), 1):
@@ -208,15 +200,13 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str
         part, ahead = TaskContext.get().partitionId(), 0
         ids, coded, size = [], [], 0
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for at in range(0, len(texts), 500):
-                for doc, found in zip(batch.column(0)[at:at + 500].to_pylist(), encoder.encode(texts[at:at + 500])):
-                    ids.append(doc)
-                    coded.append(found + end)
-                    size += len(found) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield _block(part, ahead, ids, coded)
-                        ids, coded, ahead, size = [], [], ahead + size, 0
+            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ids.append(doc)
+                coded.append(encoder.encode(text or "") + end)
+                size += len(coded[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield _block(part, ahead, ids, coded)
+                    ids, coded, ahead, size = [], [], ahead + size, 0
         if ids:
             yield _block(part, ahead, ids, coded)
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopstream.llm import decontaminate, language, lines, mixing, pii, simhash, substrings, tokens
 from tests.llm import brute
@@ -194,7 +195,7 @@ def test_token_files(spark, docs, odd, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     blocks = tokens.write_tokens(docs, file, end_id=2)
     found = by_id(tokens.read_tokens(blocks), "start", "n_tokens", "ids")
-    plain, at = tokens.PieceEncoder(file).tokenizer, 0
+    plain, at = Tokenizer.from_file(file), 0
     for i in sorted(DOCS):
         ids = [*plain.encode(DOCS[i] or "", add_special_tokens=False).ids, 2]
         assert found[i][:2] == (at, len(ids))

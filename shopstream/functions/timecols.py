@@ -67,6 +67,11 @@ def day_of(ts: Column | str, offset_hours: int = 0) -> Column:
     return F.date_from_unix_date(floordiv(us, DAY_US).cast("int"))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """The number of whole hours from the epoch to an instant."""
+    return floordiv(micros(ts), HOUR_US)
+
+
 def format_utc(ts: Column | str) -> Column:
     """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
     secs = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)

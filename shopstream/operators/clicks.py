@@ -20,21 +20,26 @@ MAX_CLICKS = 100
 BLACKLIST_MESSAGE = "Click over {n} times today."
 
 
-def _flag(clicks: DataFrame, max_clicks: int) -> DataFrame:
+def flagged(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
+    """All clicks with their ``day``; ``_pass`` tells which survive the cap, ``_next`` which one breaks it."""
     keyed = clicks.withColumn("day", day_of("ts")).withColumn("_us", micros("ts"))
     return first_n_flags(keyed, ["user_id", "ad_id", "day"], "_us", "seq", max_clicks)
 
 
 def cap_clicks(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
     """The clicks that survive the daily cap, columns as given."""
-    return _flag(clicks, max_clicks).where("_pass").select(*clicks.columns)
+    return flagged(clicks, max_clicks).where("_pass").select(*clicks.columns)
 
 
 def click_blacklist(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
     """One warning per user, ad and day that exceeds the cap, on click ``max_clicks + 1``."""
-    return (_flag(clicks, max_clicks).where("_next")
-            .select("user_id", "ad_id", "day", "seq", "ts",
-                    F.lit(BLACKLIST_MESSAGE.format(n=max_clicks)).alias("message")))
+    return warnings(flagged(clicks, max_clicks), max_clicks)
+
+
+def warnings(flagged_clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
+    """The warnings among clicks that :func:`flagged` has seen."""
+    return flagged_clicks.where("_next").select(
+        "user_id", "ad_id", "day", "seq", "ts", F.lit(BLACKLIST_MESSAGE.format(n=max_clicks)).alias("message"))
 
 
 def clicks_by_province(passed: DataFrame, size: str = "1 hour", slide: str = "5 seconds") -> DataFrame:

@@ -34,23 +34,17 @@ def click_blacklist(spark: SparkSession, base: str, target: str | None = None) -
     return sinks.published(clicks.click_blacklist(raw_clicks(spark, base)), "click_blacklist", target)
 
 
-def ad_geo_statistics(spark: SparkSession, base: str) -> DataFrame:
-    return clicks.ad_clicks_by_province(raw_clicks(spark, base))
+def ad_geo_statistics(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Clicks per province in 1-hour windows sliding by 5 seconds, written to ``target/counts``.
+
+    The warnings of the daily cap go to ``target/blacklist``. The cap is computed
+    once: its result is stored, and both outputs read it.
+    """
+    target = target or sinks.new_table_dir(spark, "ad_geo_statistics")
+    flagged = sinks.published(clicks.flagged(raw_clicks(spark, base)), "flagged", f"{target}/flagged")
+    sinks.write_results(clicks.warnings(flagged), f"{target}/blacklist")
+    return sinks.published(clicks.clicks_by_province(flagged.where("_pass")), "counts", f"{target}/counts")
 
 
 def daily_click_fraud_summary(spark: SparkSession, base: str) -> DataFrame:
     return clicks.daily_fraud_summary(raw_clicks(spark, base))
-
-
-def run_ad_geo_statistics(spark: SparkSession, base: str, out: str) -> None:
-    """Counts to ``out/counts``, blacklist warnings to ``out/blacklist``.
-
-    The capped clicks are written once and both outputs read them, so the cap
-    is computed a single time."""
-    c = raw_clicks(spark, base)
-    sinks.write_results(clicks._flag(c, clicks.MAX_CLICKS), f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged")
-    sinks.write_results(clicks.clicks_by_province(flagged.where("_pass").select(*c.columns)), f"{out}/counts")
-    sinks.write_results(flagged.where("_next").select(
-        "user_id", "ad_id", "day", "seq", "ts",
-        F.lit(clicks.BLACKLIST_MESSAGE.format(n=clicks.MAX_CLICKS)).alias("message")), f"{out}/blacklist")

@@ -36,14 +36,18 @@ def item_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.item_view_counts(views(spark, base))
 
 
-def hot_items_report(spark: SparkSession, base: str) -> DataFrame:
-    """Top 3 items per 1-hour window sliding by 5 minutes."""
-    return traffic.hot_items(views(spark, base), n=3)
+def hot_items_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Top 3 items per 1-hour window sliding by 5 minutes.
+
+    The ranking is written to ``target/ranking``, one text report per window to ``target/leaderboard``.
+    """
+    return sinks.published_ranking(traffic.hot_items(views(spark, base), n=3), traffic.item_leaderboard,
+                                   "hot_items_report", target)
 
 
 def hot_items_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """One text report per window listing its top 3 items."""
-    return traffic.item_leaderboard(hot_items_report(spark, base))
+    return traffic.item_leaderboard(traffic.hot_items(views(spark, base), n=3))
 
 
 def hot_items_by_category(spark: SparkSession, base: str) -> DataFrame:
@@ -90,15 +94,3 @@ def running_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.behavior_counts(behavior(spark, base))
-
-
-def run_hot_items_report(spark: SparkSession, base: str, out: str) -> None:
-    """Write the ranking to ``out/ranking`` and the leaderboard side output to ``out/leaderboard``."""
-    ranked = hot_items_report(spark, base)
-    sinks.write_results(ranked, f"{out}/ranking")
-    sinks.write_results(traffic.item_leaderboard(spark.read.parquet(f"{out}/ranking")), f"{out}/leaderboard")
-
-
-def run_ingest_behavior(spark: SparkSession, base: str, out: str) -> None:
-    """Valid rows to ``out/curated``, invalid rows to ``out/quarantine``."""
-    sinks.write_curated_and_quarantine(behavior(spark, base), out, bad=~sinks.col("valid"))

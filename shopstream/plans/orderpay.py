@@ -36,8 +36,9 @@ def order_pay_pattern(spark: SparkSession, base: str, target: str | None = None)
     return sinks.published(orders.order_pay_pattern(order_rows(spark, base)), "order_pay_pattern", target, by="status")
 
 
-def order_status(spark: SparkSession, base: str) -> DataFrame:
-    return orders.order_status(order_rows(spark, base))
+def order_status(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One outcome per order; each status is an output of its own."""
+    return sinks.published(orders.order_status(order_rows(spark, base)), "order_status", target, by="status")
 
 
 def order_deadline_verdicts(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +50,7 @@ def write_order_outcomes(spark: SparkSession, base: str, target: str | None = No
 
     Writing again to the same ``target`` replaces its content."""
     target = target or sinks.new_table_dir(spark, "order_outcomes")
-    outcomes = order_status(spark, base)
+    outcomes = orders.order_status(order_rows(spark, base))
     sinks.write_by_status(outcomes, target)
     return sinks.read_by_status(spark, target, outcomes)
 
@@ -64,19 +65,11 @@ def match_payments(spark: SparkSession, base: str, target: str | None = None) ->
     return sinks.published(payments.match_payments(order_rows(spark, base), receipt_rows(spark, base)), "match_payments", target)
 
 
-def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
-    return payments.reconcile_payments(order_rows(spark, base), receipt_rows(spark, base))
+def reconcile_payments(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Matched pairs, unmatched pays and unmatched receipts, each an output of its own."""
+    return sinks.published(payments.reconcile_payments(order_rows(spark, base), receipt_rows(spark, base)),
+                           "reconcile_payments", target, by="status")
 
 
 def reconcile_payments_by_key(spark: SparkSession, base: str) -> DataFrame:
     return payments.reconcile_payments(order_rows(spark, base), receipt_rows(spark, base), tolerance=None)
-
-
-def run_order_status(spark: SparkSession, base: str, out: str) -> None:
-    """Each status (main output ``paid``, side outputs for the rest) to ``out/status=<value>``."""
-    sinks.write_by_status(order_status(spark, base), out)
-
-
-def run_reconcile_payments(spark: SparkSession, base: str, out: str) -> None:
-    """Matched pairs, unmatched pays and unmatched receipts to three outputs under ``out``."""
-    sinks.write_by_status(reconcile_payments(spark, base), out)

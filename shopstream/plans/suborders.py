@@ -26,8 +26,12 @@ def accepted(spark: SparkSession, base: str) -> DataFrame:
     return parsed_sub_orders(spark, base).where(F.col("rejected").isNull())
 
 
-def site_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
-    return gmv.site_daily_gmv(accepted(spark, base))
+def site_daily_gmv(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Daily totals per site, written to ``target/totals``; payloads that do not parse go to ``target/rejected``."""
+    target = target or sinks.new_table_dir(spark, "site_daily_gmv")
+    rejected = parsed_sub_orders(spark, base).where(F.col("rejected").isNotNull()).select("msg_offset", "rejected")
+    sinks.write_results(rejected, f"{target}/rejected")
+    return sinks.published(gmv.site_daily_gmv(accepted(spark, base)), "totals", f"{target}/totals")
 
 
 def site_daily_gmv_approx_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -38,14 +42,6 @@ def city_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     return gmv.city_daily_gmv(accepted(spark, base))
 
 
-def run_site_daily_gmv(spark: SparkSession, base: str, out: str) -> None:
-    """Rejected payloads to ``out/rejected``, daily site totals to ``out/totals``."""
-    parsed = parsed_sub_orders(spark, base)
-    sinks.write_results(parsed.where(F.col("rejected").isNotNull()).select("msg_offset", "rejected"),
-                        f"{out}/rejected")
-    sinks.write_results(gmv.site_daily_gmv(parsed.where(F.col("rejected").isNull())), f"{out}/totals")
-
-
 def consume_sub_order_topic(spark: SparkSession, base: str,
                             starting_offsets: dict[int, int] | str = "earliest") -> DataFrame:
     """The sub-order topic's messages from chosen starting offsets (default: all),

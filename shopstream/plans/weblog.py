@@ -15,21 +15,40 @@ from shopstream.sources.ingest import parse_access_log
 from shopstream.sources.tables import read_table
 
 
-def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed log records, with unparseable lines kept in ``rejected``."""
-    return parse_access_log(read_table(spark, base, "access_log"))
+def log_lines(spark: SparkSession, base: str, fail_fast: bool = False) -> DataFrame:
+    """Parsed log records, with unparseable lines kept in ``rejected``; ``fail_fast`` ends the job at the first."""
+    parsed = parse_access_log(read_table(spark, base, "access_log"))
+    if not fail_fast:
+        return parsed
+    failed = F.raise_error(F.concat(F.lit("malformed line: "), "rejected")).cast("string")
+    return parsed.withColumn("rejected", F.when(F.col("rejected").isNotNull(), failed))
+
+
+def ingest_access_log(spark: SparkSession, base: str, target: str | None = None, fail_fast: bool = False) -> DataFrame:
+    """Parsed lines, written to a curated table, and lines that do not parse to a quarantine table."""
+    return sinks.published_ingest(log_lines(spark, base, fail_fast), F.col("rejected").isNotNull(),
+                                  "ingest_access_log", target)
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_access_log(spark, base).where(F.col("rejected").isNull())
+    return log_lines(spark, base).where(F.col("rejected").isNull())
 
 
 def url_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.url_view_counts(requests(spark, base))
 
 
-def hot_urls_report(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.hot_urls(requests(spark, base), n=5)
+def hot_urls_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Top 5 URLs per 10-minute window sliding by 5 seconds.
+
+    The ranking is written to ``target/ranking``, one text report per window to
+    ``target/leaderboard``, and lines that do not parse to ``target/rejected``.
+    """
+    target = target or sinks.new_table_dir(spark, "hot_urls_report")
+    rejected = log_lines(spark, base).where(F.col("rejected").isNotNull()).select("line_no", "rejected")
+    sinks.write_results(rejected, f"{target}/rejected")
+    return sinks.published_ranking(traffic.hot_urls(requests(spark, base), n=5), traffic.url_leaderboard,
+                                   "hot_urls_report", target)
 
 
 def full_url_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +56,7 @@ def full_url_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hot_urls_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.url_leaderboard(hot_urls_report(spark, base))
+    return traffic.url_leaderboard(traffic.hot_urls(requests(spark, base), n=5))
 
 
 def late_tolerant_url_counts(parsed: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
@@ -63,18 +82,3 @@ def late_tolerant_url_counts(parsed: DataFrame, size: str = "10 minutes", slide:
 
 def url_view_counts_late_dropped(spark: SparkSession, base: str) -> DataFrame:
     return late_tolerant_url_counts(requests(spark, base))
-
-
-def run_hot_urls_report(spark: SparkSession, base: str, out: str) -> None:
-    """Quarantine to ``out/rejected``, ranking to ``out/ranking``, leaderboard to ``out/leaderboard``."""
-    parsed = ingest_access_log(spark, base)
-    sinks.write_results(parsed.where(F.col("rejected").isNotNull()).select("line_no", "rejected"),
-                        f"{out}/rejected")
-    ranked = traffic.hot_urls(parsed.where(F.col("rejected").isNull()), n=5)
-    sinks.write_results(ranked, f"{out}/ranking")
-    sinks.write_results(traffic.url_leaderboard(spark.read.parquet(f"{out}/ranking")), f"{out}/leaderboard")
-
-
-def run_ingest_access_log(spark: SparkSession, base: str, out: str) -> None:
-    sinks.write_curated_and_quarantine(ingest_access_log(spark, base), out,
-                                       bad=F.col("rejected").isNotNull())

@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.json.enablePartialResults": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # saves a lookup per write
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

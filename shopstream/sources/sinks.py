@@ -7,18 +7,16 @@
 * :func:`write_curated_and_quarantine` -- good rows and bad rows of an ingest
   job in one pass.
 * :func:`upsert_window_counts` -- keep the latest count per window in a
-  window-count table. Each upsert writes a complete new snapshot
-  ``v=<version>`` (old rows whose keys were not updated, plus the new rows);
-  readers take the newest committed snapshot. Re-running an upsert with the
-  same rows, or replaying a streaming micro-batch under the same version,
-  yields an identical table.
+  window-count table. An upsert writes only the parts of the table whose keys it
+  touches, under ``v=<version>/part=<part>/``; readers take each part's newest
+  committed version. Re-running an upsert with the same rows, or replaying a
+  streaming micro-batch under the same version, yields an identical table.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +54,15 @@ def published(df: DataFrame, name: str, target: str | None = None, by: str | Non
     return spark.read.schema(df.schema).option("basePath", target).parquet(target).select(*df.columns)
 
 
+def published_ranking(ranked: DataFrame, leaderboard: Callable[[DataFrame], DataFrame], name: str,
+                      target: str | None = None) -> DataFrame:
+    """Write a ranking to ``target/ranking`` and its text reports to ``target/leaderboard``; return the ranking."""
+    target = target or new_table_dir(ranked.sparkSession, name)
+    ranking = published(ranked, name, f"{target}/ranking")
+    write_results(leaderboard(ranking), f"{target}/leaderboard")
+    return ranking
+
+
 def published_ingest(df: DataFrame, bad: Column, name: str, target: str | None = None) -> DataFrame:
     """Write an ingest job's rows to ``target/route=curated`` and ``target/route=quarantine``; return both."""
     spark = df.sparkSession
@@ -81,50 +88,67 @@ def write_curated_and_quarantine(df: DataFrame, out: str, bad: Column) -> None:
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+WHOLE_EVERY = 100  # every such version holds all parts, so that readers need not look further back
 
 
-
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    """Snapshot versions of a window-count table that finished writing."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
+def _children(spark: SparkSession, path: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def _version_dir(target: str, version: int) -> str:
+    return os.path.join(target, f"v={version:012d}")
+
+
+def current_parts(spark: SparkSession, target: str, before: int | None = None) -> dict[str, str]:
+    """The newest committed folder of each part of a window-count table, of versions ``before`` a given one."""
+    parts: dict[str, str] = {}
+    versions = sorted((int(name[2:]) for name in _children(spark, target) if name.startswith("v=")), reverse=True)
+    for version in versions:
+        if before is not None and version >= before:
+            continue
+        names = _children(spark, _version_dir(target, version))
+        if "_SUCCESS" not in names:
+            continue
+        for name in names:
+            if name.startswith("part="):
+                parts.setdefault(name, os.path.join(_version_dir(target, version), name))
+        if version % WHOLE_EVERY == 0:
+            break
+    return parts
 
 
 def read_window_counts(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest snapshot of a window-count table, or None if it has none."""
-    versions = committed_versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(target, f"v={versions[-1]:012d}"))
+    """The current rows of a window-count table, or None if it was never written."""
+    parts = current_parts(spark, target)
+    return spark.read.parquet(*parts.values()) if parts else None
 
 
-def upsert_window_counts(spark: SparkSession, counts: DataFrame, target: str,
-                         keys: Sequence[str], version: int | None = None) -> DataFrame:
+def upsert_window_counts(spark: SparkSession, counts: DataFrame, target: str, keys: Sequence[str],
+                         version: int | None = None, by: Column | None = None) -> DataFrame:
     """Replace the rows of ``target`` whose ``keys`` appear in ``counts``; add the rest.
 
-    ``version`` names the snapshot to write (a streaming batch id, so that a
-    replayed batch rewrites the same snapshot); by default the next one. The
-    merge reads the newest snapshot older than ``version``. Returns the new
-    snapshot's rows.
+    ``by`` is an integer that follows from the keys, such as the number of the
+    hour. Rows with the same value form a part of the table, and only parts with
+    rows in ``counts`` are written again. ``version`` names this upsert (a
+    streaming batch id, so that a replayed batch gives the same table); by
+    default it is the next one. ``counts`` is read several times, so it should be
+    cached or cheap. Returns the table's current rows.
     """
-    versions = committed_versions(spark, target)
     if version is None:
-        version = versions[-1] + 1 if versions else 0
-    older = [v for v in versions if v < version]
-    merged = counts
-    if older:
-        prev = spark.read.parquet(os.path.join(target, f"v={older[-1]:012d}"))
-        merged = prev.join(counts.select(*keys), list(keys), "left_anti").unionByName(counts)
-    path = os.path.join(target, f"v={version:012d}")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        version = max((int(name[2:]) for name in _children(spark, target) if name.startswith("v=")), default=-1) + 1
+    part = F.coalesce((by if by is not None else F.lit(0)).cast("bigint"), F.lit(-1))
+    older = current_parts(spark, target, before=version)
+    touched = {f"part={row[0]}" for row in counts.select(part).distinct().collect()}  # one value per open part
+    if version % WHOLE_EVERY == 0:
+        touched |= older.keys()
+    merged, before = counts, [older[name] for name in sorted(touched) if name in older]
+    if before:
+        kept = spark.read.schema(counts.schema).parquet(*before)
+        merged = kept.join(counts.select(*keys), list(keys), "left_anti").unionByName(counts)
+    path = _version_dir(target, version)
+    merged.withColumn("part", part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+    if not touched and not older:  # an empty table still has its columns
+        counts.limit(0).write.mode("overwrite").parquet(os.path.join(path, "part=-1"))
+    return read_window_counts(spark, target)

@@ -4,24 +4,23 @@ the daily ad-click cap feeding per-province sliding counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.text import trim_blanks
-from shopstream.functions.timecols import day_of, duration_us, ts_from_seconds
+from shopstream.functions.timecols import day_of, duration_us
 from shopstream.operators.clicks import BLACKLIST_MESSAGE, MAX_CLICKS
 from shopstream.operators.logins import FAIL
 from shopstream.operators.orders import CREATE, PAY
 from shopstream.session import use_rocksdb_state
-from shopstream.sources.ingest import ingest_logins, ingest_orders
+from shopstream.sources.ingest import ingest_ad_clicks, ingest_logins, ingest_orders
+from shopstream.sources.sinks import current_parts, upsert_window_counts
 from shopstream.streaming import sinks, stateful
 from shopstream.streaming.runner import start
-from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_batch, write_batch_output
+from shopstream.streaming.windows import SlidingCounts, report_closed
 
 ASCENDING_DELAY = "1 millisecond"
 LOGIN_DISORDER = "5 seconds"
-AD_WINDOW = "1 hour"
 
 
 def _parquet(df: DataFrame, path: str):
@@ -100,30 +99,59 @@ def order_deadline_verdicts(raw: DataFrame, out: str, checkpoint: str, timeout:
                                              f"{checkpoint}/verdicts", until_caught_up)}
 
 
-def _capped(raw: DataFrame, max_clicks: int) -> DataFrame:
-    use_rocksdb_state(raw.sparkSession)
-    clicks = (raw.select("seq", "user_id", "ad_id", "province", "city", ts_from_seconds("event_time").alias("ts"))
-              .withWatermark("ts", ASCENDING_DELAY).withColumn("day", day_of("ts")))
-    cap = stateful.DailyClickCap(max_clicks, BLACKLIST_MESSAGE.format(n=max_clicks), duration_us(AD_WINDOW))
-    return stateful.per_key(clicks, ["user_id", "ad_id", "day"], cap, stateful.CAP_SCHEMA)
+PROVINCE_WINDOWS = SlidingCounts(["province"], "1 hour", "5 seconds", ASCENDING_DELAY, "clicks", together=60)
+
+
+def cap_clicks(raw: DataFrame, out: str, checkpoint: str, max_clicks: int = MAX_CLICKS,
+               until_caught_up: bool = True) -> StreamingQuery:
+    """Let the first ``max_clicks`` clicks per user, ad and UTC day pass.
+
+    Clicks are taken in order of micro-batch, event time and ``seq``. Those that
+    pass are appended to ``out/clicks``, and the next one gives a warning in
+    ``out/blacklist``. A table of counters under the checkpoint folder, one part
+    per day, carries the numbers from batch to batch: a batch reads and writes
+    only the days that it has clicks of, so closed days cost nothing. A late click
+    still finds its day's counter.
+    """
+    key, counters = ["user_id", "ad_id", "day"], f"{checkpoint}/counters"
+    clicks = ingest_ad_clicks(raw).where(F.col("ts").isNotNull()).withColumn("day", day_of("ts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, F.unix_date("day")
+        with sinks.cached(batch) as new:
+            # No more than the clicks up to the warning matter, so Spark sorts only that many per key and task.
+            first = Window.partitionBy(*key).orderBy("ts", "seq")
+            first = new.withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_clicks + 1)
+            days = [f"part={row[0]}" for row in new.select(day).distinct().collect()]
+            parts = current_parts(spark, counters, before=batch_id)
+            known = [parts[name] for name in days if name in parts]
+            before = (spark.read.parquet(*known) if known else
+                      new.select(*key, F.lit(0).cast("long").alias("clicks")).limit(0))
+            first = first.join(before, key, "left").withColumn("place", F.col("place") + F.coalesce("clicks", F.lit(0)))
+            with sinks.cached(first) as placed:
+                sinks.write_once(placed.where(F.col("place") <= max_clicks).select(
+                    "seq", "user_id", "ad_id", "province", "city", "ts"), f"{out}/clicks", batch_id)
+                sinks.write_batch(placed.where(F.col("place") == max_clicks + 1).select(
+                    *key, "seq", "ts", F.lit(BLACKLIST_MESSAGE.format(n=max_clicks)).alias("message")),
+                    f"{out}/blacklist", batch_id)
+            total = (new.groupBy(*key).agg(F.count("*").alias("new")).join(before, key, "left")
+                     .select(*key, (F.col("new") + F.coalesce("clicks", F.lit(0))).alias("clicks")))
+            with sinks.cached(total) as counts:
+                upsert_window_counts(spark, counts, counters, key, version=batch_id, by=day)
+
+    return start(clicks.writeStream.foreachBatch(write), "capped_clicks", f"{checkpoint}/clicks", until_caught_up)
 
 
 def ad_geo_statistics(raw: DataFrame, out: str, checkpoint: str, max_clicks: int = MAX_CLICKS,
-                      until_caught_up: bool = True) -> dict[str, StreamingQuery]:
-    """Capped clicks counted per province in 1-hour windows sliding by 5 seconds
-    (``out/counts``, each window once it is final) and one blacklist warning per
-    user, ad and day (``out/blacklist``), from one pass of the cap."""
-    spec = SlidingCount(["province"], AD_WINDOW, "5 seconds", ASCENDING_DELAY, "clicks")
-    capped = (_capped(raw, max_clicks).withColumn("province", trim_blanks("province"))
-              .withColumn(COUNTED, F.col("kind") == F.lit("click")))
-
-    def closed(counts: DataFrame, batch_id: int) -> None:
-        write_batch_output(counts, f"{out}/counts", batch_id)
-
-    def blacklist(batch: DataFrame, batch_id: int) -> None:
-        warnings = (batch.where(F.col("kind") == F.lit("warning"))
-                    .select("user_id", "ad_id", "day", "seq", "ts", "message"))
-        write_batch_output(warnings, f"{out}/blacklist", batch_id)
-    write = sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_closed=closed, side_output=blacklist)
-    return {"ad_geo_statistics": start(capped.writeStream.foreachBatch(write), "ad_geo_statistics",
-                                       f"{checkpoint}/counts", until_caught_up)}
+                      until_caught_up: bool = True, end_of_input: bool = False) -> dict[str, StreamingQuery]:
+    """Clicks that pass the daily cap (:func:`cap_clicks`), counted per province in 1-hour
+    windows sliding by 5 seconds: ``out/counts`` gets each window once it is final."""
+    spark = raw.sparkSession
+    capped = cap_clicks(raw, out, checkpoint, max_clicks, until_caught_up or end_of_input)
+    if until_caught_up or end_of_input:
+        capped.awaitTermination()
+    passed = sinks.stream_written(spark, f"{out}/clicks", "seq long, user_id long, ad_id long, province string, "
+                                                          "city string, ts timestamp")
+    counts = report_closed(PROVINCE_WINDOWS, passed, "ad_geo_statistics", f"{checkpoint}/counts", f"{out}/counts",
+                           lambda c: c, until_caught_up, end_of_input)
+    return {"capped_clicks": capped, "ad_geo_statistics": counts}

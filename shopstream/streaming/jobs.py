@@ -2,15 +2,15 @@
 
 Each job takes raw feed streams (see :func:`.runner.read_feed_stream`), an
 output folder and a checkpoint folder, starts its queries and returns them by
-name. Event time is assigned right after parsing and the watermark is set
-there, before any filter, so every row of the feed advances it.
+name. Event time is assigned right after parsing. Spark applies filters before
+it looks for the largest event time, so the rows that count move the watermark.
 
 * Tumbling window counts emit each window once, complete, when the
   watermark passes its end (append mode).
-* Sliding window counts and rankings go through
-  :mod:`shopstream.streaming.sliding`, which follows the same watermark
-  rules without copying every row into each of its windows; a ranking is
-  computed per micro-batch over the windows that just became final.
+* Sliding window counts are kept per span of neighbouring windows
+  (:mod:`shopstream.streaming.windows`); a ranking is computed per micro-batch
+  over the windows that just became final. With ``end_of_input`` a job also
+  reports the windows that are still open when it has caught up.
 * Continuously revised counts are upserted into window-count tables after
   every micro-batch.
 * Exact distinct counts chain two aggregations (per window and user, then
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.hashing import DEFAULT_BITS, bitmap_offset
 from shopstream.functions.text import trim_blanks
-from shopstream.functions.timecols import duration_us, day_of, ts_from_millis, ts_from_seconds
+from shopstream.functions.timecols import duration_us, day_of, hour_number, ts_from_millis, ts_from_seconds
 from shopstream.operators import marketing, traffic
 from shopstream.operators.gmv import BUSINESS_UTC_OFFSET_HOURS
 from shopstream.operators.payments import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
@@ -34,8 +34,8 @@ from shopstream.session import use_rocksdb_state
 from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_sub_orders
 from shopstream.sources.sinks import read_window_counts, upsert_window_counts
 from shopstream.streaming import sinks, stateful
-from shopstream.streaming.sliding import COUNTED, SlidingCount, sliding_count_batch, write_batch_output
 from shopstream.streaming.runner import start
+from shopstream.streaming.windows import SlidingCounts, late_rows, report_closed
 
 ASCENDING_DELAY = "1 millisecond"   # ascending timestamps: watermark = max time - 1 ms
 LOG_DELAY = "61 seconds"            # 1 s disorder plus 60 s allowed lateness
@@ -66,18 +66,47 @@ def hourly_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_caug
                                             "hourly_unique_visitors", f"{checkpoint}/hours", until_caught_up)}
 
 
-def hot_items(raw: DataFrame, out: str, checkpoint: str, n: int = 3, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+ITEM_WINDOWS = SlidingCounts(["item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views", together=3)
+URL_WINDOWS = SlidingCounts(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views", together=12)
+
+
+def hot_items(raw: DataFrame, out: str, checkpoint: str, n: int = 3, until_caught_up: bool = True,
+              end_of_input: bool = False) -> dict[str, StreamingQuery]:
     """Top ``n`` items of every 1-hour window sliding by 5 minutes, appended to
     ``out/ranking`` once the window is final."""
-    spec = SlidingCount(["item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views")
-    rows = behavior_stream(raw).select("ts", "item_id", F.coalesce(F.col("behavior") == F.lit(traffic.PAGE_VIEW), F.lit(False)).alias(COUNTED))
+    def ranked(closed: DataFrame) -> DataFrame:
+        return (top_n(closed, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+                .select("window_start", "window_end", "rank", "item_id", "views"))
+    return {"hot_items": report_closed(ITEM_WINDOWS, traffic.page_view_rows(ingest_behavior(raw)), "hot_items",
+                                       f"{checkpoint}/ranking", f"{out}/ranking", ranked, until_caught_up, end_of_input)}
+
+
+def _late_rows(rows: DataFrame, closes: str, name: str, checkpoint: str, until_caught_up: bool) -> dict[str, StreamingQuery]:
+    writer = late_rows(rows, closes).writeStream.outputMode("append").format("noop")
+    return {name: start(writer, name, f"{checkpoint}/late", until_caught_up)}
+
+
+def late_page_views(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """Counts page views that come after their hour has closed; see :meth:`.runner.StreamRun.dropped_late_rows`."""
+    hours = views_stream(raw).withColumn("window", F.window("ts", "1 hour"))
+    return _late_rows(hours, "window", "hourly_page_views", checkpoint, until_caught_up)
+
+
+def late_requests(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """Counts log lines that come after all their windows of the URL ranking have closed."""
+    lines = log_stream(raw).where(F.col("rejected").isNull())
+    last = F.floor(F.unix_seconds("ts") / 5) * 5 + 600  # the end of the last window that holds the line
+    lines = lines.select(F.timestamp_seconds(last).alias("closes")).withWatermark("closes", "661 seconds")
+    return _late_rows(lines, "closes", "hot_urls", checkpoint, until_caught_up)
+
 
-    def ranked(closed: DataFrame, batch_id: int) -> None:
-        top = (top_n(closed, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
-               .select("window_start", "window_end", "rank", "item_id", "views"))
-        write_batch_output(top, f"{out}/ranking", batch_id)
-    writer = rows.writeStream.foreachBatch(sliding_count_batch(spec, f"{checkpoint}/ranking-windows", on_closed=ranked))
-    return {"hot_items": start(writer, "hot_items", f"{checkpoint}/ranking", until_caught_up)}
+def late_logins(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """Counts login attempts that come more than five seconds after later ones."""
+    logins = raw.select(ts_from_seconds("event_time").alias("ts")).withWatermark("ts", "5 seconds")
+    return _late_rows(logins, "ts", "login_fail_pattern", checkpoint, until_caught_up)
+
+
+LATE_ROWS = {"user_behavior": late_page_views, "access_log": late_requests, "login_log": late_logins}
 
 
 def log_stream(raw: DataFrame) -> DataFrame:
@@ -85,35 +114,31 @@ def log_stream(raw: DataFrame) -> DataFrame:
     return parse_access_log(raw)
 
 
-def hot_urls(raw: DataFrame, out: str, checkpoint: str, n: int = 5, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+def rejected_lines(raw: DataFrame, out: str, checkpoint: str, name: str, until_caught_up: bool) -> StreamingQuery:
+    """Lines that cannot be parsed, appended to ``out/rejected``."""
+    bad = log_stream(raw).where(F.col("rejected").isNotNull()).select("line_no", "rejected")
+    return start(_parquet(bad, f"{out}/rejected"), name, f"{checkpoint}/rejected", until_caught_up)
+
+
+def hot_urls(raw: DataFrame, out: str, checkpoint: str, n: int = 5, until_caught_up: bool = True,
+             end_of_input: bool = False) -> dict[str, StreamingQuery]:
     """Top ``n`` URLs of every 10-minute window sliding by 5 seconds, appended to
     ``out/ranking`` once final (1 s disorder plus 60 s allowed lateness);
     unparseable lines to ``out/rejected``."""
-    spec = SlidingCount(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views")
-    parsed = log_stream(raw).withColumn(COUNTED, F.col("rejected").isNull())
-
-    def ranked(closed: DataFrame, batch_id: int) -> None:
-        top = (top_n(closed, ["window_end"], [F.desc("views"), F.asc("url")], n)
-               .select("window_start", "window_end", "rank", "url", "views"))
-        write_batch_output(top, f"{out}/ranking", batch_id)
-    def rejected(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(batch.where(F.col("rejected").isNotNull()).select("line_no", "rejected"),
-                           f"{out}/rejected", batch_id)
-    write = sliding_count_batch(spec, f"{checkpoint}/ranking-windows", on_closed=ranked, side_output=rejected)
-    return {"hot_urls": start(parsed.writeStream.foreachBatch(write), "hot_urls", f"{checkpoint}/ranking",
-                              until_caught_up)}
+    def ranked(closed: DataFrame) -> DataFrame:
+        return (top_n(closed, ["window_end"], [F.desc("views"), F.asc("url")], n)
+                .select("window_start", "window_end", "rank", "url", "views"))
+    return {"hot_urls_rejected": rejected_lines(raw, out, checkpoint, "hot_urls_rejected",
+                                                until_caught_up or end_of_input),
+            "hot_urls": report_closed(URL_WINDOWS, log_stream(raw).where(F.col("rejected").isNull()), "hot_urls",
+                                      f"{checkpoint}/ranking", f"{out}/ranking", ranked, until_caught_up, end_of_input)}
 
 
 def url_view_counts(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Latest count per window and URL, upserted into ``out/counts`` after every micro-batch."""
-    spec = SlidingCount(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views")
-    parsed = log_stream(raw).withColumn(COUNTED, F.col("rejected").isNull())
-
-    def revised(counts: DataFrame, batch_id: int) -> None:
-        upsert_window_counts(counts.sparkSession, counts.select("window_start", "window_end", "url", "views"),
-                             f"{out}/counts", ["window_end", "url"], version=batch_id)
-    writer = parsed.writeStream.foreachBatch(
-        sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_revised=revised))
+    counts = URL_WINDOWS.counted(log_stream(raw).where(F.col("rejected").isNull()))
+    writer = sinks.upsert_by_batch(counts, f"{out}/counts", ["window_end", "url"], transform=URL_WINDOWS.windows,
+                                   by=hour_number("window_end"))
     return {"url_view_counts": start(writer, "url_view_counts", f"{checkpoint}/counts", until_caught_up)}
 
 
@@ -134,11 +159,14 @@ def unique_visitors_bitmap(raw: DataFrame, out: str, checkpoint: str, bits: int
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        buckets = upsert_window_counts(spark, batch, f"{out}/buckets", ["window_start", "bucket"], version=batch_id)
-        touched = batch.select("window_start").distinct()
-        hours = (buckets.join(touched, "window_start")
-                 .groupBy("window_start", "window_end").agg(F.sum("n").cast("long").alias("visitors")))
-        upsert_window_counts(spark, hours, f"{out}/hours", ["window_start"], version=batch_id)
+        hour, day = hour_number("window_start"), F.unix_date(day_of("window_start"))
+        with sinks.cached(batch) as changed:
+            buckets = upsert_window_counts(spark, changed, f"{out}/buckets", ["window_start", "bucket"],
+                                           version=batch_id, by=hour)
+            hours = (buckets.join(changed.select("window_start").distinct(), "window_start")
+                     .groupBy("window_start", "window_end").agg(F.sum("n").cast("long").alias("visitors")))
+            with sinks.cached(hours) as counts:
+                upsert_window_counts(spark, counts, f"{out}/hours", ["window_start"], version=batch_id, by=day)
     writer = flat.writeStream.outputMode("update").foreachBatch(write)
     return {"unique_visitors_bitmap": start(writer, "unique_visitors_bitmap", f"{checkpoint}/hours", until_caught_up)}
 
@@ -149,39 +177,33 @@ def running_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_cau
     firsts = views_stream(raw).withColumn("window", F.window("ts", "1 hour")).dropDuplicates(["window", "user_id"])
     counts = firsts.groupBy("window").agg(F.count(F.lit(1)).alias("visitors"))
     return {"running_unique_visitors": start(
-        sinks.upsert_by_batch(sinks.flatten_window(counts), f"{out}/hours", ["window_start"]),
+        sinks.upsert_by_batch(sinks.flatten_window(counts), f"{out}/hours", ["window_start"],
+                              by=F.unix_date(day_of("window_start"))),
         "running_unique_visitors", f"{checkpoint}/hours", until_caught_up)}
 
 
-def marketing_stream(raw: DataFrame) -> DataFrame:
-    """Promotion events with event time; every row moves the clock, uninstalls are not counted."""
-    rows = raw.select("user_id", "behavior", "channel", ts_from_millis("event_ms").alias("ts"))
-    return rows.withColumn(COUNTED, ~F.col("behavior").eqNullSafe(F.lit(marketing.EXCLUDED_BEHAVIOR)))
+def _marketing_counts(raw: DataFrame, keys: list[str], out: str, checkpoint: str, name: str, label,
+                      until_caught_up: bool, end_of_input: bool) -> dict[str, StreamingQuery]:
+    counts = SlidingCounts(keys, "1 hour", "10 seconds", ASCENDING_DELAY, "events", together=30)
+    rows = marketing.without_uninstalls(raw.withColumn("ts", ts_from_millis("event_ms")))
+    return {name: report_closed(counts, rows, name, f"{checkpoint}/counts", f"{out}/counts", label, until_caught_up,
+                                end_of_input)}
 
 
-def _marketing_counts(raw: DataFrame, keys: list[str], out: str, checkpoint: str, name: str,
-                      label, until_caught_up: bool) -> dict[str, StreamingQuery]:
-    spec = SlidingCount(keys, "1 hour", "10 seconds", ASCENDING_DELAY, "events")
-
-    def closed(counts: DataFrame, batch_id: int) -> None:
-        write_batch_output(label(counts), f"{out}/counts", batch_id)
-    writer = marketing_stream(raw).writeStream.foreachBatch(
-        sliding_count_batch(spec, f"{checkpoint}/counts-windows", on_closed=closed))
-    return {name: start(writer, name, f"{checkpoint}/counts", until_caught_up)}
-
-
-def marketing_by_channel(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+def marketing_by_channel(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True,
+                         end_of_input: bool = False) -> dict[str, StreamingQuery]:
     """Events per channel and behavior, without uninstalls, in 1-hour windows sliding by 10 seconds."""
-    return _marketing_counts(raw, ["channel", "behavior"], out, checkpoint, "marketing_by_channel",
-                             lambda c: c, until_caught_up)
+    return _marketing_counts(raw, ["channel", "behavior"], out, checkpoint, "marketing_by_channel", lambda c: c,
+                             until_caught_up, end_of_input)
 
 
-def marketing_total(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+def marketing_total(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True,
+                    end_of_input: bool = False) -> dict[str, StreamingQuery]:
     """All events but uninstalls per 1-hour window sliding by 10 seconds, under fixed labels."""
     def label(counts: DataFrame) -> DataFrame:
         return counts.select("window_start", "window_end", F.lit(marketing.TOTAL_CHANNEL).alias("channel"),
                              F.lit(marketing.TOTAL_BEHAVIOR).alias("behavior"), "events")
-    return _marketing_counts(raw, [], out, checkpoint, "marketing_total", label, until_caught_up)
+    return _marketing_counts(raw, [], out, checkpoint, "marketing_total", label, until_caught_up, end_of_input)
 
 
 def ingest_access_log(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
@@ -224,16 +246,19 @@ def site_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: b
                             "order_id", "first_named", "sub_orders", "quantity", "gmv")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        orders = upsert_window_counts(spark, batch, f"{out}/orders", ["site_id", "day", "order_id"], version=batch_id)
-        touched = batch.select("site_id", "day").distinct()
-        totals = (orders.join(touched, ["site_id", "day"]).groupBy("site_id", "day")
-                  .agg(F.min("first_named").getField("site_name").alias("site_name"),
-                       F.count(F.lit(1)).cast("long").alias("orders"),
-                       F.sum("sub_orders").cast("long").alias("sub_orders"),
-                       F.sum("quantity").cast("long").alias("quantity"),
-                       F.sum("gmv").cast("long").alias("gmv")))
-        upsert_window_counts(spark, totals, f"{out}/totals", ["site_id", "day"], version=batch_id)
+        spark, day = batch.sparkSession, F.unix_date("day")
+        with sinks.cached(batch) as changed:
+            orders = upsert_window_counts(spark, changed, f"{out}/orders", ["site_id", "day", "order_id"],
+                                          version=batch_id, by=day)
+            totals = (orders.join(changed.select("site_id", "day").distinct(), ["site_id", "day"])
+                      .groupBy("site_id", "day")
+                      .agg(F.min("first_named").getField("site_name").alias("site_name"),
+                           F.count(F.lit(1)).cast("long").alias("orders"),
+                           F.sum("sub_orders").cast("long").alias("sub_orders"),
+                           F.sum("quantity").cast("long").alias("quantity"),
+                           F.sum("gmv").cast("long").alias("gmv")))
+            with sinks.cached(totals) as counts:
+                upsert_window_counts(spark, counts, f"{out}/totals", ["site_id", "day"], version=batch_id, by=day)
     rejected = parsed.where(F.col("rejected").isNotNull()).select("msg_offset", "rejected")
     return {
         "site_daily_gmv": start(flat.writeStream.outputMode("update").foreachBatch(write), "site_daily_gmv",

@@ -418,52 +418,6 @@ class DeadlineVerdict(_FirstCreatePay):
                                 "status": "paid" if paid else "timeout"}], VERDICT_COLUMNS)
 
 
-# ---------------------------------------------------------------------------
-# Daily click cap
-
-
-CAP_COLUMNS = ["kind", "seq", "user_id", "ad_id", "province", "city", "ts", "day", "message"]
-CAP_SCHEMA = ("kind string, seq long, user_id long, ad_id long, province string, city string, "
-              "ts timestamp, day date, message string")
-
-
-class DailyClickCap(StatefulProcessor):
-    """Per user, ad and UTC day: pass the first ``max_clicks`` clicks (micro-batch, then
-    event time, then ``seq`` order) and emit one warning on the next. The counter is
-    freed by a timer when the watermark passes the end of the day plus ``retain``, the
-    time for which late clicks may still count. Input: click rows with ``day``; output
-    rows are ``kind = 'click'`` or ``'warning'``."""
-
-    def __init__(self, max_clicks: int, message: str, retain_us: int):
-        self.max_clicks, self.message, self.retain_us = max_clicks, message, retain_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(["us", "seq"], kind="stable", ignore_index=True)
-        current = self.count.get()
-        n = current[0] if current is not None else 0
-        if current is None:   # a new key: the counter and its end-of-day timer start together
-            day = pd.Timestamp(pdf["day"].iloc[0])
-            self.handle.registerTimer(int((day + pd.Timedelta(days=1)).value // 1_000_000) + self.retain_us // US)
-        position = n + 1 + np.arange(len(pdf))
-        passed = pdf[position <= self.max_clicks].assign(kind="click", message=None)
-        warned = pdf[position == self.max_clicks + 1].assign(kind="warning", message=self.message)
-        self.count.update((n + len(pdf),))
-        out = pd.concat([passed, warned], ignore_index=True).rename(columns={"us": "ts"})
-        if len(out):
-            yield out[CAP_COLUMNS]
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.count.clear()
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
 # ---------------------------------------------------------------------------
 # Payment reconciliation
 

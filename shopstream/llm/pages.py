@@ -28,27 +28,31 @@ REGIONS = set("article body div html main section td".split())
 MAIN = {"article", "main"}
 # Names in a class, id or role that mark menus, notices, adverts and reader comments.
 MARKS = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-            "commentlist complementary contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal "
+            "commentlist complementary consent contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal "
             "navbar navigation nav newsletter notice notification pager pagination popup promo promoted promotion "
             "related replies respond search share sharing sidebar social sponsor sponsored subscribe subscription "
             "toolbar widget".split())
 COMMENTS = set("comment comments commentlist disqus replies respond".split())
-# Words that may join a mark in one name, as in "site-footer"; "has-sidebar" marks nothing.
-PARTS = set("area bar block body bottom box button buttons container form global inner item items left link links list "
-            "main page post posts primary right secondary section site slot text title top unit".split())
+# First words of names that tell about the content of an element, not what the element is.
+TELLING = {"has", "no", "with", "without"}
+# Names of an article's own header, such as "entry-header".
+OWN_HEADER = set("article content entry post story".split())
 WORDS = re.compile(r"[a-z]+")
-LINK_DEPTH = 4  # elements between a link and its text, at most
 KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 KERNEL /= KERNEL.sum()
 
 
 @dataclass
 class _Mark:
-    """An element that is marked as no main text; it is kept after all if an article turns up in it."""
+    """An element that is marked as no main text.
+
+    It is kept after all if an article turns up in it, or most of the page's text.
+    """
 
     outer: _Mark | None
     comments: bool
     kept: bool = False
+    size: int = 0
 
 
 @dataclass
@@ -64,10 +68,14 @@ class _Line:
 
 
 def _marks(attrs) -> set[str]:
-    """The marks among the whole names in an element's class, id and role."""
+    """The marks among the words of an element's class, id and role."""
     names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-    words = [set(WORDS.findall(name)) for name in names]
-    return set().union(*[w & MARKS for w in words if w <= MARKS | PARTS])
+    found = set()
+    for name in names:
+        words = WORDS.findall(name)
+        if words and words[0] not in TELLING:
+            found |= MARKS.intersection(words) - ({"header"} if OWN_HEADER.intersection(words) else set())
+    return found
 
 
 class _Reader(HTMLParser):
@@ -75,14 +83,15 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # tag, skipped, region, innermost main element around, innermost marked element around
-        self.open: list[tuple[str, bool, int, str, _Mark | None]] = []
+        # tag, skipped, region, innermost main element around, innermost marked element around, in a link
+        self.open: list[tuple[str, bool, int, str, _Mark | None, bool]] = []
         self.lines: list[_Line] = []
+        self.marks: list[_Mark] = []
         self.around = [0]  # the region around each region; 0 is the page
         self.fresh = True
 
-    def _state(self) -> tuple[bool, int, str, _Mark | None]:
-        return self.open[-1][1:] if self.open else (False, 0, "", None)
+    def _state(self) -> tuple[bool, int, str, _Mark | None, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, "", None, False)
 
     def _mark(self, tag: str, attrs, main: str, mark: _Mark | None) -> _Mark | None:
         """The innermost marked element around the content of a new element.
@@ -93,8 +102,11 @@ class _Reader(HTMLParser):
         marks = _marks(attrs) if tag not in ("html", "body", "main") else set()
         if tag == "article" and main != "article":
             marks &= COMMENTS
+        if main:  # an article has headers of its own
+            marks -= {"header"}
         if marks:
-            return _Mark(mark, not COMMENTS.isdisjoint(marks))
+            self.marks.append(_Mark(mark, not COMMENTS.isdisjoint(marks)))
+            return self.marks[-1]
         around, outer = [], mark
         while outer and not outer.kept:
             around.append(outer)
@@ -114,7 +126,7 @@ class _Reader(HTMLParser):
             self.lines[-1].parts.append((" ", None))
         if tag in VOID:
             return
-        skipped, region, main, mark = self._state()
+        skipped, region, main, mark, link = self._state()
         skipped = skipped or tag in SKIPPED or tag == "header" and not main
         if not skipped:
             mark = self._mark(tag, attrs, main, mark)
@@ -123,7 +135,7 @@ class _Reader(HTMLParser):
             if not main:
                 self.around.append(region)
                 region = len(self.around) - 1
-        self.open.append((tag, skipped, region, tag if tag in MAIN else main, mark))
+        self.open.append((tag, skipped, region, tag if tag in MAIN else main, mark, link or tag == "a"))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -145,7 +157,7 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        skipped, region, main, mark = self._state()
+        skipped, region, main, mark, link = self._state()
         if skipped:
             return
         if self.fresh:
@@ -154,10 +166,23 @@ class _Reader(HTMLParser):
             self.lines.append(_Line(region, bool(main)))
             self.fresh = False
         self.lines[-1].parts.append((data, mark))
-        if any(tag == "a" for tag, *_ in self.open[-LINK_DEPTH:]) and (mark is None or mark.kept):
+        if link and (mark is None or mark.kept):
             self.lines[-1].linked += len(data.strip())
 
 
+def _keep_large_marks(lines: list[_Line], marks: list[_Mark]) -> None:
+    """Keep marked elements that hold most of the text of a page without an article."""
+    total = 0
+    for part, mark in (part for line in lines for part in line.parts):
+        total += len(part.strip())
+        if mark:
+            mark.size += len(part.strip())
+    for mark in reversed(marks):  # elements come after those around them
+        mark.kept = mark.kept or 2 * mark.size > total
+        if mark.outer:
+            mark.outer.size += mark.size
+
+
 def _with_neighbours(content: set[int], lines: list[tuple[_Line, str]], around: list[int]) -> set[int]:
     """``content`` and the regions beside it in the smallest container that has text of other regions too."""
     texts, linked = [0] * len(around), [0] * len(around)
@@ -190,6 +215,8 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
+    if not any(line.main for line in reader.lines):
+        _keep_large_marks(reader.lines, reader.marks)
     lines = [(line, text) for line in reader.lines if (text := line.text())]
     if any(line.main for line, _ in lines):
         lines = [x for x in lines if x[0].main]

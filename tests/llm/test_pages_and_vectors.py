@@ -38,6 +38,21 @@ def test_marks_never_hide_an_article(html, text):
     assert pages.main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["class='header'", "id='site-header'", "class='cookie-consent'", "class='user-comments'",
+                                  "class='google-ads'", "id='subscribe-cta'", "role='navigation'"])
+def test_marked_elements_are_left_out(name):
+    other, text = f"<div {name}><p>Words that are not part of the text</p></div>", "<p>" + "Text of the page. " * 9 + "</p>"
+    assert pages.main_text(f"<body>{other}<div>{text}</div></body>") == ("Text of the page. " * 9).strip()
+    assert pages.main_text(f"<body><div {name}>{text}</div></body>") == ("Text of the page. " * 9).strip()
+    if "header" not in name:
+        assert pages.main_text(f"<article>{text}{other}</article>") == ("Text of the page. " * 9).strip()
+
+
+def test_an_article_keeps_its_own_header():
+    assert pages.main_text("<div class='entry-header'><h1>Head</h1></div><p>Text</p>") == "Head\nText"
+    assert pages.main_text("<article><div class='header'><h1>Head</h1></div><p>Text</p></article>") == "Head\nText"
+
+
 @pytest.mark.parametrize("page", ["{}", "<body>{}</body>", "<body><div><a>Home</a> <a>News</a></div><div>{}</div></body>"])
 @pytest.mark.parametrize("tag", ["section", "div"])
 def test_short_sections_stay_with_long_ones(page, tag):

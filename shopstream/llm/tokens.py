@@ -28,7 +28,7 @@ MIN_PAIRS = 4
 LEAST_GAIN = 0.02
 SLOTS_LOG2 = 20
 ODDS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_200_000
 # Byte-level vocabularies write each byte as one visible character: printable bytes as
 # themselves, all others in order from code point 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}

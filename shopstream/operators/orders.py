@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timecols import duration_us, micros
 from shopstream.operators.sequence import carry_last, time_bucket
+from shopstream.operators.windows import tumbling_bounds, tumbling_key
 
 CREATE, PAY = "create", "pay"
 PAID, PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE = "paid", "paid_late", "timeout", "pay_without_create"
@@ -57,6 +58,16 @@ def order_status(orders: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     return firsts.select("order_id", "create_ts", "pay_ts", status.alias("status"))
 
 
+def funnel_by_hour(outcomes: DataFrame) -> DataFrame:
+    """Orders by the UTC hour of their creation, and how many of them have each outcome of :func:`order_status`."""
+    hour, size_us = tumbling_key("create_ts", "1 hour")
+    count = lambda status: F.count(F.when(F.col("status") == status, 1))
+    return (outcomes.where(F.col("create_ts").isNotNull()).groupBy(hour.alias("_k"))
+            .agg(F.count("*").alias("created"), count("paid").alias("paid"), count("paid_late").alias("paid_late"),
+                 count("timeout").alias("timed_out"))
+            .select(*tumbling_bounds("_k", size_us), "created", "paid", "paid_late", "timed_out"))
+
+
 def order_deadline_verdicts(orders: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     """Per created order: deadline = earliest create + ``timeout``; ``paid`` when the
     earliest pay is before it, else ``timeout``."""

@@ -41,6 +41,11 @@ def order_status(spark: SparkSession, base: str, target: str | None = None) -> D
     return sinks.published(orders.order_status(order_rows(spark, base)), "order_status", target, by="status")
 
 
+def order_funnel_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Orders created per UTC hour, paid in time, paid late and timed out."""
+    return orders.funnel_by_hour(orders.order_status(order_rows(spark, base)))
+
+
 def order_deadline_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return orders.order_deadline_verdicts(order_rows(spark, base))
 

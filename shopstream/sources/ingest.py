@@ -60,6 +60,37 @@ def parse_behavior_lines(lines: DataFrame, fail_fast: bool = False) -> DataFrame
                        F.when(~good, bad_line).alias("rejected"))
 
 
+# Fields of a text line and their types, in order; the last one is the event time in epoch seconds.
+EVENT_LINES = {
+    "ad_click": {"user_id": "bigint", "ad_id": "bigint", "province": "string", "city": "string", "event_time": "bigint"},
+    "login": {"user_id": "bigint", "ip": "string", "event_type": "string", "event_time": "bigint"},
+    "order": {"order_id": "bigint", "event_type": "string", "tx_id": "string", "event_time": "bigint"},
+    "receipt": {"tx_id": "string", "pay_channel": "string", "event_time": "bigint"},
+}
+
+
+def parse_event_lines(lines: DataFrame, feed: str, fail_fast: bool = False) -> DataFrame:
+    """Comma-separated lines (column ``value``) of a feed in ``EVENT_LINES``: its fields, ``ts`` and ``rejected``.
+
+    All fields must be there, and numbers must be whole and fit their columns;
+    fields past those are ignored. An order's empty ``tx_id`` becomes NULL. Other
+    lines are kept in ``rejected``, or end the job with ``fail_fast``.
+    """
+    parts, fields = F.split("value", ",", -1), []
+    for i, (name, kind) in enumerate(EVENT_LINES[feed].items()):
+        text = trim_blanks(F.get(parts, F.lit(i)))
+        fields.append((text if kind == "string" else F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(kind))).alias(name))
+    good = _all_present(*EVENT_LINES[feed]) & F.col("event_time").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    good = F.coalesce(good, F.lit(False))
+    bad_line = F.raise_error(F.concat(F.lit("malformed line: "), "value")).cast("string") if fail_fast else F.col("value")
+    values = {name: F.col(name) for name in EVENT_LINES[feed] if name != "event_time"}
+    if feed == "order":
+        values["tx_id"] = empty_to_null("tx_id")
+    return lines.select("value", *fields).select(
+        *[F.when(good, value).alias(name) for name, value in values.items()],
+        ts_from_seconds(F.when(good, F.col("event_time"))).alias("ts"), F.when(~good, bad_line).alias("rejected"))
+
+
 def ingest_ad_clicks(raw: DataFrame) -> DataFrame:
     """Ad clicks: ``seq, user_id, ad_id, province, city, ts, valid`` (names trimmed)."""
     return raw.select(

@@ -31,7 +31,7 @@ from shopstream.operators.gmv import BUSINESS_UTC_OFFSET_HOURS
 from shopstream.operators.payments import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
 from shopstream.operators.windows import top_n
 from shopstream.session import use_rocksdb_state
-from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_sub_orders
+from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_event_lines, parse_sub_orders
 from shopstream.sources.sinks import read_window_counts, upsert_window_counts
 from shopstream.streaming import sinks, stateful
 from shopstream.streaming.runner import start
@@ -67,6 +67,7 @@ def hourly_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_caug
 
 
 ITEM_WINDOWS = SlidingCounts(["item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views", together=3)
+CATEGORY_WINDOWS = SlidingCounts(["category_id", "item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views", together=3)
 URL_WINDOWS = SlidingCounts(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views", together=12)
 
 
@@ -81,6 +82,20 @@ def hot_items(raw: DataFrame, out: str, checkpoint: str, n: int = 3, until_caugh
                                        f"{checkpoint}/ranking", f"{out}/ranking", ranked, until_caught_up, end_of_input)}
 
 
+def hot_items_by_category(raw: DataFrame, out: str, checkpoint: str, n: int = 3, until_caught_up: bool = True,
+                          end_of_input: bool = False) -> dict[str, StreamingQuery]:
+    """Top ``n`` items of every category and 1-hour window sliding by 5 minutes, appended to
+    ``out/ranking`` once the window is final."""
+    views = traffic.page_view_rows(ingest_behavior(raw)).where(F.col("category_id").isNotNull())
+
+    def ranked(closed: DataFrame) -> DataFrame:
+        return (top_n(closed, ["window_end", "category_id"], [F.desc("views"), F.asc("item_id")], n)
+                .select("window_start", "window_end", "category_id", "rank", "item_id", "views"))
+    return {"hot_items_by_category": report_closed(CATEGORY_WINDOWS, views, "hot_items_by_category",
+                                                   f"{checkpoint}/ranking", f"{out}/ranking", ranked, until_caught_up,
+                                                   end_of_input)}
+
+
 def _late_rows(rows: DataFrame, closes: str, name: str, checkpoint: str, until_caught_up: bool) -> dict[str, StreamingQuery]:
     writer = late_rows(rows, closes).writeStream.outputMode("append").format("noop")
     return {name: start(writer, name, f"{checkpoint}/late", until_caught_up)}
@@ -120,9 +135,9 @@ def rejected_lines(raw: DataFrame, out: str, checkpoint: str, name: str, until_c
     return start(_parquet(bad, f"{out}/rejected"), name, f"{checkpoint}/rejected", until_caught_up)
 
 
-def hot_urls(raw: DataFrame, out: str, checkpoint: str, n: int = 5, until_caught_up: bool = True,
+def hot_urls(raw: DataFrame, out: str, checkpoint: str, n: int | None = 5, until_caught_up: bool = True,
              end_of_input: bool = False) -> dict[str, StreamingQuery]:
-    """Top ``n`` URLs of every 10-minute window sliding by 5 seconds, appended to
+    """Top ``n`` URLs (or all, with None) of every 10-minute window sliding by 5 seconds, appended to
     ``out/ranking`` once final (1 s disorder plus 60 s allowed lateness);
     unparseable lines to ``out/rejected``."""
     def ranked(closed: DataFrame) -> DataFrame:
@@ -225,9 +240,29 @@ def ingest_sub_orders(raw: DataFrame, out: str, checkpoint: str, until_caught_up
                                        "ingest_sub_orders", f"{checkpoint}/messages", until_caught_up)}
 
 
-def site_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+def ingest_event_lines(lines: dict[str, DataFrame], out: str, checkpoint: str, fail_fast: bool = False,
+                       until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """Load text lines of several feeds (:data:`shopstream.sources.ingest.EVENT_LINES`).
+
+    Parsed rows are appended to ``out/<feed>``, malformed lines to ``out/rejected/<feed>``.
+    """
+    def load(feed: str) -> StreamingQuery:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            bad = F.col("rejected").isNotNull()
+            with sinks.cached(batch) as rows:
+                sinks.write_batch(rows.where(~bad).drop("rejected"), f"{out}/{feed}", batch_id)
+                sinks.write_batch(rows.where(bad).select("rejected"), f"{out}/rejected/{feed}", batch_id)
+        parsed = parse_event_lines(lines[feed], feed, fail_fast)
+        return start(parsed.writeStream.foreachBatch(write), f"{feed}_lines", f"{checkpoint}/{feed}", until_caught_up)
+    return {f"{feed}_lines": load(feed) for feed in lines}
+
+
+def site_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True,
+                   every: str | None = None) -> dict[str, StreamingQuery]:
     """Per site and UTC+8 day totals, refreshed in ``out/totals`` after every micro-batch.
 
+    A query that runs on can refresh them at a fixed interval, ``every``.
+
     The streaming state is one row per site, day and order (so distinct
     orders stay exact without holding a set per day). Each batch's updated
     order rows are upserted into ``out/orders``; the site-days they touch are
@@ -262,9 +297,9 @@ def site_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: b
     rejected = parsed.where(F.col("rejected").isNotNull()).select("msg_offset", "rejected")
     return {
         "site_daily_gmv": start(flat.writeStream.outputMode("update").foreachBatch(write), "site_daily_gmv",
-                                f"{checkpoint}/totals", until_caught_up),
+                                f"{checkpoint}/totals", until_caught_up, every),
         "site_daily_gmv_rejected": start(_parquet(rejected, f"{out}/rejected"), "site_daily_gmv_rejected",
-                                         f"{checkpoint}/rejected", until_caught_up),
+                                         f"{checkpoint}/rejected", until_caught_up, every),
     }
 
 

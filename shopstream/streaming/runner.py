@@ -27,6 +27,14 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder}/{name}")
 
 
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files that arrive in ``folder``, in column ``value``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
 @dataclass
 class StreamRun:
     """Progress of one or more finished streaming queries."""
@@ -43,11 +51,18 @@ class StreamRun:
         return out
 
 
-def start(writer: DataStreamWriter, name: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
-    """Start a query with its checkpoint; ``until_caught_up`` processes what is available and stops."""
+def start(writer: DataStreamWriter, name: str, checkpoint: str, until_caught_up: bool = True,
+          every: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint; ``until_caught_up`` processes what is available and stops.
+
+    Otherwise the query runs on, with a micro-batch ``every`` such interval ("1
+    second"), or as soon as there is input.
+    """
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
 
 

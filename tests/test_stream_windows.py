@@ -1,15 +1,20 @@
 """Streams that count in windows, cap clicks and upsert tables, over small made-up micro-batches."""
 
 import glob
+import json
 import os
+import time
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.sources.ingest import parse_event_lines
 from shopstream.sources.sinks import current_parts, read_window_counts, upsert_window_counts
+from shopstream.sources.tables import SCHEMAS
 from shopstream.streaming import detectors, jobs
-from shopstream.streaming.runner import await_all
+from shopstream.streaming.runner import await_all, read_line_stream
 from shopstream.streaming.windows import SlidingCounts, report_closed
 
 SIZE, SLIDE, DELAY = 10, 5, 2   # seconds
@@ -122,3 +127,44 @@ def test_upserts_write_only_the_parts_they_touch(spark, scratch):
     upsert_window_counts(spark, rows((2, "a", 6)), table, ["hour", "key"], version=100, by=F.col("hour"))
     assert all("v=000000000100" in path for path in current_parts(spark, table).values())
     assert content() == [(1, "a", 1), (1, "b", 2), (2, "a", 6), (3, "a", 1)]
+
+
+def test_lines_of_two_files_are_loaded_once_each(spark, scratch):
+    lines, out, checkpoint = (os.path.join(scratch, d) for d in ("lines", "out", "checkpoint"))
+    files = [["1,7, North ,Town,60,more", "1,7,North,Town", "1.5,7,North,Town,60"], ["2,7,,Town,61", "", "2,7,,Town,61"]]
+    for rows in files:   # the second file arrives after a stop
+        spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.mode("append").text(lines)
+        await_all(jobs.ingest_event_lines({"ad_click": read_line_stream(spark, lines)}, out, checkpoint))
+    good = spark.read.parquet(f"{out}/ad_click/*").select("user_id", "ad_id", "province", "city", F.unix_seconds("ts"))
+    assert sorted(map(tuple, good.collect())) == [(1, 7, "North", "Town", 60), *[(2, 7, "", "Town", 61)] * 2]
+    bad = spark.read.parquet(f"{out}/rejected/ad_click/*").collect()
+    assert sorted(r[0] for r in bad) == ["", "1,7,North,Town", "1.5,7,North,Town,60"]
+    order = parse_event_lines(spark.createDataFrame([("5,create,,60",)], "value string"), "order").first()
+    assert order["order_id"] == 5 and order["tx_id"] is None and order["rejected"] is None
+
+
+def test_totals_are_refreshed_while_a_stream_runs(spark, scratch):
+    feed = Feed(spark, os.path.join(scratch, "feed"), SCHEMAS["sub_order_msgs"])
+    message = lambda n: (n, 0, datetime(2026, 3, 2), json.dumps({
+        "userId": 1, "orderId": n, "subOrderId": n, "siteId": 1, "siteName": "S", "cityId": 1, "cityName": "C",
+        "warehouseId": 1, "merchandiseId": 1, "price": 5, "quantity": 2, "orderStatus": 1, "isNewOrder": 0,
+        "timestamp": 1772409600000}))
+    feed.add([message(1)])
+    queries = jobs.site_daily_gmv(feed.stream(), scratch, os.path.join(scratch, "checkpoint"), until_caught_up=False,
+                                  every="1 second")
+    try:
+        for orders in (1, 2):
+            deadline = time.time() + 60
+            while time.time() < deadline:
+                totals = read_window_counts(spark, os.path.join(scratch, "totals"))
+                if totals is not None and [r["orders"] for r in totals.collect()] == [orders]:
+                    break
+                time.sleep(0.5)
+            else:
+                pytest.fail(f"no total of {orders} orders")
+            if orders == 1:
+                feed.add([message(2)])
+        assert all(q.isActive for q in queries.values())
+    finally:
+        for q in queries.values():
+            q.stop()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.timecols import day_of
+from shopstream.operators.windows import complete_ranking
 
 # Business days are calendar days in UTC+8, so they change at 16:00 UTC.
 BUSINESS_UTC_OFFSET_HOURS = 8
@@ -41,3 +42,19 @@ def city_daily_gmv(subs: DataFrame) -> DataFrame:
 
 def totals_columns(key: str, name: str) -> Sequence[str]:
     return [key, "day", name, "orders", "sub_orders", "quantity", "gmv"]
+
+
+def customer_value(subs: DataFrame) -> DataFrame:
+    """All customers ranked by what they spent, ties by ``user_id``.
+
+    Of a sub-order's messages only the latest counts, by time, then offset, so
+    redelivered messages change nothing. Those without a customer are left out.
+    """
+    fields = ["user_id", "order_id", "price", "quantity", "ts"]
+    latest = (subs.groupBy("sub_order_id").agg(F.max_by(F.struct(*fields), F.struct("ts", "msg_offset")).alias("m"))
+              .select("m.*").where(F.col("user_id").isNotNull()))
+    spent = latest.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.count("*").alias("sub_orders"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("price") * F.col("quantity")).alias("gmv"), F.min("ts").alias("first_order_ts"),
+        F.max("ts").alias("last_order_ts"))
+    return complete_ranking(spent, [], [F.desc("gmv"), F.asc("user_id")]).select("rank", *spent.columns)

@@ -14,6 +14,7 @@ from shopstream.functions.timecols import day_of, duration_us, micros
 from shopstream.operators.sequence import arrival_bucket, carry_last, neighbors, time_bucket
 
 FAIL = "fail"
+SUCCESS = "success"
 
 
 def _is_fail() -> Column:
@@ -69,6 +70,29 @@ def alerts_per_user_day(logins: DataFrame, within: str = "2 seconds") -> DataFra
         "user_id", "day", "alerts", "first_alert_ts", "last_alert_ts", F.col("ips").cast("long"))
 
 
+def suspected_takeovers(logins: DataFrame, within: str = "2 seconds", min_fails: int = 2) -> DataFrame:
+    """Successes that directly end a series of at least ``min_fails`` failures of the same user.
+
+    Rows go by ``ts``, then ``seq``, and each comes less than ``within`` after the
+    one before. A series is named by its first failure and has at most one success.
+    """
+    order, minute = ["ts", "seq"], time_bucket("ts")
+    rows = logins.select("seq", "user_id", "ts", "ip", _is_fail().alias("fail"),
+                         F.coalesce(F.col("event_type") == F.lit(SUCCESS), F.lit(False)).alias("success"))
+    rows = neighbors(rows, ["user_id"], order, minute, F.struct("fail", "ts"), prev_name="prev", next_name=None)
+    goes_on = F.coalesce(F.col("prev.fail") & (micros("ts") - micros("prev.ts") < duration_us(within)), F.lit(False))
+    rows = rows.withColumn("goes_on", goes_on)
+    rows = carry_last(rows, ["user_id"], order, minute,
+                      F.when(F.col("fail") & ~F.col("goes_on"), F.struct("ts", "seq")), "series")
+    ended = F.max(F.when(F.col("success"), F.struct("seq", "ts", "ip"))).alias("login")
+    return (rows.where(F.col("fail") | (F.col("success") & F.col("goes_on"))).groupBy("user_id", "series")
+            .agg(ended, F.count_if("fail").alias("fails"),
+                 F.count_distinct(F.when(F.col("fail"), F.col("ip"))).alias("fail_ips"))
+            .where(F.col("login").isNotNull() & (F.col("fails") >= min_fails))
+            .select("login.seq", "user_id", F.col("login.ts").alias("login_ts"), "login.ip",
+                    F.col("series.ts").alias("first_fail_ts"), "fails", "fail_ips"))
+
+
 BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
 
 

@@ -27,3 +27,24 @@ def marketing_total(events: DataFrame, size: str = "1 hour", slide: str = "10 se
     counts = sliding_counts(without_uninstalls(events), [], "ts", size, slide, "events")
     return counts.select("window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"),
                          F.lit(TOTAL_BEHAVIOR).alias("behavior"), "events")
+
+
+def install_funnel(events: DataFrame) -> DataFrame:
+    """Users per channel who clicked, then downloaded the app, then installed it (behaviors as stored).
+
+    Steps count within one channel, NULL being one, and a step may come at the same
+    time as the one before. Only a user's first click, the first download from then
+    on and the last install matter.
+    """
+    key, at = ["channel", "user_id"], lambda kind: F.when(F.col("behavior") == kind, F.col("ts"))
+    users = events.groupBy(*key).agg(F.min(at("CLICK")).alias("click"), F.max(at("INSTALL")).alias("install"))
+    users = users.where(F.col("click").isNotNull())
+    downloads = events.where(F.col("behavior") == "DOWNLOAD").select(
+        F.col("channel").alias("d_channel"), F.col("user_id").alias("d_user"), F.col("ts").alias("download"))
+    same = (F.col("channel").eqNullSafe(F.col("d_channel")) & (F.col("user_id") == F.col("d_user"))
+            & (F.col("download") >= F.col("click")))
+    steps = users.join(downloads, same, "left").groupBy(*key).agg(
+        F.min("download").alias("download"), F.first("install").alias("install"))
+    return steps.groupBy("channel").agg(
+        F.count("*").alias("clicked"), F.count("download").alias("downloaded"),
+        F.count_if(F.col("install") >= F.col("download")).alias("installed"))

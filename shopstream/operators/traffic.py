@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.hashing import DEFAULT_BITS, bitmap_offset
 from shopstream.functions.timecols import micros
 from shopstream.operators.windows import (
-    leaderboard, sliding_counts, top_n, tumbling_bounds, tumbling_counts, tumbling_key)
+    complete_ranking, leaderboard, sliding_counts, top_n, tumbling_bounds, tumbling_counts, tumbling_key)
 
 PAGE_VIEW = "pv"
 
@@ -52,8 +52,8 @@ def url_view_counts(requests: DataFrame, size: str = "10 minutes", slide: str =
 def hot_urls(requests: DataFrame, n: int | None = 5, size: str = "10 minutes",
              slide: str = "5 seconds") -> DataFrame:
     """Top ``n`` URLs per window (``n=None``: the full ranking), ties by URL code points."""
-    counts = url_view_counts(requests, size, slide)
-    ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("url")], n)
+    counts, order = url_view_counts(requests, size, slide), [F.desc("views"), F.asc("url")]
+    ranked = top_n(counts, ["window_end"], order, n) if n else complete_ranking(counts, ["window_end"], order)
     return ranked.select("window_start", "window_end", "rank", "url", "views")
 
 

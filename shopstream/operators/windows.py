@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.timecols import duration_us, floordiv, format_utc, micros
+from shopstream.session import shared_dir
 
 
 def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
@@ -147,6 +148,27 @@ def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: i
     return ranked
 
 
+def complete_ranking(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
+                     rank_name: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, ... within each partition by ``order``, which must leave no ties.
+
+    Spark cuts the sorted rows into ranges of like size, and a row's number is its
+    place in its range plus the rows of its partition in earlier ranges. So no task
+    sorts a whole partition, and ``partition`` may be empty. The ranges are
+    checkpointed, because a range cut anew could hold other rows.
+    """
+    shared_dir(df.sparkSession)  # names the checkpoint folder
+    ranges = (df.repartitionByRange(*[F.asc(c) for c in partition], *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    key = [*partition, "_range"]
+    earlier = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*key).agg(F.count("*").alias("_rows"))
+    before = sizes.select(*key, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return (ranges.withColumn("_place", place).join(before, key)
+            .select(*df.columns, (F.col("_place") + F.col("_before")).alias(rank_name)))
+
+
 def leaderboard(ranked: DataFrame, key: str, count: str = "views", rank: str = "rank",
                 rule_width: int = 32) -> DataFrame:
     """Fold each window's ranking into one text report.

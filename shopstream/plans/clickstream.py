@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import traffic
+from shopstream.operators import shoppers, traffic
 from shopstream.sources import sinks
 from shopstream.sources.ingest import ingest_behavior, parse_behavior_lines
 from shopstream.sources.tables import read_table
@@ -94,3 +94,18 @@ def running_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.behavior_counts(behavior(spark, base))
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Visits per user, split at 30 minutes of inactivity."""
+    return shoppers.sessions(behavior(spark, base))
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the visitors first seen on each shop day, how many come back on each later day."""
+    return shoppers.retention(behavior(spark, base))
+
+
+def bought_after_viewing(spark: SparkSession, base: str) -> DataFrame:
+    """For every viewed item, the 3 other items that its viewers most often went on to buy."""
+    return shoppers.bought_after_viewing(behavior(spark, base))

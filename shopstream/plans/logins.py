@@ -37,6 +37,11 @@ def login_alerts_per_user_day(spark: SparkSession, base: str) -> DataFrame:
     return logins.alerts_per_user_day(login_rows(spark, base))
 
 
+def suspected_takeovers(spark: SparkSession, base: str) -> DataFrame:
+    """Successful logins right after a series of quick failures: password attacks that may have got in."""
+    return logins.suspected_takeovers(login_rows(spark, base))
+
+
 def publish_alerts_to_topic(spark: SparkSession, base: str, servers: str | None = None,
                             topic: str = "login-fail-alerts") -> DataFrame:
     """Login-failure alerts as unkeyed JSON text messages; published to ``topic`` when

@@ -23,3 +23,8 @@ def marketing_by_channel(spark: SparkSession, base: str, target: str | None = No
 def marketing_total(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Windowed counts across channels, written to a results table."""
     return sinks.published(marketing.marketing_total(marketing_rows(spark, base)), "marketing_total", target)
+
+
+def marketing_install_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per promotion channel, how many users clicked, went on to download the app and then installed it."""
+    return marketing.install_funnel(marketing_rows(spark, base))

@@ -42,6 +42,11 @@ def city_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     return gmv.city_daily_gmv(accepted(spark, base))
 
 
+def customer_value(spark: SparkSession, base: str) -> DataFrame:
+    """All customers ranked by what they spent, with their orders and first and last purchase."""
+    return gmv.customer_value(accepted(spark, base))
+
+
 def consume_sub_order_topic(spark: SparkSession, base: str,
                             starting_offsets: dict[int, int] | str = "earliest") -> DataFrame:
     """The sub-order topic's messages from chosen starting offsets (default: all),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,30 +126,53 @@ def read_window_counts(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(*parts.values()) if parts else None
 
 
-def upsert_window_counts(spark: SparkSession, counts: DataFrame, target: str, keys: Sequence[str],
-                         version: int | None = None, by: Column | None = None) -> DataFrame:
-    """Replace the rows of ``target`` whose ``keys`` appear in ``counts``; add the rest.
-
-    ``by`` is an integer that follows from the keys, such as the number of the
-    hour. Rows with the same value form a part of the table, and only parts with
-    rows in ``counts`` are written again. ``version`` names this upsert (a
-    streaming batch id, so that a replayed batch gives the same table); by
-    default it is the next one. ``counts`` is read several times, so it should be
-    cached or cheap. Returns the table's current rows.
-    """
+def _write_version(spark: SparkSession, rows: DataFrame, target: str, version: int | None, by: Column | None,
+                   combine: Callable[[DataFrame], DataFrame]) -> str:
+    """Write the parts of ``target`` that ``rows`` touch, ``combine`` of their former rows; return the version's folder."""
     if version is None:
         version = max((int(name[2:]) for name in _children(spark, target) if name.startswith("v=")), default=-1) + 1
     part = F.coalesce((by if by is not None else F.lit(0)).cast("bigint"), F.lit(-1))
     older = current_parts(spark, target, before=version)
-    touched = {f"part={row[0]}" for row in counts.select(part).distinct().collect()}  # one value per open part
+    touched = {f"part={row[0]}" for row in rows.select(part).distinct().collect()}  # one value per open part
     if version % WHOLE_EVERY == 0:
         touched |= older.keys()
-    merged, before = counts, [older[name] for name in sorted(touched) if name in older]
+    merged, before = rows, [older[name] for name in sorted(touched) if name in older]
     if before:
-        kept = spark.read.schema(counts.schema).parquet(*before)
-        merged = kept.join(counts.select(*keys), list(keys), "left_anti").unionByName(counts)
+        merged = combine(spark.read.schema(rows.schema).parquet(*before))
     path = _version_dir(target, version)
     merged.withColumn("part", part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
     if not touched and not older:  # an empty table still has its columns
-        counts.limit(0).write.mode("overwrite").parquet(os.path.join(path, "part=-1"))
+        rows.limit(0).write.mode("overwrite").parquet(os.path.join(path, "part=-1"))
+    return path
+
+
+def upsert_window_counts(spark: SparkSession, counts: DataFrame, target: str, keys: Sequence[str],
+                         version: int | None = None, by: Column | None = None) -> DataFrame:
+    """Replace the rows of ``target`` whose ``keys`` appear in ``counts``; add the rest.
+
+    A NULL key replaces a NULL key. ``by`` is an integer that follows from the keys, such as the number of the
+    hour. Rows with the same value form a part of the table, and only parts with
+    rows in ``counts`` are written again. ``version`` names this upsert (a
+    streaming batch id, so that a replayed batch gives the same table); by
+    default it is the next one. ``counts`` is read several times, so it should be
+    cached or cheap. Returns the table's current rows.
+    """
+    def replace(kept: DataFrame) -> DataFrame:
+        new = counts.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        return kept.join(new, same, "left_anti").unionByName(counts)
+    _write_version(spark, counts, target, version, by, replace)
     return read_window_counts(spark, target)
+
+
+def add_to_counts(spark: SparkSession, partial: DataFrame, target: str, add_up: Callable[[DataFrame], DataFrame],
+                  version: int, by: Column) -> DataFrame:
+    """Merge a micro-batch's ``partial`` aggregates into those that ``target`` holds.
+
+    ``add_up`` aggregates rows of the table's form to one per key, and may see
+    rows that are already whole. Parts and versions are those of
+    :func:`upsert_window_counts`. Returns the rows of the parts just written:
+    whatever ``partial`` touches, complete.
+    """
+    path = _write_version(spark, partial, target, version, by, lambda kept: add_up(kept.unionByName(partial)))
+    return spark.read.schema(partial.schema).parquet(path)

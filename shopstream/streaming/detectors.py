@@ -14,7 +14,7 @@ from shopstream.operators.logins import FAIL
 from shopstream.operators.orders import CREATE, PAY
 from shopstream.session import use_rocksdb_state
 from shopstream.sources.ingest import ingest_ad_clicks, ingest_logins, ingest_orders
-from shopstream.sources.sinks import current_parts, upsert_window_counts
+from shopstream.sources.sinks import add_to_counts, current_parts, upsert_window_counts
 from shopstream.streaming import sinks, stateful
 from shopstream.streaming.runner import start
 from shopstream.streaming.windows import SlidingCounts, report_closed
@@ -43,6 +43,25 @@ def login_fail_alerts(raw: DataFrame, out: str, checkpoint: str, within: str = "
                                        f"{checkpoint}/alerts", until_caught_up)}
 
 
+def login_alerts_per_user_day(raw: DataFrame, out: str, checkpoint: str, within: str = "2 seconds",
+                              until_caught_up: bool = True) -> dict[str, StreamingQuery]:
+    """Arrival-order alerts so far per user and UTC day, refreshed in ``out/counts`` after every micro-batch.
+
+    There is no watermark, so a day's count may still rise after later days have begun.
+    """
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("user_id", "day").agg(F.sum("alerts").alias("alerts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = add_up(batch.select("user_id", day_of("last_fail_ts").alias("day"), F.lit(1).cast("long").alias("alerts")))
+        with sinks.cached(new) as partial:
+            add_to_counts(batch.sparkSession, partial, f"{out}/counts", add_up, batch_id, F.unix_date("day"))
+    alerts = stateful.per_key(_logins(raw), ["user_id"], stateful.ArrivalFailAlerts(duration_us(within)),
+                              stateful.ALERT_SCHEMA, time_mode="None")
+    return {"login_alerts_per_user_day": start(alerts.writeStream.foreachBatch(write), "login_alerts_per_user_day",
+                                               f"{checkpoint}/counts", until_caught_up)}
+
+
 def login_fail_pattern(raw: DataFrame, out: str, checkpoint: str, within: str = "2 seconds",
                        disorder: str = LOGIN_DISORDER, until_caught_up: bool = True) -> dict[str, StreamingQuery]:
     """Event-time fail -> fail pairs; rows are matched once the watermark passes them."""

@@ -32,10 +32,10 @@ from shopstream.operators.payments import MATCHED, UNMATCHED_PAY, UNMATCHED_RECE
 from shopstream.operators.windows import top_n
 from shopstream.session import use_rocksdb_state
 from shopstream.sources.ingest import ingest_behavior, parse_access_log, parse_event_lines, parse_sub_orders
-from shopstream.sources.sinks import read_window_counts, upsert_window_counts
+from shopstream.sources.sinks import add_to_counts, read_window_counts, upsert_window_counts
 from shopstream.streaming import sinks, stateful
 from shopstream.streaming.runner import start
-from shopstream.streaming.windows import SlidingCounts, late_rows, report_closed
+from shopstream.streaming.windows import LAST_BATCH, SlidingCounts, late_rows, open_groups, report_closed
 
 ASCENDING_DELAY = "1 millisecond"   # ascending timestamps: watermark = max time - 1 ms
 LOG_DELAY = "61 seconds"            # 1 s disorder plus 60 s allowed lateness
@@ -66,6 +66,30 @@ def hourly_unique_visitors(raw: DataFrame, out: str, checkpoint: str, until_caug
                                             "hourly_unique_visitors", f"{checkpoint}/hours", until_caught_up)}
 
 
+def hourly_traffic_summary(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True,
+                           end_of_input: bool = False) -> dict[str, StreamingQuery]:
+    """Views, exact visitors and views per visitor of every UTC hour, appended to ``out/hours`` once it is final.
+
+    With ``end_of_input`` the hours that are still open when the job has caught
+    up are reported too. They lie in the state of the first aggregation, one row
+    per hour and user.
+    """
+    def summed(per_user: DataFrame) -> DataFrame:
+        return per_user.groupBy("window").agg(F.sum("n").alias("views"), F.count("*").alias("visitors"))
+
+    def report(hours: DataFrame, batch_id: int) -> None:
+        hours = sinks.flatten_window(hours).withColumn("views_per_visitor", F.col("views") / F.col("visitors"))
+        sinks.write_batch(hours, f"{out}/hours", batch_id)
+
+    per_user = views_stream(raw).groupBy(F.window("ts", "1 hour"), "user_id").agg(F.count("*").alias("n"))
+    query = start(summed(per_user).writeStream.outputMode("append").foreachBatch(report), "hourly_traffic_summary",
+                  f"{checkpoint}/hours", until_caught_up or end_of_input)
+    if end_of_input:
+        query.awaitTermination()
+        report(summed(open_groups(raw.sparkSession, f"{checkpoint}/hours", "user_id", "n bigint")), LAST_BATCH)
+    return {"hourly_traffic_summary": query}
+
+
 ITEM_WINDOWS = SlidingCounts(["item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views", together=3)
 CATEGORY_WINDOWS = SlidingCounts(["category_id", "item_id"], "1 hour", "5 minutes", ASCENDING_DELAY, "views", together=3)
 URL_WINDOWS = SlidingCounts(["url"], "10 minutes", "5 seconds", LOG_DELAY, "views", together=12)
@@ -303,6 +327,40 @@ def site_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: b
     }
 
 
+def city_daily_gmv(raw: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True,
+                   every: str | None = None) -> dict[str, StreamingQuery]:
+    """Per city and UTC+8 day totals, refreshed in ``out/totals`` after every micro-batch.
+
+    A message counts however late it is, so there is no watermark. A micro-batch is
+    summed up per city, day and order and added to ``out/orders``, a table with a
+    part per day, from which the totals of the days it touches are summed again.
+    Payloads that do not parse go to ``out/rejected``.
+    """
+    key, sums = ["city_id", "day"], ["sub_orders", "quantity", "gmv"]
+
+    def add_up(orders: DataFrame) -> DataFrame:
+        return orders.groupBy(*key, "order_id").agg(F.min("named").alias("named"), *[F.sum(c).alias(c) for c in sums])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, F.unix_date("day")
+        with sinks.cached(batch) as parsed:
+            bad = F.col("rejected").isNotNull()
+            sinks.write_batch(parsed.where(bad).select("msg_offset", "rejected"), f"{out}/rejected", batch_id)
+            named = F.when(F.col("city_name").isNotNull(), F.struct("ts", "msg_offset", "city_name"))
+            orders = add_up(parsed.where(~bad).select(
+                "city_id", day_of("ts", BUSINESS_UTC_OFFSET_HOURS).alias("day"), "order_id", named.alias("named"),
+                F.lit(1).cast("long").alias("sub_orders"), F.col("quantity").cast("long").alias("quantity"),
+                (F.col("price") * F.col("quantity")).cast("long").alias("gmv")))
+            with sinks.cached(orders) as partial:
+                days = add_to_counts(spark, partial, f"{out}/orders", add_up, batch_id, day)
+            totals = days.groupBy(*key).agg(F.min("named").getField("city_name").alias("city_name"),
+                                            F.count("*").alias("orders"), *[F.sum(c).alias(c) for c in sums])
+            with sinks.cached(totals) as counts:
+                upsert_window_counts(spark, counts, f"{out}/totals", key, version=batch_id, by=day)
+    return {"city_daily_gmv": start(sub_order_stream(raw).writeStream.foreachBatch(write), "city_daily_gmv",
+                                    f"{checkpoint}/totals", until_caught_up, every)}
+
+
 def pays_stream(raw_orders: DataFrame, delay: str) -> DataFrame:
     tx = trim_blanks("tx_id")
     return (raw_orders.select("seq", "order_id", tx.alias("tx_id"), ts_from_seconds("event_time").alias("pay_ts"))

@@ -84,6 +84,17 @@ class SlidingCounts:
                             .select("span_end", *self.keys, "v.*"))
 
 
+def open_groups(spark: SparkSession, checkpoint: str, key: str, values: str) -> DataFrame:
+    """``(window, key, *values)`` of the groups that a stopped query's first aggregation still holds in its state."""
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().collect()
+    for operator in operators:
+        state = spark.read.format("statestore").option("operatorId", operator[0]).load(checkpoint)
+        if key in state.schema["key"].dataType.names:
+            return state.select("key.window", f"key.{key}", F.col("value").cast(f"struct<{values.replace(' ', ': ')}>").alias("v")
+                                ).select("window", key, "v.*")
+    raise ValueError(f"no aggregation by {key} in {checkpoint}")
+
+
 def report_closed(counts: SlidingCounts, rows: DataFrame, name: str, checkpoint: str, path: str,
                   report: Callable[[DataFrame], DataFrame], until_caught_up: bool = True,
                   end_of_input: bool = False) -> StreamingQuery:

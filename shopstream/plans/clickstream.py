@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import shoppers, traffic
+from shopstream.operators import recommend, shoppers, traffic
 from shopstream.sources import sinks
 from shopstream.sources.ingest import ingest_behavior, parse_behavior_lines
 from shopstream.sources.tables import read_table
@@ -109,3 +109,8 @@ def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
 def bought_after_viewing(spark: SparkSession, base: str) -> DataFrame:
     """For every viewed item, the 3 other items that its viewers most often went on to buy."""
     return shoppers.bought_after_viewing(behavior(spark, base))
+
+
+def recommend_items(spark: SparkSession, base: str) -> DataFrame:
+    """Ten new items for every user, learned from what all users view, favour, cart and buy close together."""
+    return recommend.recommend_items(behavior(spark, base))

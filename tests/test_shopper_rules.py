@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import gmv, logins, marketing, shoppers
+from shopstream.operators import gmv, logins, marketing, recommend, shoppers
 from shopstream.operators.windows import complete_ranking
 
 
@@ -84,3 +84,23 @@ def test_complete_ranking_over_many_ranges(spark):
             assert row["rank"] == place
         assert len(got) == 5000
     assert complete_ranking(rows.limit(0), ["g"], [F.desc("v"), F.asc("id")]).count() == 0
+
+
+def test_recommendations_follow_a_users_interests(spark):
+    # Made-up shoppers: even ones like items below 20, odd ones those from 20 on; item 99 is everyone's.
+    rows = [(u, (u * 7 + i * 3) % 20 + 20 * (u % 2), ("pv", "cart", "buy")[i % 3], 100 * u + i) for u in range(40) for i in range(8)]
+    rows += [(u, 99, "pv", 100 * u + 50) for u in range(40)] + [(77, 5, "other", 0), (78, 3, "pv", 0)]
+    got = recommend.recommend_items(_actions(spark, *rows), n=5).collect()
+    known = {(u, i) for u, i, kind, _ in rows if kind != "other"}
+    assert not known & {(r["user_id"], r["item_id"]) for r in got}
+    by_user = {}
+    for r in sorted(got, key=lambda r: (r["user_id"], r["rank"])):
+        by_user.setdefault(r["user_id"], []).append(r)
+    assert set(by_user) == {u for u, *_ in rows}
+    for user, items in by_user.items():
+        assert [r["rank"] for r in items] == [1, 2, 3, 4, 5]
+        assert [r["score"] for r in items] == sorted((r["score"] for r in items), reverse=True)
+        if user < 40:
+            assert all(r["item_id"] // 20 == user % 2 for r in items)
+    assert by_user[77][0]["item_id"] == 99 and by_user[77][0]["score"] == 0   # nothing known: the bestseller comes first
+    assert recommend.recommend_items(_actions(spark, *rows).limit(0)).count() == 0

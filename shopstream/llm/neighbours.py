@@ -26,6 +26,8 @@ LEAF_ROWS = 256  # stored vectors per leaf, about, as long as LEAF_SAMPLE sample
 LEAF_SAMPLE = 8
 GROUPS = 16  # groups of neighbouring leaves that are searched together, at least
 CHUNK = 1 << 16  # vectors, and queries, of one group in one task
+ASKED = 1 << 12  # queries that a task answers at once
+HELD = 1 << 20  # scores that a task holds at once, about
 
 
 @dataclass
@@ -90,41 +92,78 @@ def _matrix(column) -> np.ndarray:
     return np.frombuffer(b"".join(values), "<f8").reshape(len(values), -1)
 
 
+def _scores(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of pairs, each summed in one fixed order, so that equal vectors score equally."""
+    step = max(1, HELD // vectors.shape[1])
+    return np.concatenate([(vectors[row[at:at + step]] * queries[query[at:at + step]]).sum(axis=1)
+                           for at in range(0, len(row), step)] or [np.empty(0)])
+
+
 def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
           leaves: np.ndarray | None = None, visits: list[np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
     """``(query, row, score)`` of each query's ``k`` largest inner products, ties to smaller ids.
 
     With ``visits`` a query is compared with the rows of those ``leaves`` only.
-    Leaf after leaf, a matrix product finds what reaches the ``k`` best scores
-    that one leaf has given so far. The products of the rest are then summed in
-    one fixed order, so that equal vectors score equally.
+    Queries are answered some at a time, which bounds the memory.
     """
     if visits is None:
         leaves, visits = np.zeros(len(ids), np.int32), [np.zeros(1, np.int32)] * len(queries)
     order = np.argsort(leaves, kind="stable")
+    found = []
+    for at in range(0, len(queries), ASKED):
+        query, row, score = _best_of_some(queries[at:at + ASKED], vectors, ids, k, order, leaves[order],
+                                          visits[at:at + ASKED])
+        found.append((query + at, row, score))
+    return tuple(np.concatenate([f[i] for f in found] or [np.empty(0, t)])
+                 for i, t in enumerate((np.int64, np.int64, float)))
+
+
+def _best_of_some(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, order: np.ndarray,
+                  leaves: np.ndarray, visits: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """:func:`_best` for a few queries; ``order`` sorts the rows by leaf, and ``leaves`` are sorted.
+
+    Leaf after leaf, a matrix product finds what reaches the ``k`` best scores
+    known so far. Whenever many such pairs have gathered, and at the end, their
+    exact scores decide which ``k`` of each query stay.
+    """
     asked = np.repeat(np.arange(len(queries)), [len(v) for v in visits])
     wanted = np.concatenate(visits)
     by_leaf = np.argsort(wanted, kind="stable")
-    least, near = np.full(len(queries), -np.inf), []
+    wanted = wanted[by_leaf]
+    least, near, held = np.full(len(queries), -np.inf), [], 0
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def bound(of: np.ndarray) -> np.ndarray:
+        return least[of] - 1e-9 * np.maximum(1, np.abs(least[of]))
+
+    def settled() -> tuple[np.ndarray, ...]:
+        query, row, rough = (np.concatenate([n[i] for n in near]) for i in range(3))
+        keep = rough >= bound(query)
+        query, row = query[keep], row[keep]
+        score = np.concatenate([best[2], _scores(queries, vectors, query, row)])
+        query, row = np.concatenate([best[0], query]), np.concatenate([best[1], row])
+        order_ = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order_], row[order_], score[order_]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        last = place == k - 1
+        least[query[last]] = np.maximum(least[query[last]], score[last])
+        return query[place < k], row[place < k], score[place < k]
+
     for leaf in np.unique(wanted):
-        rows = order[slice(*np.searchsorted(leaves, [leaf, leaf + 1], sorter=order))]
-        who = asked[by_leaf[slice(*np.searchsorted(wanted, [leaf, leaf + 1], sorter=by_leaf))]]
-        for at in range(0, len(who) if len(rows) else 0, 512):
-            some = who[at:at + 512]
+        rows = order[slice(*np.searchsorted(leaves, [leaf, leaf + 1]))]
+        who = asked[by_leaf[slice(*np.searchsorted(wanted, [leaf, leaf + 1]))]]
+        step = max(1, HELD // max(len(rows), 1))
+        for at in range(0, len(who) if len(rows) else 0, step):
+            some = who[at:at + step]
             scores = queries[some] @ vectors[rows].T
             if len(rows) > k:
                 least[some] = np.maximum(least[some], np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k])
-            q, r = np.nonzero(scores >= (least[some] - 1e-9 * np.maximum(1, np.abs(least[some])))[:, None])
+            q, r = np.nonzero(scores >= bound(some)[:, None])
             near.append((some[q], rows[r], scores[q, r]))
-    query, row, rough = (np.concatenate([n[i] for n in near] or [np.empty(0, t)])
-                         for i, t in enumerate((np.int64, np.int64, float)))
-    keep = rough >= least[query] - 1e-9 * np.maximum(1, np.abs(least[query]))
-    query, row = query[keep], row[keep]
-    score = (vectors[row] * queries[query]).sum(axis=1)
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    first = np.arange(len(query)) - np.searchsorted(query, query) < k
-    return query[first], row[first], score[first]
+            held += len(q)
+            if held > HELD:
+                best, near, held = settled(), [], 0
+    return settled() if near else best
 
 
 def _binary(docs: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -222,6 +261,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     chunks = {g: -(-sum(sizes[leaf] for leaf, at in groups.items() if at == g) // CHUNK) for g in set(groups.values())}
 
     def visit(batches):
+        kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
+
+        def packed(out):
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, kinds)],
+                                              ["query", "v", "g", "m", "leaves"])
+
         for batch in batches:
             out = []
             for query, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -233,10 +278,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
                         held += sizes[leaf]
                         wanted.setdefault(groups[leaf], []).append(leaf)
                 out += [(query, v, g, m, leaves) for g, leaves in wanted.items() for m in range(chunks[g])]
-            cols = list(zip(*out)) or [[]] * 5
-            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, kinds)],
-                                             ["query", "v", "g", "m", "leaves"])
+                if len(out) >= ASKED:
+                    yield packed(out)
+                    out = []
+            yield packed(out)
 
     def search(rows_: pa.Table, asked_: pa.Table) -> pa.Table:
         if not rows_.num_rows or not asked_.num_rows:

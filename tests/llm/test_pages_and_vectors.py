@@ -1,5 +1,7 @@
 """Page text and nearest neighbours on small made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +96,18 @@ def test_small_leaves_give_whole_answers(spark, monkeypatch):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(df, F.col("id") % 20 == 0, k=20, recall=0.1).groupBy("query_id").count().collect()
     assert {r["query_id"]: r["count"] for r in found} == {i: 20 for i in range(0, 400, 20)}
+
+
+def test_many_queries_of_many_leaves_are_answered_in_bounded_memory():
+    rng = np.random.default_rng(3)
+    vectors, leaves = rng.normal(size=(8192, 64)), rng.integers(0, 32, 8192).astype(np.int32)
+    visits = [rng.permutation(32)[:8].astype(np.int32) for _ in vectors]
+    tracemalloc.start()
+    query, row, score = neighbours._best(vectors, vectors, np.arange(8192), 21, leaves, visits)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    for q in (0, 5000, 8191):  # on both sides of a cut between queries
+        rows = np.flatnonzero(np.isin(leaves, visits[q]))
+        best = rows[np.argsort(-(vectors[rows] @ vectors[q]))][:21]
+        assert list(row[query == q]) == list(best)

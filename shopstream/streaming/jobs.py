@@ -401,14 +401,14 @@ def reconcile_payments(raw_orders: DataFrame, raw_receipts: DataFrame, out: str,
     one output each for matched pairs, unmatched pays and unmatched receipts."""
     use_rocksdb_state(raw_orders.sparkSession)
     pays = pays_stream(raw_orders, delay).select(
-        "tx_id", F.lit(stateful.PAY_SIDE).alias("side"), "seq", F.col("pay_ts").alias("ts"), "order_id",
-        F.lit(None).cast("string").alias("pay_channel"))
+        "tx_id", F.lit(stateful.PAY_SIDE).alias("side"), "seq", F.col("pay_ts").alias("ts"),
+        F.col("order_id").cast("string").alias("value"))
     receipts = receipts_stream(raw_receipts, delay).select(
         "tx_id", F.lit(stateful.RECEIPT_SIDE).alias("side"), "seq", F.col("receipt_ts").alias("ts"),
-        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+        F.col("pay_channel").alias("value"))
     tol = duration_us(tolerance)
     outcomes = stateful.per_key(
-        pays.unionByName(receipts), ["tx_id"],
+        pays.unionByName(receipts), "tx_id",
         stateful.Reconcile(tol, duration_us(delay) + tol, MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT),
         stateful.RECONCILE_SCHEMA, drop_late=True)
     return {"reconcile_payments": start(sinks.routed_by_batch(outcomes, f"{out}/outcomes", "status"),

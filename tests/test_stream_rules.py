@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstream.sources.ingest import parse_sub_orders
 from shopstream.sources.tables import SCHEMAS
 from shopstream.sources.sinks import read_window_counts
-from shopstream.streaming import detectors, jobs
+from shopstream.streaming import detectors, jobs, stateful
 from shopstream.streaming.runner import await_all, read_feed_stream
 
 T0 = 1_772_442_000  # 2026-03-02 09:00 UTC
@@ -66,6 +66,16 @@ def test_each_created_order_gets_one_verdict(spark, scratch, zone):
     assert found[1][1] == 900 and found[2] == ("timeout", 3900) and found[3][1] == 1000
 
 
+def test_many_orders_share_state_rows(spark, scratch):
+    ids = range(1, 1201)
+    batches = [events(*[(i, i, "create", 0) for i in ids]), events(*[(5000 + i, i, "pay", 60) for i in ids if i % 2])]
+    out = run(spark, scratch, "order_log", batches, detectors.order_status)
+    paid = spark.read.option("basePath", f"{out}/outcomes").parquet(f"{out}/outcomes").where("status = 'paid'")
+    assert sorted(r["order_id"] for r in paid.collect()) == [i for i in ids if i % 2]
+    state = spark.read.format("statestore").option("stateVarName", "keys").load(f"{scratch}/checkpoints/outcomes")
+    assert 0 < state.count() <= stateful.GROUPS
+
+
 def test_late_click_counts_in_its_open_windows(spark, scratch):
     clicks = [[(1, 5, 7, "p", "c", T0)], [(2, 6, 7, "p", "c", T0 + 100)], [(3, 8, 7, "p", "c", T0)],
               [(4, 9, 7, "q", "c", T0 + 90000)], [(5, 9, 7, "q", "c", T0 + 90001)]]

@@ -112,3 +112,14 @@ def test_sub_order_messages(spark, payload, accepted, site, seconds):
     row = parse_sub_orders(msgs).withColumn("at", F.unix_seconds("ts")).first()
     assert (row["order_id"] == 1) == accepted
     assert (row["rejected"] == (None if accepted else payload)) and (row["site_name"], row["at"]) == (site, seconds)
+
+
+@pytest.mark.parametrize("job, folder", [
+    (detectors.order_pay_pattern, "results"),
+])
+def test_many_keys_share_state_rows(spark, scratch, job, folder):
+    feed = "login_log" if "login" in job.__name__ else "order_log"
+    rows = [(i, i, "1.1.1.1", "fail", T0) if feed == "login_log" else (i, i, "create", "", T0) for i in range(1, 1201)]
+    run(spark, scratch, feed, [rows], job)
+    state = spark.read.format("statestore").option("stateVarName", "keys").load(f"{scratch}/checkpoints/{folder}")
+    assert 0 < state.count() <= stateful.GROUPS

@@ -118,6 +118,7 @@ def test_sub_order_messages(spark, payload, accepted, site, seconds):
     (detectors.order_pay_pattern, "results"),
     (detectors.order_deadline_verdicts, "verdicts"),
     (detectors.order_status, "outcomes"),
+    (detectors.login_fail_pattern, "matches"),
 ])
 def test_many_keys_share_state_rows(spark, scratch, job, folder):
     feed = "login_log" if "login" in job.__name__ else "order_log"

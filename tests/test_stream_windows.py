@@ -168,3 +168,16 @@ def test_totals_are_refreshed_while_a_stream_runs(spark, scratch):
     finally:
         for q in queries.values():
             q.stop()
+
+
+def test_a_part_is_one_file_though_all_tasks_have_rows_of_it(spark, scratch):
+    table, setting = os.path.join(scratch, "table"), "spark.sql.adaptive.enabled"
+    rows = spark.range(1000).repartition(8).select((F.col("id") % 5).alias("hour"), F.col("id").alias("key"))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")   # as in a micro-batch
+    try:
+        upsert_window_counts(spark, rows, table, ["hour", "key"], by=F.col("hour"))
+    finally:
+        spark.conf.set(setting, before)
+    files = [glob.glob(os.path.join(part, "*.parquet")) for part in current_parts(spark, table).values()]
+    assert [len(f) for f in files] == [1] * 5 and read_window_counts(spark, table).distinct().count() == 1000

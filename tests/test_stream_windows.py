@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators.windows import top_n
 from shopstream.sources.ingest import parse_event_lines
 from shopstream.sources.sinks import current_parts, read_window_counts, upsert_window_counts
 from shopstream.sources.tables import SCHEMAS
@@ -87,6 +88,23 @@ def test_windows_lose_only_rows_that_come_after_their_end(spark, scratch, togeth
     assert not any(end <= 0 for _, end, key in got if key == "late")   # the watermark was far past these
 
 
+def test_a_complete_ranking_shuffles_spans_and_not_their_windows(spark, scratch):
+    feed = Feed(spark, os.path.join(scratch, "feed"), "t long, key string")
+    feed.add([(t, key) for t in range(0, 40, 3) for key in "abc"[:1 + t % 3 + t % 2]])
+    counts = SlidingCounts(["key"], f"{SIZE} seconds", f"{SLIDE} seconds", f"{DELAY} seconds", "n", together=3)
+    out, plans = os.path.join(scratch, "out"), []
+
+    def ranked(closed):
+        ranking = top_n(closed, ["span_end", "window_end"], [F.desc("n"), F.asc("key")], None)
+        plans.append(ranking._jdf.queryExecution().executedPlan().toString())
+        return ranking
+    rows = feed.stream().select(F.timestamp_seconds("t").alias("ts"), "key")
+    report_closed(counts, rows, "ranking", os.path.join(scratch, "checkpoint"), out, ranked, end_of_input=True, gathered=True)
+    assert all(plan.count("hashpartitioning(") == 1 and "hashpartitioning(span_end" in plan for plan in plans)
+    ranking = spark.read.parquet(f"{out}/*")
+    assert ranking.count() == 9 * 2 and ranking.groupBy("window_end", "rank").count().where("count > 1").isEmpty()
+
+
 def test_late_views_are_counted_row_by_row(spark, scratch):
     feed = Feed(spark, os.path.join(scratch, "feed"), "user_id long, item_id long, category_id int, behavior string, event_time long")
     feed.add([(u, 1, 1, "pv", 10_000 + u) for u in range(50)])

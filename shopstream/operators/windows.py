@@ -8,16 +8,15 @@ start index ``k`` (start = ``k * slide``, epoch aligned, half-open). With
 ``k = p - m + 1 .. p`` where ``p = floor(t / slide)``.
 
 Spark's ``window(ts, size, slide)`` copies every row into all ``m`` windows
-before aggregating (720 copies for 1 h / 5 s). Here each row instead emits at
-most three *delta* events on the ``k`` axis, which is cut into blocks of
-``m`` consecutive window indices: ``+1`` where its range starts, ``-1`` one
-past where it ends, and a ``+1`` at the start of the next block when the range
-crosses a block edge. Deltas are summed per ``(key, block, k)`` with
-map-side partial aggregation, and a running sum inside each ``(key, block)``
-gives the count of every window; runs of equal counts are expanded into
-output rows only at the end. A ``(key, block)`` partition never holds more
-than ``m`` rows, whatever the data volume, key skew or time span, and a
-keyless count is still spread over blocks.
+before aggregating (720 copies for 1 h / 5 s). Here rows with the same key and
+windows are counted first. Each such count ``n`` then becomes *deltas* on the
+``k`` axis: ``+n`` where its windows start and ``-n`` one past where they end. A
+running sum over the deltas gives the count of every window; runs of equal
+counts are expanded into output rows only at the end. The axis is cut into
+blocks of :data:`BLOCK` times ``m`` window indices, and a count that crosses a
+block edge starts again there. So a ``(key, block)`` partition of the running sum
+holds a bounded number of rows, whatever the data volume, key skew or time span,
+and a keyless count is still spread over blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ from pyspark.sql import functions as F
 from shopstream.functions.timecols import duration_us, floordiv, format_utc, micros
 from shopstream.session import shared_dir
 
+BLOCK = 4  # a block of window indices spans so many window lengths
+
 
 def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
     start = k * F.lit(slide_us)
@@ -37,53 +38,6 @@ def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
             F.timestamp_micros(start + F.lit(size_us)).alias("window_end")]
 
 
-def range_deltas(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int) -> DataFrame:
-    """The additive form of per-row window ranges: ``*keys, b, k, d``.
-
-    ``df[lo]`` .. ``df[hi]`` (inclusive window start indices, ``hi - lo < m``)
-    are the windows a row counts in; a row with ``lo > hi`` counts nowhere.
-    Deltas of several inputs may be unioned and summed before
-    :func:`counts_from_deltas`, which is how a stream adds micro-batches.
-    """
-    keys = list(keys)
-    if set(keys) & {"b", "k", "d"}:
-        raise ValueError("key columns may not be named b, k or d: those name the deltas")
-    lo_c, hi_c = F.col(lo), F.col(hi)
-    b_lo, b_hi = floordiv(lo_c, m), floordiv(hi_c, m)
-    ev = F.struct
-    events = F.array(
-        ev(b_lo.alias("b"), lo_c.alias("k"), F.lit(1).alias("d")),
-        F.when(b_lo != b_hi, ev(b_hi.alias("b"), (b_hi * m).alias("k"), F.lit(1).alias("d"))),
-        F.when(hi_c + 1 < (b_hi + 1) * m, ev(b_hi.alias("b"), (hi_c + 1).alias("k"), F.lit(-1).alias("d"))),
-    )
-    return (df.where(lo_c <= hi_c)
-            .select(*keys, F.explode(events).alias("e"))
-            .where(F.col("e").isNotNull())
-            .select(*keys, "e.b", "e.k", "e.d")
-            .groupBy(*keys, "b", "k").agg(F.sum("d").alias("d"))
-            .where(F.col("d") != 0))
-
-
-def counts_from_deltas(deltas: DataFrame, keys: Sequence[str], m: int, slide_us: int, size_us: int,
-                       count_name: str = "count") -> DataFrame:
-    """Window counts from (possibly unsummed) deltas: a running sum inside each
-    ``(key, block)``, runs of equal counts expanded to one row per window.
-    Returns ``window_start, window_end, *keys, count_name`` plus the window
-    index ``_k`` for every window holding at least one row."""
-    keys = list(keys)
-    summed = deltas.groupBy(*keys, "b", "k").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
-    w = Window.partitionBy(*keys, "b").orderBy("k")
-    runs = summed.select(
-        *keys, "b", "k",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-        F.lead("k").over(w).alias("next_k"))
-    last_k = F.coalesce(F.col("next_k"), (F.col("b") + 1) * m) - 1
-    out = (runs.where(F.col("n") > 0)
-           .select(*keys, F.col("n"), F.explode(F.sequence(F.col("k"), last_k)).alias("_k")))
-    return out.select(*_window_bounds(F.col("_k"), slide_us, size_us), *keys,
-                      F.col("n").cast("long").alias(count_name), "_k")
-
-
 def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
                  slide_us: int, size_us: int, count_name: str = "count") -> DataFrame:
     """Count rows per key and window, where each row names its own window range.
@@ -93,8 +47,25 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
     Returns ``window_start, window_end, *keys, count_name`` for every window
     holding at least one row.
     """
-    deltas = range_deltas(df, keys, lo, hi, m)
-    return counts_from_deltas(deltas, keys, m, slide_us, size_us, count_name).drop("_k")
+    keys, width = list(keys), BLOCK * m
+    if set(keys) & {"b", "k", "d"}:
+        raise ValueError("key columns may not be named b, k or d: those name the deltas")
+    alike = (df.where(F.col(lo) <= F.col(hi)).groupBy(*keys, F.col(lo).alias("_from"), F.col(hi).alias("_to"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    first, end, n = F.col("_from"), F.col("_to") + 1, F.col("_n")
+    b_first, b_last = floordiv(first, width), floordiv(F.col("_to"), width)
+    delta = lambda b, k, d: F.struct(b.alias("b"), k.alias("k"), d.alias("d"))
+    deltas = F.array(delta(b_first, first, n),
+                     F.when(b_first != b_last, delta(b_last, b_last * width, n)),
+                     F.when(end < (b_last + 1) * width, delta(b_last, end, -n)))
+    w = Window.partitionBy(*keys, "b").orderBy("k")
+    runs = (alike.select(*keys, F.explode(deltas).alias("e")).where(F.col("e").isNotNull()).select(*keys, "e.*")
+            .select(*keys, "k", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
+                    F.coalesce(F.lead("k").over(w), (F.col("b") + 1) * width).alias("_next")))
+    # Of several deltas at one place only the last has the whole sum, and only there the next place is another.
+    return (runs.where((F.col("_n") > 0) & (F.col("_next") > F.col("k")))
+            .select(*keys, "_n", F.explode(F.sequence("k", F.col("_next") - 1)).alias("_k"))
+            .select(*_window_bounds(F.col("_k"), slide_us, size_us), *keys, F.col("_n").alias(count_name)))
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str,

@@ -1,5 +1,7 @@
 """Rules of the shopper, funnel, takeover and customer jobs on small made-up rows with known results."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shopstream.operators import gmv, logins, marketing, recommend, shoppers
@@ -104,3 +106,25 @@ def test_recommendations_follow_a_users_interests(spark):
             assert all(r["item_id"] // 20 == user % 2 for r in items)
     assert by_user[77][0]["item_id"] == 99 and by_user[77][0]["score"] == 0   # nothing known: the bestseller comes first
     assert recommend.recommend_items(_actions(spark, *rows).limit(0)).count() == 0
+
+
+def test_recommendations_leave_their_candidates_where_the_user_is(spark):
+    # Made-up shoppers. Each knows six items, which have many related items between them.
+    rows = [(u, (u * u + i * 5) % 31, ("pv", "fav", "buy")[(u + i) % 3], 1000 * u + i) for u in range(60) for i in range(6)]
+    actions = _actions(spark, *rows)
+    best = recommend.recommend_items(actions, n=4, bestsellers=0)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"hashpartitioning\(user_id#\w+, \d+", plan)   # no shuffle of candidates by user
+
+    related, score = {}, {}
+    for r in recommend.related_items(actions).collect():
+        related.setdefault(r["item_id"], []).append((r["other_id"], r["likeness"]))
+    known = {(r["user_id"], r["item_id"]): r["interest"] for r in recommend.interests(actions).collect()}
+    for (user, item), interest in known.items():
+        for other, likeness in related.get(item, []):
+            if (user, other) not in known:
+                score[user, other] = score.get((user, other), 0) + interest * likeness
+    got = {}
+    for r in sorted(best.collect(), key=lambda r: (r["user_id"], r["rank"])):
+        got.setdefault(r["user_id"], []).append((-round(r["score"], 6), r["item_id"]))
+    assert got == {user: sorted((-round(s, 6), item) for (u, item), s in score.items() if u == user)[:4] for user, _ in score}

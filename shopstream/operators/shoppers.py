@@ -10,29 +10,45 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timecols import HOUR_US, day_of, duration_us, micros
 from shopstream.operators.gmv import BUSINESS_UTC_OFFSET_HOURS
-from shopstream.operators.sequence import carry_last, neighbors, time_bucket
+from shopstream.operators.sequence import time_bucket
 from shopstream.operators.traffic import PAGE_VIEW, page_view_rows
 from shopstream.operators.windows import top_n
 
 BUY = "buy"
+ACTIONS_PER_TASK = 500_000  # keeps the memory of a task the same for any number of actions
 
 
 def sessions(behavior: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Visits: a user's actions that each come less than ``gap`` after the one before.
 
-    Repeated actions are summed up first. A user's actions are then linked hour by
-    hour, so that no task has to sort all that a crawler did.
+    A user's actions are split hour by hour, so that no task has to sort all that a
+    crawler did. What continues a visit from hour to hour is found on one row per
+    user and hour, and the actions themselves stay where their hour is.
     """
     is_a = lambda kind: F.count(F.when(F.col("behavior") == kind, 1))
-    actions = behavior.groupBy("user_id", "ts", "item_id").agg(
-        F.count("*").alias("actions"), is_a(PAGE_VIEW).alias("views"), is_a(BUY).alias("buys"))
-    order, hour = ["ts", "item_id"], time_bucket("ts", HOUR_US)
-    linked = neighbors(actions, ["user_id"], order, hour, F.col("ts"), prev_name="before", next_name=None)
-    opens = F.col("before").isNull() | (micros("ts") - micros("before") >= duration_us(gap))
-    placed = carry_last(linked, ["user_id"], order, hour, F.when(opens, F.col("ts")), "session_start")
-    return (placed.groupBy("user_id", "session_start")
-            .agg(F.max("ts").alias("session_end"), F.sum("actions").alias("actions"),
-                 F.count_distinct("item_id").alias("items"), F.sum("views").alias("views"), F.sum("buys").alias("buys")))
+    by_hour, pause = ["user_id", "hour"], F.lit(duration_us(gap))
+    far = lambda ts, before: micros(ts) - micros(before) >= pause
+    actions = (behavior.select("user_id", time_bucket("ts", HOUR_US).alias("hour"), "ts", "item_id", "behavior")
+               .repartition(16 + behavior.count() // ACTIONS_PER_TASK, *by_hour).groupBy(*by_hour, "ts", "item_id")
+               .agg(F.count("*").alias("actions"), is_a(PAGE_VIEW).alias("views"), is_a(BUY).alias("buys")))
+    in_hour = Window.partitionBy(*by_hour).orderBy("ts")
+    before = actions.withColumn("before", F.lag("ts").over(in_hour))
+    opened = before.withColumn("opened", F.when(far("ts", "before"), F.col("ts"))).drop("before")  # after a pause in the same hour
+
+    hours = opened.groupBy(*by_hour).agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.max("opened").alias("opened"))
+    of_user = Window.partitionBy("user_id").orderBy("hour")
+    hours = hours.withColumn("before", F.lag("last").over(of_user))
+    hours = hours.withColumn("begins", F.when(F.col("before").isNull() | far("first", "before"), F.col("first")))
+    earlier = F.last(F.coalesce("opened", "begins"), ignorenulls=True).over(of_user.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(*by_hour, F.coalesce("begins", earlier).alias("entered"))
+
+    so_far = F.max("opened").over(in_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = opened.withColumn("opened", so_far).join(hours, by_hour, "left")
+    return (placed.groupBy("user_id", F.coalesce("opened", "entered").alias("session_start"), "item_id")
+            .agg(F.max("ts").alias("ts"), *[F.sum(c).alias(c) for c in ("actions", "views", "buys")])
+            .groupBy("user_id", "session_start")
+            .agg(F.max("ts").alias("session_end"), F.sum("actions").alias("actions"), F.count("item_id").alias("items"),
+                 F.sum("views").alias("views"), F.sum("buys").alias("buys")))
 
 
 def retention(behavior: DataFrame, offset_hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:

@@ -128,3 +128,12 @@ def test_recommendations_leave_their_candidates_where_the_user_is(spark):
     for r in sorted(best.collect(), key=lambda r: (r["user_id"], r["rank"])):
         got.setdefault(r["user_id"], []).append((-round(r["score"], 6), r["item_id"]))
     assert got == {user: sorted((-round(s, 6), item) for (u, item), s in score.items() if u == user)[:4] for user, _ in score}
+
+
+def test_visits_go_on_over_hours_with_few_shuffles(spark):
+    # Made-up shoppers: one comes back every 25 minutes for hours and pauses once, another acts once an hour.
+    steady = [60 * m for m in (50, 75, 100, 125, 150, 181, 206, 231, 239)]
+    visits = shoppers.sessions(_actions(spark, *[(1, t, "pv", t) for t in steady], *[(2, 7, "buy", 3600 * h) for h in range(3)]))
+    got = _rows(visits, "user_id", *_seconds("session_start", "session_end"), "actions", "items")
+    assert got == [(1, 10860, 14340, 4, 4), (1, 3000, 9000, 5, 5), *[(2, 3600 * h, 3600 * h, 1, 1) for h in range(3)]]
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 6

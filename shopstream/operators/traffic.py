@@ -30,7 +30,7 @@ def item_view_counts(views: DataFrame, size: str = "1 hour", slide: str = "5 min
 def hot_items(views: DataFrame, n: int | None = 3, size: str = "1 hour",
               slide: str = "5 minutes") -> DataFrame:
     """Top ``n`` items per window by views, ties by item id: adds ``rank``."""
-    counts = item_view_counts(views, size, slide)
+    counts = sliding_counts(views, ["item_id"], "ts", size, slide, "views", rows=views.count())
     ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 

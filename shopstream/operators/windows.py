@@ -30,6 +30,7 @@ from shopstream.functions.timecols import duration_us, floordiv, format_utc, mic
 from shopstream.session import shared_dir
 
 BLOCK = 4  # a block of window indices spans so many window lengths
+COUNTS_PER_TASK = 8_000_000  # a task that ranks windows has to sort its counts
 
 
 def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
@@ -39,13 +40,14 @@ def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
 
 
 def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
-                 slide_us: int, size_us: int, count_name: str = "count") -> DataFrame:
+                 slide_us: int, size_us: int, count_name: str = "count", rows: int | None = None) -> DataFrame:
     """Count rows per key and window, where each row names its own window range.
 
     ``df[lo]`` .. ``df[hi]`` (inclusive window start indices, ``hi - lo < m``)
     are the windows a row counts in; a row with ``lo > hi`` counts nowhere.
     Returns ``window_start, window_end, *keys, count_name`` for every window
-    holding at least one row.
+    holding at least one row. Given the number of ``rows``, the counts are dealt to
+    as many tasks as keep each one's at :data:`COUNTS_PER_TASK` or fewer on average.
     """
     keys, width = list(keys), BLOCK * m
     if set(keys) & {"b", "k", "d"}:
@@ -59,8 +61,10 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
                      F.when(b_first != b_last, delta(b_last, b_last * width, n)),
                      F.when(end < (b_last + 1) * width, delta(b_last, end, -n)))
     w = Window.partitionBy(*keys, "b").orderBy("k")
-    runs = (alike.select(*keys, F.explode(deltas).alias("e")).where(F.col("e").isNotNull()).select(*keys, "e.*")
-            .select(*keys, "k", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
+    placed = alike.select(*keys, F.explode(deltas).alias("e")).where(F.col("e").isNotNull()).select(*keys, "e.*")
+    if rows is not None:
+        placed = placed.repartition(16 + rows * m // COUNTS_PER_TASK, *keys, "b")
+    runs = (placed.select(*keys, "k", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
                     F.coalesce(F.lead("k").over(w), (F.col("b") + 1) * width).alias("_next")))
     # Of several deltas at one place only the last has the whole sum, and only there the next place is another.
     return (runs.where((F.col("_n") > 0) & (F.col("_next") > F.col("k")))
@@ -69,11 +73,11 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str,
-                   count_name: str = "count") -> DataFrame:
+                   count_name: str = "count", rows: int | None = None) -> DataFrame:
     """Rows per key in every window of length ``size`` starting every ``slide``.
 
     Same result as ``groupBy(window(ts, size, slide), *keys).count()`` with the
-    window struct flattened to ``window_start, window_end``.
+    window struct flattened to ``window_start, window_end``. For ``rows`` see :func:`range_counts`.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
@@ -81,7 +85,7 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide
     m = size_us // slide_us
     p = floordiv(micros(ts), slide_us)
     ranged = df.select(*keys, (p - (m - 1)).alias("_lo"), p.alias("_hi"))
-    return range_counts(ranged, keys, "_lo", "_hi", m, slide_us, size_us, count_name)
+    return range_counts(ranged, keys, "_lo", "_hi", m, slide_us, size_us, count_name, rows)
 
 
 def tumbling_key(ts: str, size: str) -> tuple[Column, int]:

@@ -1,7 +1,9 @@
 """How sliding windows are counted."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators import traffic, windows
 from shopstream.operators.windows import sliding_counts
 
 
@@ -12,3 +14,13 @@ def test_rows_are_summed_up_once_before_the_running_sum(spark):
     assert counts._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
     native = rows.groupBy(F.window("ts", "1 minute", "10 seconds").alias("w"), "item").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, native.select("w.start", "w.end", "item", "count").collect()))
+
+
+@pytest.mark.parametrize("rank", [traffic.hot_items])
+def test_rankings_take_more_tasks_for_more_views(spark, monkeypatch, rank):
+    monkeypatch.setattr(windows, "COUNTS_PER_TASK", 100)
+    views = spark.range(50).select(F.timestamp_seconds(F.col("id") * 60).alias("ts"), (F.col("id") % 5).alias("item_id"),
+                                   F.lit(1).alias("category_id"))
+    ranking = rank(views)
+    assert f", {16 + 50 * 12 // 100})" in ranking._jdf.queryExecution().executedPlan().toString()
+    assert ranking.groupBy("window_end").count().where("count > 3").isEmpty() and ranking.count() > 0

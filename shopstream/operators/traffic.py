@@ -38,8 +38,8 @@ def hot_items(views: DataFrame, n: int | None = 3, size: str = "1 hour",
 def hot_items_by_category(views: DataFrame, n: int | None = 3, size: str = "1 hour",
                           slide: str = "5 minutes") -> DataFrame:
     """Top ``n`` items per window and category (rows with a category only)."""
-    counts = sliding_counts(views.where(F.col("category_id").isNotNull()),
-                            ["category_id", "item_id"], "ts", size, slide, "views")
+    views = views.where(F.col("category_id").isNotNull())
+    counts = sliding_counts(views, ["category_id", "item_id"], "ts", size, slide, "views", rows=views.count())
     ranked = top_n(counts, ["window_end", "category_id"], [F.desc("views"), F.asc("item_id")], n)
     return ranked.select("window_start", "window_end", "category_id", "rank", "item_id", "views")
 

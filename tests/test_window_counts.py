@@ -16,7 +16,7 @@ def test_rows_are_summed_up_once_before_the_running_sum(spark):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, native.select("w.start", "w.end", "item", "count").collect()))
 
 
-@pytest.mark.parametrize("rank", [traffic.hot_items])
+@pytest.mark.parametrize("rank", [traffic.hot_items, traffic.hot_items_by_category])
 def test_rankings_take_more_tasks_for_more_views(spark, monkeypatch, rank):
     monkeypatch.setattr(windows, "COUNTS_PER_TASK", 100)
     views = spark.range(50).select(F.timestamp_seconds(F.col("id") * 60).alias("ts"), (F.col("id") % 5).alias("item_id"),

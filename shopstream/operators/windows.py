@@ -8,15 +8,15 @@ start index ``k`` (start = ``k * slide``, epoch aligned, half-open). With
 ``k = p - m + 1 .. p`` where ``p = floor(t / slide)``.
 
 Spark's ``window(ts, size, slide)`` copies every row into all ``m`` windows
-before aggregating (720 copies for 1 h / 5 s). Here rows with the same key and
-windows are counted first. Each such count ``n`` then becomes *deltas* on the
-``k`` axis: ``+n`` where its windows start and ``-n`` one past where they end. A
-running sum over the deltas gives the count of every window; runs of equal
-counts are expanded into output rows only at the end. The axis is cut into
-blocks of :data:`BLOCK` times ``m`` window indices, and a count that crosses a
-block edge starts again there. So a ``(key, block)`` partition of the running sum
-holds a bounded number of rows, whatever the data volume, key skew or time span,
-and a keyless count is still spread over blocks.
+before aggregating (720 copies for 1 h / 5 s). Here the ``k`` axis is cut into
+blocks of :data:`BLOCK` times ``m`` window indices, and a row whose windows cross
+a block edge is one row on each side. Rows with the same key and windows are
+counted first. Each such count ``n`` then becomes *deltas* on the axis: ``+n``
+where its windows start and ``-n`` one past where they end. A running sum over
+the deltas gives the count of every window of the block; runs of equal counts
+are expanded into output rows only at the end. So a ``(key, block)`` partition of
+the running sum holds a bounded number of rows, whatever the data volume, key skew
+or time span, and a keyless count is still spread over blocks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,13 @@ from shopstream.functions.timecols import duration_us, floordiv, format_utc, mic
 from shopstream.session import shared_dir
 
 BLOCK = 4  # a block of window indices spans so many window lengths
-COUNTS_PER_TASK = 8_000_000  # a task that ranks windows has to sort its counts
+COUNTS_PER_TASK = 4_000_000  # a task that ranks windows has to sort its counts
+UNBUFFERED = 200  # a shuffle to so many tasks or fewer is written as it comes, by Spark's default, and not held in memory
+
+
+def tasks_for(counts: int) -> int:
+    """How many tasks keep each one's share of ``counts`` rows at :data:`COUNTS_PER_TASK` or fewer on average."""
+    return 16 + counts // COUNTS_PER_TASK
 
 
 def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
@@ -40,44 +46,59 @@ def _window_bounds(k: Column, slide_us: int, size_us: int) -> list[Column]:
 
 
 def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str, m: int,
-                 slide_us: int, size_us: int, count_name: str = "count", rows: int | None = None) -> DataFrame:
+                 slide_us: int, size_us: int, count_name: str = "count", rows: int | None = None,
+                 gathered: bool = False) -> DataFrame:
     """Count rows per key and window, where each row names its own window range.
 
     ``df[lo]`` .. ``df[hi]`` (inclusive window start indices, ``hi - lo < m``)
     are the windows a row counts in; a row with ``lo > hi`` counts nowhere.
     Returns ``window_start, window_end, *keys, count_name`` for every window
-    holding at least one row. Given the number of ``rows``, the counts are dealt to
-    as many tasks as keep each one's at :data:`COUNTS_PER_TASK` or fewer on average.
+    holding at least one row. Given the number of ``rows``, these are dealt by key and
+    block to as many tasks as their counts need (:func:`tasks_for`), and stay there.
+    Counts that are ``gathered`` have a further column ``span``, by which they are
+    partitioned: all counts of a window are in one task. Only runs of equal counts
+    travel there, each once per span of neighbouring windows.
     """
     keys, width = list(keys), BLOCK * m
-    if set(keys) & {"b", "k", "d"}:
-        raise ValueError("key columns may not be named b, k or d: those name the deltas")
-    alike = (df.where(F.col(lo) <= F.col(hi)).groupBy(*keys, F.col(lo).alias("_from"), F.col(hi).alias("_to"))
-             .agg(F.count(F.lit(1)).alias("_n")))
-    first, end, n = F.col("_from"), F.col("_to") + 1, F.col("_n")
-    b_first, b_last = floordiv(first, width), floordiv(F.col("_to"), width)
-    delta = lambda b, k, d: F.struct(b.alias("b"), k.alias("k"), d.alias("d"))
-    deltas = F.array(delta(b_first, first, n),
-                     F.when(b_first != b_last, delta(b_last, b_last * width, n)),
-                     F.when(end < (b_last + 1) * width, delta(b_last, end, -n)))
+    if set(keys) & {"b", "k", "d", "span"}:
+        raise ValueError("key columns may not be named b, k, d or span: those name the deltas and where they are")
+    b, end = F.col("b"), F.col("_to") + 1
+    blocks = F.array_distinct(F.array(floordiv(F.col(lo), width), floordiv(F.col(hi), width)))
+    within = lambda part, length: [F.greatest("_from", part * length).alias("_from"),
+                                   F.least("_to", (part + 1) * length - 1).alias("_to")]
+    if rows is not None and tasks_for(rows * m) > UNBUFFERED:  # else a task would buffer all rows of a large file
+        df = df.repartition(UNBUFFERED, *keys, lo)
+    ranges = (df.where(F.col(lo) <= F.col(hi))
+              .select(*keys, F.col(lo).alias("_from"), F.col(hi).alias("_to"), F.explode(blocks).alias("b"))
+              .select(*keys, "b", *within(b, width)))
+    if rows is not None:  # all further steps of a block run where its rows are
+        ranges = ranges.repartition(tasks_for(rows * m), *keys, "b")
+    alike = ranges.groupBy(*keys, "b", "_from", "_to").agg(F.count(F.lit(1)).alias("_n"))
+    delta = lambda k, d: F.struct(k.alias("k"), d.alias("d"))
+    deltas = F.array(delta(F.col("_from"), F.col("_n")), F.when(end < (b + 1) * width, delta(end, -F.col("_n"))))
+    placed = alike.select(*keys, "b", F.explode(deltas).alias("e")).where(F.col("e").isNotNull()).select(*keys, "b", "e.*")
     w = Window.partitionBy(*keys, "b").orderBy("k")
-    placed = alike.select(*keys, F.explode(deltas).alias("e")).where(F.col("e").isNotNull()).select(*keys, "e.*")
-    if rows is not None:
-        placed = placed.repartition(16 + rows * m // COUNTS_PER_TASK, *keys, "b")
     runs = (placed.select(*keys, "k", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
-                    F.coalesce(F.lead("k").over(w), (F.col("b") + 1) * width).alias("_next")))
+                    F.coalesce(F.lead("k").over(w), (b + 1) * width).alias("_next")))
     # Of several deltas at one place only the last has the whole sum, and only there the next place is another.
-    return (runs.where((F.col("_n") > 0) & (F.col("_next") > F.col("k")))
-            .select(*keys, "_n", F.explode(F.sequence("k", F.col("_next") - 1)).alias("_k"))
-            .select(*_window_bounds(F.col("_k"), slide_us, size_us), *keys, F.col("_n").alias(count_name)))
+    runs = (runs.where((F.col("_n") > 0) & (F.col("_next") > F.col("k")))
+            .select(*keys, "_n", F.col("k").alias("_from"), (F.col("_next") - 1).alias("_to")))
+    kept = []
+    if gathered:
+        kept, together = ["span"], max(1, m // 5)
+        spans = F.sequence(floordiv(F.col("_from"), together), floordiv(F.col("_to"), together))
+        runs = (runs.select("*", F.explode(spans).alias("span")).repartition(tasks_for((rows or 0) * m), "span")
+                .select("span", *keys, "_n", *within(F.col("span"), together)))
+    return (runs.select(*kept, *keys, "_n", F.explode(F.sequence("_from", "_to")).alias("_k"))
+            .select(*_window_bounds(F.col("_k"), slide_us, size_us), *keys, F.col("_n").alias(count_name), *kept))
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str,
-                   count_name: str = "count", rows: int | None = None) -> DataFrame:
+                   count_name: str = "count", rows: int | None = None, gathered: bool = False) -> DataFrame:
     """Rows per key in every window of length ``size`` starting every ``slide``.
 
     Same result as ``groupBy(window(ts, size, slide), *keys).count()`` with the
-    window struct flattened to ``window_start, window_end``. For ``rows`` see :func:`range_counts`.
+    window struct flattened to ``window_start, window_end``. For ``rows`` and ``gathered`` see :func:`range_counts`.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
@@ -85,7 +106,7 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide
     m = size_us // slide_us
     p = floordiv(micros(ts), slide_us)
     ranged = df.select(*keys, (p - (m - 1)).alias("_lo"), p.alias("_hi"))
-    return range_counts(ranged, keys, "_lo", "_hi", m, slide_us, size_us, count_name, rows)
+    return range_counts(ranged, keys, "_lo", "_hi", m, slide_us, size_us, count_name, rows, gathered)
 
 
 def tumbling_key(ts: str, size: str) -> tuple[Column, int]:

@@ -24,3 +24,17 @@ def test_rankings_take_more_tasks_for_more_views(spark, monkeypatch, rank):
     ranking = rank(views)
     assert f", {16 + 50 * 12 // 100})" in ranking._jdf.queryExecution().executedPlan().toString()
     assert ranking.groupBy("window_end").count().where("count > 3").isEmpty() and ranking.count() > 0
+
+
+def exchanges(df):
+    return [line.split("Exchange ")[1].split("(")[0] for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "Exchange " in line]
+
+
+def test_views_are_counted_where_they_were_dealt_to(spark):
+    at = F.timestamp_seconds(F.col("id") * 60)
+    views = spark.range(50).select(at.alias("ts"), (F.col("id") % 5).alias("item_id"), F.concat(F.lit("/"), F.col("id") % 5).alias("url"))
+    for ranking in (traffic.hot_items(views),):
+        assert len(exchanges(ranking)) == 2   # by key and block, then the best of each task by window
+        plan = ranking._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" not in plan[plan.rindex("Exchange "):]   # no task adds up a whole file

@@ -52,8 +52,12 @@ def url_view_counts(requests: DataFrame, size: str = "10 minutes", slide: str =
 def hot_urls(requests: DataFrame, n: int | None = 5, size: str = "10 minutes",
              slide: str = "5 seconds") -> DataFrame:
     """Top ``n`` URLs per window (``n=None``: the full ranking), ties by URL code points."""
-    counts, order = url_view_counts(requests, size, slide), [F.desc("views"), F.asc("url")]
-    ranked = top_n(counts, ["window_end"], order, n) if n else complete_ranking(counts, ["window_end"], order)
+    order = [F.desc("views"), F.asc("url")]
+    if n is None:
+        ranked = complete_ranking(url_view_counts(requests, size, slide), ["window_end"], order)
+    else:
+        counts = sliding_counts(requests, ["url"], "ts", size, slide, "views", rows=requests.count(), gathered=True)
+        ranked = top_n(counts, ["span", "window_end"], order, n)
     return ranked.select("window_start", "window_end", "rank", "url", "views")
 
 

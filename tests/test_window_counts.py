@@ -34,7 +34,7 @@ def exchanges(df):
 def test_views_are_counted_where_they_were_dealt_to(spark):
     at = F.timestamp_seconds(F.col("id") * 60)
     views = spark.range(50).select(at.alias("ts"), (F.col("id") % 5).alias("item_id"), F.concat(F.lit("/"), F.col("id") % 5).alias("url"))
-    for ranking in (traffic.hot_items(views),):
-        assert len(exchanges(ranking)) == 2   # by key and block, then the best of each task by window
+    for ranking in (traffic.hot_items(views), traffic.hot_urls(views)):
+        assert len(exchanges(ranking)) == 2   # by key and block, then what is ranked by window
         plan = ranking._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" not in plan[plan.rindex("Exchange "):]   # no task adds up a whole file

@@ -199,3 +199,9 @@ def test_a_part_is_one_file_though_all_tasks_have_rows_of_it(spark, scratch):
         spark.conf.set(setting, before)
     files = [glob.glob(os.path.join(part, "*.parquet")) for part in current_parts(spark, table).values()]
     assert [len(f) for f in files] == [1] * 5 and read_window_counts(spark, table).distinct().count() == 1000
+
+
+def test_rows_are_dealt_out_before_they_are_copied(spark):
+    rows = spark.range(20).select(F.timestamp_seconds("id").alias("ts"), (F.col("id") % 3).alias("key"))
+    plan = SlidingCounts(["key"], "10 seconds", "1 second", "2 seconds").counted(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("Generate explode") < plan.index("Exchange hashpartitioning(key")   # read from below

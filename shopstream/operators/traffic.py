@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.hashing import DEFAULT_BITS, bitmap_offset
 from shopstream.functions.timecols import micros
 from shopstream.operators.windows import (
-    complete_ranking, leaderboard, sliding_counts, top_n, tumbling_bounds, tumbling_counts, tumbling_key)
+    leaderboard, sliding_counts, top_n, tumbling_bounds, tumbling_counts, tumbling_key)
 
 PAGE_VIEW = "pv"
 
@@ -52,12 +52,8 @@ def url_view_counts(requests: DataFrame, size: str = "10 minutes", slide: str =
 def hot_urls(requests: DataFrame, n: int | None = 5, size: str = "10 minutes",
              slide: str = "5 seconds") -> DataFrame:
     """Top ``n`` URLs per window (``n=None``: the full ranking), ties by URL code points."""
-    order = [F.desc("views"), F.asc("url")]
-    if n is None:
-        ranked = complete_ranking(url_view_counts(requests, size, slide), ["window_end"], order)
-    else:
-        counts = sliding_counts(requests, ["url"], "ts", size, slide, "views", rows=requests.count(), gathered=True)
-        ranked = top_n(counts, ["span", "window_end"], order, n)
+    counts = sliding_counts(requests, ["url"], "ts", size, slide, "views", rows=requests.count(), gathered=True)
+    ranked = top_n(counts, ["span", "window_end"], [F.desc("views"), F.asc("url")], n)
     return ranked.select("window_start", "window_end", "rank", "url", "views")
 
 

@@ -38,3 +38,14 @@ def test_views_are_counted_where_they_were_dealt_to(spark):
         assert len(exchanges(ranking)) == 2   # by key and block, then what is ranked by window
         plan = ranking._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" not in plan[plan.rindex("Exchange "):]   # no task adds up a whole file
+
+
+def test_a_complete_url_ranking_shuffles_runs_and_not_windows(spark):
+    rows = spark.range(300).select(F.timestamp_seconds(F.col("id") * F.col("id") % 4000 - 900).alias("ts"),
+                                   F.concat(F.lit("/"), F.col("id") % 7).alias("url"))
+    ranking = traffic.hot_urls(rows, n=None, size="1 minute", slide="5 seconds")
+    assert exchanges(ranking) == ["hashpartitioning"] * 2
+    assert "hashpartitioning(span" in ranking._jdf.queryExecution().executedPlan().toString()
+    native = rows.groupBy(F.window("ts", "1 minute", "5 seconds").alias("w"), "url").count()
+    native = windows.top_n(native, ["w"], [F.desc("count"), F.asc("url")], None).select("w.start", "w.end", "rank", "url", "count")
+    assert sorted(map(tuple, ranking.collect())) == sorted(map(tuple, native.collect()))

@@ -16,6 +16,7 @@ from shopstream.operators.windows import top_n
 
 BUY = "buy"
 ACTIONS_PER_TASK = 500_000  # keeps the memory of a task the same for any number of actions
+PAIRS_PER_TASK = 2_000_000
 
 
 def sessions(behavior: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -71,15 +72,20 @@ def bought_after_viewing(behavior: DataFrame, n: int = 3) -> DataFrame:
     """Per viewed item the ``n`` other items that most of its viewers bought at or after their first view of it.
 
     Each user counts once per pair. Users without a purchase, such as crawlers,
-    leave before pairs are formed.
+    leave before pairs are formed. The number of tasks follows the number of actions
+    and pairs, so that the memory of a task does not.
     """
-    times = behavior.where(F.col("behavior").isin(PAGE_VIEW, BUY)).groupBy("user_id", "item_id").agg(
+    actions = behavior.where(F.col("behavior").isin(PAGE_VIEW, BUY)).select("user_id", "item_id", "behavior", "ts")
+    times = actions.repartition(16 + behavior.count() // ACTIONS_PER_TASK, "user_id").groupBy("user_id", "item_id").agg(
         F.min(F.when(F.col("behavior") == PAGE_VIEW, F.col("ts"))).alias("first_view"),
         F.max(F.when(F.col("behavior") == BUY, F.col("ts"))).alias("last_buy"))
     views = times.where(F.col("first_view").isNotNull()).select("user_id", "item_id", "first_view")
     buys = times.where(F.col("last_buy").isNotNull()).select("user_id", F.col("item_id").alias("bought_item_id"), "last_buy")
+    of_user = times.groupBy("user_id").agg((F.count("first_view") * F.count("last_buy")).alias("pairs"))
+    most = of_user.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
     pairs = (views.join(buys, "user_id")
              .where((F.col("item_id") != F.col("bought_item_id")) & (F.col("last_buy") >= F.col("first_view")))
+             .select("item_id", "bought_item_id").repartition(16 + most // PAIRS_PER_TASK, "item_id", "bought_item_id")
              .groupBy("item_id", "bought_item_id").agg(F.count("*").alias("buyers")))
     best = top_n(pairs, ["item_id"], [F.desc("buyers"), F.asc("bought_item_id")], n)
     viewers = views.groupBy("item_id").agg(F.count("*").alias("viewers"))

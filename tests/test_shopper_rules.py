@@ -137,3 +137,15 @@ def test_visits_go_on_over_hours_with_few_shuffles(spark):
     got = _rows(visits, "user_id", *_seconds("session_start", "session_end"), "actions", "items")
     assert got == [(1, 10860, 14340, 4, 4), (1, 3000, 9000, 5, 5), *[(2, 3600 * h, 3600 * h, 1, 1) for h in range(3)]]
     assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 6
+
+
+def test_purchases_after_views_take_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "ACTIONS_PER_TASK", 10)
+    monkeypatch.setattr(shoppers, "PAIRS_PER_TASK", 5)
+    # Made-up shoppers: each views items 0 to 4 and buys items 3 and 4.
+    rows = [(u, i, "pv", i) for u in range(6) for i in range(5)] + [(u, i, "buy", 9) for u in range(6) for i in (3, 4)]
+    best = shoppers.bought_after_viewing(_actions(spark, *rows))
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert f", {16 + 42 // 10})" in plan and f", {16 + 6 * 5 * 2 // 5})" in plan
+    assert sorted(map(tuple, best.collect())) == [(i, rank, b, 6, 6) for i in range(5)
+                                                  for rank, b in enumerate([b for b in (3, 4) if b != i], 1)]
